@@ -25,7 +25,7 @@ def file_date_text(file_name: Column) -> Column:
 
 def file_date(file_name: Column) -> Column:
     """The date a drop's file name stands for."""
-    return F.try_to_date(file_date_text(file_name), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(file_date_text(file_name), "yyyy-MM-dd")
 
 
 def date_text(d: Column) -> Column:

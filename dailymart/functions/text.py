@@ -68,4 +68,4 @@ def double_text(c: Column) -> Column:
 
 def iso_date_text(c: Column) -> Column:
     """DATE of ``yyyy-MM-dd`` text that names a real day; else NULL."""
-    return F.when(c.rlike(_ISO_DATE), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(_ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
