@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from dailymart.functions import city_key, week_start
 from dailymart.operators import checks
+from dailymart.operators import companies as quality
 from dailymart.operators.merge import company_versions, fold_drops, inserting_drop, upsert
 from dailymart.plans.runs import run_warehouse
 from dailymart.schemas import COMPANIES, COMPANY_ATTRIBUTES, COMPANY_COLUMNS, STAGED_DROP
@@ -349,3 +350,58 @@ DROP_REPLAY_MERGE_SQL = f"""
 WITH {_NORM_CTE}, once AS ({_merge_sql('2024-03-31', 'companies')})
 {_merge_sql('2024-03-31', 'once')}
 """
+
+
+# -- quality of the companies table ------------------------------------------------
+
+
+def zip_quality_report(spark: SparkSession, base: str) -> DataFrame:
+    """Company zip codes that are not clean five-digit codes, classified."""
+    return quality.zip_quality(read_table(spark, base, "companies"))
+
+
+ZIP_QUALITY_REPORT_SQL = r"""
+SELECT id, zip, CASE WHEN zip IS NULL OR zip = '' THEN 'missing'
+  WHEN regexp_matches(regexp_replace(zip, '^ +| +$', '', 'g'), '^[0-9]{5}$') THEN 'padded'
+  WHEN zip = 'NA' THEN 'marker' ELSE 'other' END AS zip_class
+FROM companies WHERE zip IS NULL OR NOT regexp_matches(zip, '^[0-9]{5}$')
+"""
+
+
+def zip_prefix_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Companies per French department, from the first two digits of clean zips."""
+    return quality.zip_departments(read_table(spark, base, "companies"))
+
+
+ZIP_PREFIX_COUNTS_SQL = r"""
+SELECT substr(z, 1, 2) AS department, count(*) AS n_companies, count(*) FILTER (WHERE city IS NULL) AS n_without_city
+FROM (SELECT regexp_replace(zip, '^ +| +$', '', 'g') AS z, city FROM companies)
+WHERE regexp_matches(z, '^[0-9]{5}$') GROUP BY 1
+"""
+
+
+def company_address_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of distinct company ids sharing a normalised address and zip."""
+    return quality.address_duplicates(read_table(spark, base, "companies"))
+
+
+COMPANY_ADDRESS_DUPLICATES_SQL = r"""
+SELECT address_key, zip_key, count(*) AS n_companies, list_sort(list(id)) AS ids FROM (
+  SELECT trim(regexp_replace(lower(address), '\s+', ' ', 'g')) AS address_key,
+         coalesce(regexp_replace(zip, '^ +| +$', '', 'g'), '') AS zip_key, id
+  FROM companies WHERE address IS NOT NULL)
+GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+
+def city_from_zip_fill(spark: SparkSession, base: str) -> DataFrame:
+    """A city for each company without one, from companies sharing its zip."""
+    return quality.city_from_zip(read_table(spark, base, "companies"))
+
+
+CITY_FROM_ZIP_FILL_SQL = """
+WITH v AS (SELECT zip, upper(city) AS k, count(*) AS n FROM companies WHERE city IS NOT NULL AND zip IS NOT NULL GROUP BY 1, 2),
+b AS (SELECT zip, k, n FROM (SELECT *, row_number() OVER (PARTITION BY zip ORDER BY n DESC, k ASC) AS r FROM v) WHERE r = 1)
+SELECT c.id, c.zip, b.k AS filled_city, coalesce(b.n, 0) AS donors
+FROM companies c LEFT JOIN b ON c.zip = b.zip WHERE c.city IS NULL AND c.zip IS NOT NULL
+"""

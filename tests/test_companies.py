@@ -15,6 +15,10 @@ ORACLES = [
     (companies.company_city_changes, companies.COMPANY_CITY_CHANGES_SQL),
     (companies.companies_daily_merge, companies.COMPANIES_DAILY_MERGE_SQL),
     (companies.drop_replay_merge, companies.DROP_REPLAY_MERGE_SQL),
+    (companies.zip_quality_report, companies.ZIP_QUALITY_REPORT_SQL),
+    (companies.zip_prefix_counts, companies.ZIP_PREFIX_COUNTS_SQL),
+    (companies.company_address_duplicates, companies.COMPANY_ADDRESS_DUPLICATES_SQL),
+    (companies.city_from_zip_fill, companies.CITY_FROM_ZIP_FILL_SQL),
 ]
 
 
