@@ -91,13 +91,14 @@ def read_drops(spark: SparkSession, root: str, start=None, end=None) -> DataFram
     return df
 
 
-def normalise_drop(raw: DataFrame) -> DataFrame:
+def normalise_drop(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Type raw drop rows (``file_name`` and the five text fields).
 
     Output: ``file_name``, ``drop_date`` and ``date_text`` from the name,
     ``id_text`` (the raw field), ``id_value`` (after null markers), ``id``
     (BIGINT or NULL), ``address``, ``city``, ``zip`` (after markers; ``zip`` only
-    loses ''), ``created_text`` (after markers) and ``created_at`` (DATE).
+    loses ''), ``created_text`` (after markers) and ``created_at`` (DATE), then
+    the ``keep`` columns unchanged.
     """
     created = null_markers_to_null(F.col("created_at"))
     id_value = null_markers_to_null(F.col("id"))
@@ -113,6 +114,7 @@ def normalise_drop(raw: DataFrame) -> DataFrame:
         empty_to_null(F.col("zip")).alias("zip"),
         created.alias("created_text"),
         iso_date_text(created).alias("created_at"),
+        *keep,
     )
 
 
