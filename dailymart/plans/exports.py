@@ -16,7 +16,8 @@ from dailymart.plans.runs import run_warehouse
 from dailymart.schemas import LISTING, LISTING_COLUMNS
 from dailymart.sinks.warehouse import Warehouse, land_text
 from dailymart.sources.export import parse_export_lines, read_ndjson_lines, refusal_reason
-from dailymart.sources.tables import read_table
+from dailymart.sources.tables import read_table, stream_table
+from dailymart.streaming.exports import read_counts, read_sink, start_city_counts, start_landing
 
 
 def _parsed(spark: SparkSession, base: str) -> DataFrame:
@@ -228,3 +229,41 @@ UNION ALL
 SELECT a.export_date, b.id, 'removed' FROM acc a, b
 WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.export_date = a.export_date AND d.id = b.id)
 """
+
+
+# -- the export as a stream ----------------------------------------------------------
+
+
+def stream_export_landing(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the raw lines into a typed history partitioned by export date,
+    quarantining invalid lines; returns the history after all lines."""
+    wh = run_warehouse(spark, "stream_export_landing")
+    history, quarantine = f"{wh.root}/history", f"{wh.root}/quarantine"
+    start_landing(stream_table(spark, base, "export_lines"), history, quarantine, f"{wh.root}/checkpoints")
+    rows = read_sink(spark, history)
+    return rows.select("export_date", *LISTING_COLUMNS)
+
+
+STREAM_EXPORT_LANDING_SQL = f"""
+WITH {_PARSE_CTE}
+SELECT export_date, id, name, host_id, neighbourhood, room_type, minimum_nights, number_of_reviews, last_review,
+  reviews_per_month, calculated_host_listings_count, availability_365, updated_date, city, column_19,
+  coordinates, column_20
+FROM vt WHERE valid AND column_19 = 'France'
+"""
+
+
+def stream_listing_city_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct valid France listings per export and city key, maintained while
+    export lines stream in; the counts after all lines."""
+    wh = run_warehouse(spark, "stream_listing_city_counts")
+    keys, counts = f"{wh.root}/keys", f"{wh.root}/counts"
+    start_city_counts(stream_table(spark, base, "export_lines"), keys, counts, f"{wh.root}/checkpoints")
+    return read_counts(spark, counts).select("export_date", "city", "nb_listings")
+
+
+STREAM_LISTING_CITY_COUNTS_SQL = f"""
+WITH {_PARSE_CTE}
+SELECT export_date, upper(city) AS city, count(DISTINCT id) AS nb_listings
+FROM vt WHERE valid AND column_19 = 'France' GROUP BY 1, 2
+"""

@@ -12,6 +12,8 @@ ORACLES = [
     (exports.export_country_breakdown, exports.EXPORT_COUNTRY_BREAKDOWN_SQL),
     (exports.listings_refresh, exports.LISTINGS_REFRESH_SQL),
     (exports.export_vs_snapshot_diff, exports.EXPORT_VS_SNAPSHOT_DIFF_SQL),
+    (exports.stream_export_landing, exports.STREAM_EXPORT_LANDING_SQL),
+    (exports.stream_listing_city_counts, exports.STREAM_LISTING_CITY_COUNTS_SQL),
 ]
 
 
