@@ -1,13 +1,19 @@
 """Grouping keys: city keys, file dates and calendar weeks."""
 
 import re
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Code here runs inside Python workers; ship it by value so executors need
+# not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # A daily drop is named after its date: yyyy-MM-dd.csv.
 _FILE_DATE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$"
 

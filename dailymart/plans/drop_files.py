@@ -46,7 +46,7 @@ def drop_arrival_order(spark: SparkSession, base: str) -> DataFrame:
     earliest_later = per_day.select("drop_date", F.min("_first_landing").over(later).alias("_later_min"))
     joined = numbered.join(F.broadcast(earliest_later), "drop_date", "left")
     return joined.select(
-        "file_name", "landed_at", "drop_date", "lag_hours", "arrival_no",
+        "file_name", F.col("landed_at").cast("timestamp").alias("landed_at"), "drop_date", "lag_hours", "arrival_no",
         F.when(F.col("arrival_no") > 1, F.col("body") == F.col("_first_body")).alias("same_body"),
         F.coalesce(F.col("_later_min") < F.col("landed_at"), F.lit(False)).alias("out_of_order"),
     )
@@ -91,7 +91,9 @@ def stream_drop_quarantine(spark: SparkSession, base: str) -> DataFrame:
     run's quarantine folder and never merged."""
     wh, tables = _run(spark, base, "stream_drop_quarantine", quarantine=True)
     log = read_log(spark, tables.arrivals_dir)
-    return log.where(~F.col("accepted")).select("file_name", "landed_at", "reason")
+    return log.where(~F.col("accepted")).select(
+        "file_name", F.col("landed_at").cast("timestamp").alias("landed_at"), "reason"
+    )
 
 
 def stream_city_customer_counts(spark: SparkSession, base: str) -> DataFrame:

@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +32,10 @@ from dailymart.functions import (
 )
 from dailymart.schemas import DROP_HEADER
 
+# Code here runs inside Python workers; ship it by value so executors need
+# not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # A sentinel no file contains, so the CSV reader keeps empty fields as ''.
 _NO_NULL_TEXT = "\u0000"
 

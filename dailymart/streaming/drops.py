@@ -21,9 +21,11 @@ date order, because the fold depends only on the set of accepted rows.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +37,10 @@ from dailymart.schemas import COMPANIES, DROP_HEADER
 from dailymart.sinks.warehouse import Warehouse
 from dailymart.sources.drops import normalise_drop, parse_drop_bodies
 
+# Code here runs inside Python workers; ship it by value so executors need
+# not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 EXPECTED_HEADER = ",".join(DROP_HEADER)
 
 CITY_COUNTS = T.StructType([T.StructField("city", T.StringType()), T.StructField("nb_customers", T.LongType())])
