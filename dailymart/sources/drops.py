@@ -18,6 +18,7 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,9 +69,12 @@ def read_daily_drop(spark: SparkSession, root: str, day) -> DataFrame | None:
     """
     name = f"{day:%Y-%m-%d}.csv"
     reader = _csv_reader(spark).option("pathGlobFilter", name)
-    df = reader.csv(root)
-    if not df.columns:
-        return None
+    try:
+        df = reader.csv(root)
+    except AnalysisException as exc:
+        if exc.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return None
+        raise
     return _by_name(df)
 
 
