@@ -128,3 +128,35 @@ def first_reason(norm_with_arrival: DataFrame, keys: list[str]) -> DataFrame:
     for rule in RULES[1:]:
         reason = reason.when(F.col(rule) == 1, rule)
     return per_arrival.select(*keys, reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+# -- the same rules on any table ---------------------------------------------------
+
+
+def required_violations(df: DataFrame, columns) -> DataFrame:
+    """Rows where any of ``columns`` is NULL, tagged with the first such column."""
+    first_null = F.coalesce(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns])
+    return df.withColumn("missing", first_null).where(F.col("missing").isNotNull())
+
+
+def unique_key_violations(df: DataFrame, key: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """Key values held by more than one row within each ``by`` group, with the count.
+
+    Counts are combined per task before the shuffle, so a hot key costs one row
+    per task.
+    """
+    return (
+        df.where(F.col(key).isNotNull())
+        .groupBy(*by, key)
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .where(F.col("n_rows") > 1)
+    )
+
+
+def batch_date_violations(df: DataFrame, column: str, date_text) -> DataFrame:
+    """Rows whose ``column`` text is not exactly ``date_text`` (NULL fails).
+
+    ``date_text`` is a ``yyyy-MM-dd`` string or a column holding one.
+    """
+    expected = date_text if isinstance(date_text, F.Column) else F.lit(date_text)
+    return df.where(~F.col(column).eqNullSafe(expected))

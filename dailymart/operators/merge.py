@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from dailymart.schemas import COMPANY_ATTRIBUTES, COMPANY_COLUMNS
 
 # Changes up to this many rows are broadcast to the merge.
-BROADCAST_CHANGES_ROWS = 2_000_000
+BROADCAST_CHANGES_ROWS = 500_000
 
 
 def _merge(target: DataFrame, changes: DataFrame, columns, changes_rows: int | None, key: str = "id") -> DataFrame:
