@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -20,6 +21,7 @@ def geo_clusters(rows: DataFrame, k: int = 12, seed: int = 7, max_iter: int = 30
     One row per distinct listing position inside the mainland box, with its
     area and the area's centre and size. Positions outside the box (swapped,
     zero or foreign coordinates) are left out so they do not pull centres away.
+    The points are persisted for the iterations of the fit.
     """
     lon, lat = F.col("coordinates.lon"), F.col("coordinates.lat")
     points = (
@@ -27,6 +29,7 @@ def geo_clusters(rows: DataFrame, k: int = 12, seed: int = 7, max_iter: int = 30
         .groupBy("id").agg(F.first(lon).alias("lon"), F.first(lat).alias("lat"))
     )
     assembled = VectorAssembler(inputCols=["lon", "lat"], outputCol="features").transform(points)
+    assembled = assembled.persist(StorageLevel.MEMORY_AND_DISK)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, initMode="k-means||").fit(assembled)
     labelled = model.transform(assembled).select("id", "lon", "lat", F.col("prediction").alias("cluster_id"))
     centres = model.clusterCenters()
@@ -92,10 +95,13 @@ def churn_pipeline() -> Pipeline:
 def churn_scores(listings: DataFrame) -> tuple[DataFrame, object]:
     """Fit on every labelled (export, id) and score the latest export.
 
+    The features are persisted (memory, spilling to disk) because the fit passes
+    over them once per iteration.
+
     Returns (one row per id of the latest export with its probability of being
     gone from the next export, the fitted pipeline).
     """
-    features = churn_features(listings)
+    features = churn_features(listings).persist(StorageLevel.MEMORY_AND_DISK)
     model = churn_pipeline().fit(features.where(F.col("gone").isNotNull()))
     latest = features.where(F.col("next_date").isNull())
     scored = model.transform(latest).select(

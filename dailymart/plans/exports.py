@@ -16,12 +16,12 @@ from dailymart.plans.runs import run_warehouse
 from dailymart.schemas import LISTING, LISTING_COLUMNS
 from dailymart.sinks.warehouse import Warehouse, land_text
 from dailymart.sources.export import parse_export_lines, read_ndjson_lines, refusal_reason
-from dailymart.sources.tables import read_table, stream_table
+from dailymart.sources.tables import read_table, spread, stream_table
 from dailymart.streaming.exports import read_counts, read_sink, start_city_counts, start_landing
 
 
 def _parsed(spark: SparkSession, base: str) -> DataFrame:
-    return parse_export_lines(read_table(spark, base, "export_lines"))
+    return parse_export_lines(spread(read_table(spark, base, "export_lines")))
 
 
 def export_parse(spark: SparkSession, base: str) -> DataFrame:
@@ -149,7 +149,7 @@ def refresh_listings(
     whole export is checked, and only an export without a bad line replaces the
     table, from the landed lines. A rejected export leaves the table as it was.
     """
-    day_lines = lines.where(F.col("export_date") == F.lit(day))
+    day_lines = spread(lines.where(F.col("export_date") == F.lit(day)))
     parsed = parse_export_lines(day_lines)
     landed = land_text(france(parsed).select("line"), landing_root, day)
     verdict = export_verdicts(parsed).first()

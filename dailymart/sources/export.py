@@ -34,6 +34,11 @@ _COORD_TEXT = T.StructType(
 )
 
 
+def _once(value: Column) -> Column:
+    """``value`` produced by a generator that emits exactly one row per input row."""
+    return F.explode(F.array(value))
+
+
 def _convert(raw: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.LongType):
         return integer_json_text(raw)
@@ -46,48 +51,61 @@ def _convert(raw: Column, data_type: T.DataType) -> Column:
 
 def parse_export_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("export_date",)) -> DataFrame:
     """Type every line; returns ``keep`` columns, the 16 listing columns, the
-    raw line and the flags described in the module docstring."""
-    parsed = lines.select(
+    raw line and the flags described in the module docstring.
+
+    The work is staged so each JSON parse and each conversion runs once per
+    line: parse, then convert the text leaves, then derive the flags from the
+    converted columns. Each parse is the single element of a generated row
+    (``_once``): a filter on the flags is then pushed down only as far as the
+    parsed value, instead of being rewritten into copies of the parse.
+    """
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+    names = [f.name for f in LISTING.fields]
+    parsed = lines.select(*keep, F.col(line_col).alias("line"), _once(F.from_json(F.col(line_col), _TEXT_SCHEMA, options)).alias("_j"))
+    leaves = parsed.select(
         *keep,
-        F.col(line_col).alias("line"),
-        F.from_json(F.col(line_col), _TEXT_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}).alias("_j"),
+        "line",
+        (F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull()).alias("is_object"),
+        *[F.col(f"_j.{n}").alias(f"_r_{n}") for n in names],
+        _once(F.from_json(F.col("_j.coordinates"), _COORD_TEXT, options)).alias("_c"),
     )
-    coord_raw = F.col("_j.coordinates")
-    coord = F.from_json(coord_raw, _COORD_TEXT, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    parsed = parsed.withColumn("_c", coord)
-    lon, lat = double_text(F.col("_c.lon")), double_text(F.col("_c.lat"))
+    converted = leaves.select(
+        *keep,
+        "line",
+        "is_object",
+        *[F.col(f"_r_{n}") for n in names],
+        *[_convert(F.col(f"_r_{f.name}"), f.dataType).alias(f"_v_{f.name}") for f in LISTING.fields if f.name != "coordinates"],
+        F.col("_c.lon").alias("_r_lon"),
+        F.col("_c.lat").alias("_r_lat"),
+        double_text(F.col("_c.lon")).alias("_v_lon"),
+        double_text(F.col("_c.lat")).alias("_v_lat"),
+        (F.col("_c").isNotNull() & F.col(f"_c.{_CORRUPT}").isNull()).alias("_c_object"),
+    )
+    coord_raw = F.col("_r_coordinates")
     coord_ok = coord_raw.isNull() | (
-        F.col("_c").isNotNull()
-        & F.col(f"_c.{_CORRUPT}").isNull()
+        F.col("_c_object")
         & coord_raw.startswith("{")
-        & (F.col("_c.lon").isNull() | lon.isNotNull())
-        & (F.col("_c.lat").isNull() | lat.isNotNull())
+        & (F.col("_r_lon").isNull() | F.col("_v_lon").isNotNull())
+        & (F.col("_r_lat").isNull() | F.col("_v_lat").isNotNull())
+    )
+    typed = {n: F.col(f"_v_{n}") for n in names if n != "coordinates"}
+    typed["coordinates"] = F.when(
+        coord_raw.isNotNull() & coord_ok, F.struct(F.col("_v_lon").alias("lon"), F.col("_v_lat").alias("lat"))
     )
-    typed = {}
-    failed = []
-    for field in LISTING.fields:
-        raw = F.col(f"_j.{field.name}")
-        if field.name == "coordinates":
-            typed[field.name] = F.when(coord_raw.isNotNull() & coord_ok, F.struct(lon.alias("lon"), lat.alias("lat")))
-            continue
-        value = _convert(raw, field.dataType)
-        typed[field.name] = value
-        if field.name not in ("id", "host_id"):
-            failed.append(raw.isNotNull() & value.isNull())
-    is_object = F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull()
+    bad_value = ~coord_ok
+    for n in names:
+        if n not in ("id", "host_id", "coordinates"):
+            bad_value = bad_value | (F.col(f"_r_{n}").isNotNull() & typed[n].isNull())
 
     def state(name: str) -> Column:
-        raw = F.col(f"_j.{name}")
-        return F.when(raw.isNull(), "missing").when(typed[name].isNull(), "bad").otherwise("ok")
+        return F.when(F.col(f"_r_{name}").isNull(), "missing").when(typed[name].isNull(), "bad").otherwise("ok")
 
-    bad_value = ~coord_ok
-    for f in failed:
-        bad_value = bad_value | f
-    out = parsed.select(
+    is_object = F.col("is_object")
+    out = converted.select(
         *keep,
         "line",
-        is_object.alias("is_object"),
-        *[F.when(is_object, typed[f.name]).alias(f.name) for f in LISTING.fields],
+        "is_object",
+        *[F.when(is_object, typed[n]).alias(n) for n in names],
         F.when(is_object, state("id")).alias("id_state"),
         F.when(is_object, state("host_id")).alias("host_state"),
         F.when(is_object, bad_value).alias("bad_value"),

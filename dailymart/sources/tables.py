@@ -26,6 +26,19 @@ def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigge
     return reader.parquet(base)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over all cores when it arrives in fewer partitions than that.
+
+    A table of a few large row groups reads as a few tasks; a per-row expensive
+    step (JSON parsing, say) then runs on a few cores. Inputs that already have
+    enough partitions are returned as they are, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def scalar(df: DataFrame):
     """The single value of a one-row, one-column aggregate, fetched to the driver.
 
