@@ -120,8 +120,8 @@ def linear_forecast(mart: DataFrame, horizon_days: int = 7, history_days: int =
     a city with a single point, or no spread in dates, keeps its last value.
     """
     rows = mart.where(F.col("city").isNotNull() & F.col("nb_listings").isNotNull())
-    last_day = mart.agg(F.max("snapshot_date").alias("_last"))
-    recent = rows.join(F.broadcast(last_day), F.col("snapshot_date") > F.date_sub("_last", history_days))
+    recent = rows.withColumn("_last", mart.agg(F.max("snapshot_date")).scalar())
+    recent = recent.where(F.col("snapshot_date") > F.date_sub("_last", history_days))
     x = F.datediff("snapshot_date", "_last").cast("double")
     y = F.col("nb_listings").cast("double")
     sums = recent.groupBy("city").agg(
@@ -147,11 +147,14 @@ def linear_forecast(mart: DataFrame, horizon_days: int = 7, history_days: int =
     )
 
 
-def _dated_ranges(dates: DataFrame) -> DataFrame:
-    """Each snapshot date with the one before it (one row per date)."""
+def _calendar(dates: DataFrame) -> DataFrame:
+    """Each snapshot date with its number and the date before it (one row per date)."""
     w = Window.orderBy("snapshot_date")
-    return dates.select("snapshot_date", F.lag("snapshot_date").over(w).alias("_prev"),
-                        F.lead("snapshot_date").over(w).alias("_next"))
+    return dates.select(
+        "snapshot_date",
+        F.row_number().over(w).alias("_no"),
+        F.lag("snapshot_date").over(w).alias("_prev"),
+    )
 
 
 def customers_per_city_over_time(companies: DataFrame, accepted: DataFrame, dates: DataFrame) -> DataFrame:
@@ -160,9 +163,11 @@ def customers_per_city_over_time(companies: DataFrame, accepted: DataFrame, date
     Each company version (the table row, valid from the start; each accepted
     drop, valid from its date until the id's next drop) adds +1 to its city on
     the day it starts and -1 on the day it ends. The changes are summed per
-    (city, day), placed on the first snapshot date on or after their day, and
-    accumulated per city; work grows with versions and cities, not with
-    ids times dates.
+    (city, day), each day is placed on the first snapshot date on or after it,
+    and the sums are accumulated per city. A city's level then holds from one
+    snapshot number up to the next change, and is spread over those numbers
+    with ``sequence``: the work grows with versions, cities and output rows,
+    never with ids times dates.
     """
     versions = companies.select("id", F.lit(None).cast("date").alias("_from"), city_key(F.col("city")).alias("city")).unionByName(
         accepted.select("id", F.col("drop_date").alias("_from"), city_key(F.col("city")).alias("city"))
@@ -172,20 +177,29 @@ def customers_per_city_over_time(companies: DataFrame, accepted: DataFrame, date
     changes = spans.select("city", F.col("_from").alias("_day"), F.lit(1).alias("_d")).unionByName(
         spans.where(F.col("_to").isNotNull()).select("city", F.col("_to").alias("_day"), F.lit(-1).alias("_d"))
     ).groupBy("city", "_day").agg(F.sum("_d").alias("_d"))
-    ranges = F.broadcast(_dated_ranges(dates))
-    placed = changes.join(
-        ranges,
+    calendar = F.broadcast(_calendar(dates))
+    # One row per distinct change day (bounded by the days of history), mapped to
+    # the number of the first snapshot on or after it; the start of time maps to 1.
+    days = changes.select("_day").distinct()
+    buckets = days.join(
+        calendar,
         (F.col("_day").isNull() & F.col("_prev").isNull())
         | ((F.col("_prev").isNull() | (F.col("_day") > F.col("_prev"))) & (F.col("_day") <= F.col("snapshot_date"))),
+    ).select("_day", "_no")
+    placed = changes.join(F.broadcast(buckets), changes["_day"].eqNullSafe(buckets["_day"])).groupBy("city", "_no").agg(
+        F.sum("_d").alias("_d")
     )
-    per_date = placed.groupBy("city", "snapshot_date").agg(F.sum("_d").alias("_d"))
-    running = Window.partitionBy("city").orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    levels = per_date.select(
-        "city", F.col("snapshot_date").alias("_since"), F.sum("_d").over(running).alias("nb_customers"),
-        F.lead("snapshot_date").over(Window.partitionBy("city").orderBy("snapshot_date")).alias("_until"),
-    )
-    spread = levels.join(
-        F.broadcast(dates),
-        (F.col("snapshot_date") >= F.col("_since")) & (F.col("_until").isNull() | (F.col("snapshot_date") < F.col("_until"))),
+    per_city = Window.partitionBy("city").orderBy("_no")
+    levels = placed.select(
+        "city",
+        "_no",
+        F.sum("_d").over(per_city.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("nb_customers"),
+        F.lead("_no").over(per_city).alias("_next_no"),
+    ).where(F.col("nb_customers") > 0)
+    last_no = dates.agg(F.count(F.lit(1))).scalar()
+    spread = levels.select(
+        "city",
+        "nb_customers",
+        F.explode(F.sequence("_no", F.coalesce(F.col("_next_no") - 1, last_no))).alias("_no"),
     )
-    return spread.where(F.col("nb_customers") > 0).select("snapshot_date", "city", F.col("nb_customers").cast("bigint"))
+    return spread.join(calendar, "_no").select("snapshot_date", "city", F.col("nb_customers").cast("bigint"))
