@@ -22,6 +22,7 @@ from dailymart.functions import city_key
 from dailymart.operators.counts import france
 from dailymart.schemas import LISTING_COLUMNS
 from dailymart.sources.export import parse_export_lines, refusal_reason
+from dailymart.sources.tables import spread
 
 KEYS = T.StructType(
     [T.StructField("city", T.StringType()), T.StructField("id", T.LongType()), T.StructField("export_date", T.DateType())]
@@ -71,7 +72,7 @@ def prepare_city_counts(spark: SparkSession, keys_dir: str, counts_dir: str) ->
 def _count_batch(keys_dir: str, counts_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parsed = parse_export_lines(batch)
+        parsed = parse_export_lines(spread(batch))
         keys = (
             france(parsed.where("valid"))
             .select(city_key(F.col("city")).alias("city"), "id", "export_date")
