@@ -64,12 +64,13 @@ def _replay(start_rows, files):
     return sorted(tuple(v) for v in table.values())
 
 
-def test_stream_upsert_equals_replay_in_date_order(spark, sf001):
-    start = drop_files._companies_before_stream(spark, sf001)
-    files = [(r["file_name"], r["body"]) for r in read_table(spark, sf001, "drop_files").collect()]
-    expected = _replay(spark_rows(start), files)
-    got = sorted(spark_rows(drop_files.stream_company_upsert(spark, sf001)))
-    assert got == expected
+def test_stream_upsert_equals_replay_in_date_order(spark, sf001, odd):
+    for base in (sf001, odd):
+        start = drop_files._companies_before_stream(spark, base)
+        files = [(r["file_name"], r["body"]) for r in read_table(spark, base, "drop_files").collect()]
+        expected = _replay(spark_rows(start), files)
+        got = sorted(spark_rows(drop_files.stream_company_upsert(spark, base)))
+        assert got == expected
 
 
 def test_stream_counts_sum_to_companies(spark, sf001):
