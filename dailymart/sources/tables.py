@@ -16,14 +16,31 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def _is_folder(path: str) -> bool:
+    import pyarrow.fs as pafs
+
+    if "://" in path:
+        fs, inner = pafs.FileSystem.from_uri(path)
+    else:
+        fs, inner = pafs.LocalFileSystem(), path
+    return fs.get_file_info(inner).type == pafs.FileType.Directory
+
+
 def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Table ``name`` under ``base`` as a stream: every file that appears under
-    that name becomes part of a micro-batch."""
+    """Table ``name`` under ``base`` as a stream: every file that appears in it
+    becomes part of a micro-batch.
+
+    A table kept as a folder of part files (partitioned or not) is read as that
+    folder; a table kept as a single file is picked out of ``base`` by name.
+    """
+    path = table_path(base, name)
     schema = read_table(spark, base, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base)
+    if _is_folder(path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
 
 
 def spread(df: DataFrame) -> DataFrame:
