@@ -17,7 +17,7 @@ RECOMMENDED_CONF = {
     # adaptive execution merge them towards the advisory size.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
-    # Scan splits of this size keep tasks at a few hundred per terabyte.
+    # Scan splits of 256 MB: about four thousand tasks per terabyte read.
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",

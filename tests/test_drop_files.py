@@ -1,8 +1,5 @@
 import csv
 import io
-import os
-
-from pyspark.sql import functions as F
 
 from dailymart.plans import drop_files
 from dailymart.sources.drops import split_csv_body

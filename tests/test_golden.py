@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from dailymart.operators import checks
-from dailymart.operators.counts import city_mart, france
 from dailymart.operators.merge import fold_drops, upsert
 from dailymart.plans.companies import merge_daily_drop
 from dailymart.plans.monitoring import ensure_mart, run_day
