@@ -7,7 +7,7 @@ from tests.compare import assert_same, duckdb_rows, spark_rows
 
 
 def _python_parse(body):
-    """Reference parse with the csv module, by header name."""
+    """Brute-force parse with the csv module, by header name."""
     text = body[1:] if body.startswith("\ufeff") else body
     rows = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
     if not rows:

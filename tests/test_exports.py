@@ -24,7 +24,7 @@ def test_matches_oracle(spark, sf001, odd, query, sql):
 
 
 def _brute_force(line):
-    """Reference typing of one line with Python's json module."""
+    """Brute-force typing of one line with the json module."""
     try:
         obj = json.loads(line)
     except ValueError:
