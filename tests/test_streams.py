@@ -121,3 +121,40 @@ def test_restart_neither_skips_nor_reapplies(spark, scratch):
     assert [r["reason"] for r in log.where("NOT accepted").collect()] == ["wrong_date"]
     copies = [os.path.join(d, f) for d, _, fs in os.walk(tables.quarantine_dir) for f in fs if f.endswith(".csv")]
     assert len(copies) == 1 and open(copies[0], encoding="utf-8").read() == bad
+
+
+def test_export_streams_restart_without_duplicates(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    from dailymart.sources.export import parse_export_lines
+    from dailymart.streaming.exports import read_counts, read_sink, start_city_counts, start_landing
+
+    lines = read_table(spark, sf001, "export_lines")
+    days = sorted(r[0] for r in lines.select("export_date").distinct().collect())
+    landing = os.path.join(scratch, "export_lines")
+    out = {name: os.path.join(scratch, name) for name in ("history", "quarantine", "keys", "counts", "ckpt_a", "ckpt_b")}
+
+    def run():
+        stream = spark.readStream.schema(lines.schema).parquet(landing)
+        start_landing(stream, out["history"], out["quarantine"], out["ckpt_a"])
+        stream = spark.readStream.schema(lines.schema).parquet(landing)
+        start_city_counts(stream, out["keys"], out["counts"], out["ckpt_b"])
+
+    lines.where(F.col("export_date") == F.lit(days[0])).write.parquet(os.path.join(landing, "part=1"))
+    run()
+    for i, day in enumerate(days[1:], start=2):
+        lines.where(F.col("export_date") == F.lit(day)).write.parquet(os.path.join(landing, f"part={i}"))
+    # The first day's lines land a second time, as a replayed file.
+    lines.where(F.col("export_date") == F.lit(days[0])).write.parquet(os.path.join(landing, "part=9"))
+    run()
+    parsed = parse_export_lines(lines)
+    good = parsed.where("valid AND column_19 = 'France'")
+    history = read_sink(spark, out["history"])
+    expected_rows = good.count() + good.where(F.col("export_date") == F.lit(days[0])).count()
+    assert history.count() == expected_rows
+    expected = {
+        (r[0], r[1], r[2])
+        for r in good.groupBy("export_date", F.upper("city").alias("city")).agg(F.count_distinct("id")).collect()
+    }
+    got = {(r["export_date"], r["city"], r["nb_listings"]) for r in read_counts(spark, out["counts"]).collect()}
+    assert got == expected
