@@ -139,3 +139,25 @@ def scd2_history(listings: DataFrame) -> DataFrame:
         *[F.col("_t")[c].alias(c) for c in TRACKED],
         F.col("valid_to").isNull().alias("is_current"),
     )
+
+
+def host_churn_by_city(rows: DataFrame) -> DataFrame:
+    """Hosts entering and leaving each city key between consecutive exports.
+
+    A host enters a city at export E when it has listings there in E and none in
+    the export before; it leaves when the reverse holds (reported at E). Rows
+    without a city are left out; the first export has no previous one.
+    """
+    calendar = export_calendar(rows)
+    pairs = rows.where(F.col("city").isNotNull()).select(
+        "export_date", city_key(F.col("city")).alias("city"), "host_id"
+    ).distinct()
+    before = shift_to_next(pairs, calendar)
+    first = calendar.where("export_no = 1").select("export_date")
+    entering = pairs.join(F.broadcast(first), "export_date", "left_anti").join(before, ["export_date", "city", "host_id"], "left_anti")
+    leaving = before.join(pairs, ["export_date", "city", "host_id"], "left_anti")
+    both = entering.withColumn("_in", F.lit(1)).unionByName(leaving.withColumn("_in", F.lit(0)))
+    return both.groupBy("export_date", "city").agg(
+        F.count_if(F.col("_in") == 1).alias("n_hosts_entering"),
+        F.count_if(F.col("_in") == 0).alias("n_hosts_leaving"),
+    )

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -150,9 +151,12 @@ def refresh_listings(
     table, from the landed lines. A rejected export leaves the table as it was.
     """
     day_lines = spread(lines.where(F.col("export_date") == F.lit(day)))
-    parsed = parse_export_lines(day_lines)
-    landed = land_text(france(parsed).select("line"), landing_root, day)
-    verdict = export_verdicts(parsed).first()
+    parsed = parse_export_lines(day_lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        landed = land_text(france(parsed).select("line"), landing_root, day)
+        verdict = export_verdicts(parsed).first()
+    finally:
+        parsed.unpersist()
     if verdict is None or verdict["rejected"]:
         return False
     typed = parse_export_lines(read_ndjson_lines(warehouse.spark, landed), keep=())

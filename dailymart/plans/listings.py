@@ -315,3 +315,23 @@ def listing_scd2_history(spark: SparkSession, base: str) -> DataFrame:
     """Slowly changing history of listing attributes, with validity intervals
     built from the weekly snapshots."""
     return history.scd2_history(_listings(spark, base))
+
+
+def host_churn_by_city(spark: SparkSession, base: str) -> DataFrame:
+    """Hosts entering and leaving each city key between consecutive exports,
+    France listings only."""
+    return history.host_churn_by_city(france(_listings(spark, base)))
+
+
+HOST_CHURN_BY_CITY_SQL = """
+WITH d AS (SELECT export_date, lead(export_date) OVER (ORDER BY export_date) AS next_date,
+                  row_number() OVER (ORDER BY export_date) AS no
+           FROM (SELECT DISTINCT export_date FROM listings WHERE column_19 = 'France')),
+p AS (SELECT DISTINCT export_date, upper(city) AS city, host_id FROM listings WHERE column_19 = 'France' AND city IS NOT NULL),
+b AS (SELECT d.next_date AS export_date, p.city, p.host_id FROM p JOIN d USING (export_date) WHERE d.next_date IS NOT NULL),
+e AS (SELECT p.* FROM p JOIN d USING (export_date) WHERE d.no > 1
+      AND NOT EXISTS (SELECT 1 FROM b WHERE b.export_date = p.export_date AND b.city = p.city AND b.host_id = p.host_id)),
+l AS (SELECT b.* FROM b WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.export_date = b.export_date AND p.city = b.city AND p.host_id = b.host_id))
+SELECT export_date, city, count(*) FILTER (WHERE entering) AS n_hosts_entering, count(*) FILTER (WHERE NOT entering) AS n_hosts_leaving
+FROM (SELECT *, true AS entering FROM e UNION ALL SELECT *, false FROM l) GROUP BY 1, 2
+"""

@@ -25,6 +25,7 @@ ORACLES = [
     (listings.listing_latest_state, listings.LISTING_LATEST_STATE_SQL),
     (listings.listing_churn_by_city, listings.LISTING_CHURN_BY_CITY_SQL),
     (listings.listing_cohort_retention, listings.LISTING_COHORT_RETENTION_SQL),
+    (listings.host_churn_by_city, listings.HOST_CHURN_BY_CITY_SQL),
 ]
 
 
