@@ -136,3 +136,21 @@ def test_partition_write_replaces_only_its_day(spark):
     wh.overwrite_partition(table, rows(D1, []), "snapshot_date", D1, cluster_by="city")
     got = sorted((r["snapshot_date"], r["city"]) for r in wh.read(table).collect())
     assert got == [(D2, "D")]
+
+
+def test_range_read_refuses_reordered_headers_and_day_read_takes_names(spark, scratch):
+    folder = os.path.join(scratch, "reordered")
+    os.makedirs(folder)
+    # Invented drop with its columns in another order and an extra one.
+    with open(os.path.join(folder, "2024-03-05.csv"), "w", encoding="utf-8") as f:
+        f.write("created_at,id,city,zip,address,source\n2024-03-05,7,Lyon,69001,1 Rue A,portal\n")
+    row = read_daily_drop(spark, folder, dt.date(2024, 3, 5)).first()
+    assert (row["id"], row["address"], row["city"], row["zip"], row["created_at"]) == ("7", "1 Rue A", "Lyon", "69001", "2024-03-05")
+    with pytest.raises(Exception):
+        read_drops(spark, folder).collect()
+
+
+def test_missing_drop_folder_is_an_error(spark, scratch):
+    with pytest.raises(Exception) as info:
+        read_daily_drop(spark, os.path.join(scratch, "no-such-bucket"), D1)
+    assert "PATH_NOT_FOUND" in str(info.value)
