@@ -18,7 +18,7 @@ from dailymart.schemas import LISTING, LISTING_COLUMNS
 from dailymart.sinks.warehouse import Warehouse, land_text
 from dailymart.sources.export import parse_export_lines, read_ndjson_lines, refusal_reason
 from dailymart.sources.tables import read_table, spread, stream_table
-from dailymart.streaming.exports import read_counts, read_sink, start_city_counts, start_landing
+from dailymart.streaming.exports import read_counts, read_history, start_city_counts, start_landing
 
 
 def _parsed(spark: SparkSession, base: str) -> DataFrame:
@@ -242,10 +242,9 @@ def stream_export_landing(spark: SparkSession, base: str) -> DataFrame:
     """Stream the raw lines into a typed history partitioned by export date,
     quarantining invalid lines; returns the history after all lines."""
     wh = run_warehouse(spark, "stream_export_landing")
-    history, quarantine = f"{wh.root}/history", f"{wh.root}/quarantine"
-    start_landing(stream_table(spark, base, "export_lines"), history, quarantine, f"{wh.root}/checkpoints")
-    rows = read_sink(spark, history)
-    return rows.select("export_date", *LISTING_COLUMNS)
+    out = f"{wh.root}/landed"
+    start_landing(stream_table(spark, base, "export_lines"), out, f"{wh.root}/checkpoints")
+    return read_history(spark, out)
 
 
 STREAM_EXPORT_LANDING_SQL = f"""

@@ -1,9 +1,9 @@
 """Export lines as a stream: a typed listings history, a quarantine, and counts.
 
-``start_landing`` runs two file-sink queries over the same parsed stream, one for
-valid France lines (partitioned by export date) and one for invalid lines. The
-file sink commits each micro-batch once through its own log, so a restart from
-the checkpoint writes no duplicates.
+``start_landing`` parses the stream once and writes one file sink partitioned by
+status (history or quarantine) and export date. The file sink commits each
+micro-batch once through its own log, so a restart from the checkpoint writes
+no duplicates.
 
 ``start_city_counts`` keeps distinct (export, city key, id) keys in a table
 partitioned by export date instead of in streaming state, so no watermark is
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dailymart.functions import city_key
-from dailymart.operators.counts import france
+from dailymart.operators.counts import FRANCE, france
 from dailymart.schemas import LISTING_COLUMNS
 from dailymart.sources.export import parse_export_lines, refusal_reason
 from dailymart.sources.tables import spread
@@ -32,27 +32,46 @@ COUNTS = T.StructType(
 )
 
 
-def start_landing(lines: DataFrame, history_dir: str, quarantine_dir: str, checkpoint: str, available_now: bool = True):
-    """Stream export lines into a typed history and a quarantine of invalid lines."""
+def start_landing(lines: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
+    """Stream export lines into a typed history and a quarantine of invalid lines.
+
+    One query parses each line once and writes one file sink partitioned by
+    ``status`` then ``export_date``: ``status=history`` holds the valid France
+    lines (typed), ``status=quarantine`` the invalid lines (raw, with the reason).
+    Valid lines of other countries are dropped.
+    """
     parsed = parse_export_lines(lines)
-    good = france(parsed.where("valid")).select("export_date", *LISTING_COLUMNS)
-    bad = parsed.where(~F.col("valid")).select("export_date", "line", refusal_reason().alias("reason"))
-    queries = []
-    for name, df, path, parts in (("history", good, history_dir, ["export_date"]), ("quarantine", bad, quarantine_dir, ["export_date"])):
-        writer = (
-            df.writeStream.format("parquet")
-            .option("path", path)
-            .option("checkpointLocation", f"{checkpoint}/{name}")
-            .partitionBy(*parts)
-            .outputMode("append")
-        )
-        if available_now:
-            writer = writer.trigger(availableNow=True)
-        queries.append(writer.start())
+    kept = parsed.where(~F.col("valid") | (F.col("column_19") == F.lit(FRANCE)))
+    rows = kept.select(
+        F.when(F.col("valid"), F.lit("history")).otherwise(F.lit("quarantine")).alias("status"),
+        "export_date",
+        *[F.when(F.col("valid"), F.col(c)).alias(c) for c in LISTING_COLUMNS],
+        F.when(~F.col("valid"), F.col("line")).alias("line"),
+        refusal_reason().alias("reason"),
+    )
+    writer = (
+        rows.writeStream.format("parquet")
+        .option("path", out_dir)
+        .option("checkpointLocation", checkpoint)
+        .partitionBy("status", "export_date")
+        .outputMode("append")
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    query = writer.start()
     if available_now:
-        for q in queries:
-            q.awaitTermination()
-    return queries
+        query.awaitTermination()
+    return query
+
+
+def read_history(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Valid France lines the landing stream has committed, typed."""
+    return read_sink(spark, out_dir).where(F.col("status") == "history").select("export_date", *LISTING_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Invalid lines the landing stream has committed, with the reason."""
+    return read_sink(spark, out_dir).where(F.col("status") == "quarantine").select("export_date", "line", "reason")
 
 
 def read_counts(spark: SparkSession, counts_dir: str) -> DataFrame:

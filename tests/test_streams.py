@@ -127,16 +127,16 @@ def test_export_streams_restart_without_duplicates(spark, sf001, scratch):
     from pyspark.sql import functions as F
 
     from dailymart.sources.export import parse_export_lines
-    from dailymart.streaming.exports import read_counts, read_sink, start_city_counts, start_landing
+    from dailymart.streaming.exports import read_counts, read_history, read_quarantine, start_city_counts, start_landing
 
     lines = read_table(spark, sf001, "export_lines")
     days = sorted(r[0] for r in lines.select("export_date").distinct().collect())
     landing = os.path.join(scratch, "export_lines")
-    out = {name: os.path.join(scratch, name) for name in ("history", "quarantine", "keys", "counts", "ckpt_a", "ckpt_b")}
+    out = {name: os.path.join(scratch, name) for name in ("landed", "keys", "counts", "ckpt_a", "ckpt_b")}
 
     def run():
         stream = spark.readStream.schema(lines.schema).parquet(landing)
-        start_landing(stream, out["history"], out["quarantine"], out["ckpt_a"])
+        start_landing(stream, out["landed"], out["ckpt_a"])
         stream = spark.readStream.schema(lines.schema).parquet(landing)
         start_city_counts(stream, out["keys"], out["counts"], out["ckpt_b"])
 
@@ -149,9 +149,13 @@ def test_export_streams_restart_without_duplicates(spark, sf001, scratch):
     run()
     parsed = parse_export_lines(lines)
     good = parsed.where("valid AND column_19 = 'France'")
-    history = read_sink(spark, out["history"])
+    history = read_history(spark, out["landed"])
     expected_rows = good.count() + good.where(F.col("export_date") == F.lit(days[0])).count()
     assert history.count() == expected_rows
+    bad = parsed.where("NOT valid")
+    quarantine = read_quarantine(spark, out["landed"])
+    assert quarantine.count() == bad.count() + bad.where(F.col("export_date") == F.lit(days[0])).count()
+    assert quarantine.where("reason IS NULL OR line IS NULL").count() == 0
     expected = {
         (r[0], r[1], r[2])
         for r in good.groupBy("export_date", F.upper("city").alias("city")).agg(F.count_distinct("id")).collect()
