@@ -201,8 +201,9 @@ def daily_run(spark: SparkSession, base: str, day: dt.date | None = None) -> Dat
     earlier = checks.accepted_rows(norm.where(F.col("drop_date") < F.lit(day)))
     wh.replace_table(tables["companies"], fold_drops(read_table(spark, base, "companies"), earlier))
     _load_history(wh, tables["mart"], _mart(spark, base))
-    run_day(wh, tables, read_table(spark, base, "export_lines"), norm, day)
-    return _table_rows(wh, tables["mart"]).where(F.col("snapshot_date") == F.lit(day))
+    written = run_day(wh, tables, read_table(spark, base, "export_lines"), norm, day)
+    rows = _table_rows(wh, tables["mart"]).where(F.col("snapshot_date") == F.lit(day))
+    return rows if written else rows.where(F.lit(False))
 
 
 DAILY_RUN_SQL = f"""

@@ -34,3 +34,8 @@ def test_forecast_extends_a_linear_series(spark):
     assert abs(got["LYON"]["forecast_nb_listings"] - (100 + 2 * 36)) < 1e-6
     assert abs(got["LYON"]["slope_per_day"] - 2.0) < 1e-9
     assert got["NICE"]["forecast_nb_listings"] == 40.0
+
+
+def test_daily_run_of_a_rejected_export_writes_nothing(spark, sf001):
+    rejected_day = dt.date(2024, 3, 30)
+    assert monitoring.daily_run(spark, sf001, rejected_day).count() == 0
