@@ -21,7 +21,7 @@ from dailymart.operators.merge import company_versions, fold_drops, inserting_dr
 from dailymart.plans.runs import run_warehouse
 from dailymart.schemas import COMPANIES, COMPANY_ATTRIBUTES, COMPANY_COLUMNS, STAGED_DROP
 from dailymart.sinks.warehouse import Warehouse
-from dailymart.sources.drops import normalise_drop
+from dailymart.sources.drops import normalise_drop, typed_drop_rows
 from dailymart.sources.tables import read_table
 
 # The cut-off companies_as_of reports by default.
@@ -42,7 +42,7 @@ def latest_drop_date(spark: SparkSession, base: str):
 
 def typed_drops(spark: SparkSession, base: str) -> DataFrame:
     """Every drop row typed: markers to NULL, integer id, ISO created_at, drop date."""
-    return _norm(spark, base).select("drop_date", "id", "address", "city", "zip", "created_at")
+    return typed_drop_rows(read_table(spark, base, "company_drops"))
 
 
 # The drop rows typed as the load types them; the other oracles build on it.

@@ -54,12 +54,3 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
-
-
-def scalar(df: DataFrame):
-    """The single value of a one-row, one-column aggregate, fetched to the driver.
-
-    Used only for bounded results such as a maximum date.
-    """
-    row = df.first()
-    return None if row is None else row[0]
