@@ -188,7 +188,11 @@ SELECT (SELECT d FROM e) AS export_date,
 
 
 def _folded_counts(pairs: DataFrame, mapping: DataFrame, out: str) -> DataFrame:
-    keyed = pairs.join(mapping, on="city", how="left")
+    # Rows without a city skip the join: they would all hash to one task there,
+    # and their key is NULL anyway.
+    named = pairs.where(F.col("city").isNotNull()).join(mapping, on="city").select("folded", "id")
+    unnamed = pairs.where(F.col("city").isNull()).select(F.lit(None).cast("string").alias("folded"), "id")
+    keyed = named.unionByName(unnamed)
     return keyed.groupBy(F.col("folded").alias("city")).agg(F.count_distinct("id").alias(out))
 
 
