@@ -33,6 +33,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.raw = raw
         self.mart = mart
+        self._written: set[str] = set()
 
     # -- namespaces and definitions ---------------------------------------------
     def ensure_namespace(self, db: str) -> None:
@@ -57,20 +58,52 @@ class Warehouse:
 
     def _new_version(self, db: str, name: str) -> str:
         stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        return f"{self.root}/{db}/{name}/v-{stamp}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/{db}/{name}/v-{stamp}-{uuid.uuid4().hex[:8]}"
+        self._written.add(path)
+        return path
+
+    def _location(self, table: str) -> str:
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
+        return rows[0]["data_type"] if rows else ""
 
     # -- reads and writes --------------------------------------------------------
     def read(self, table: str) -> DataFrame:
         return self.spark.table(table)
 
-    def replace_table(self, table: str, df: DataFrame) -> None:
-        """Truncate-and-load: write ``df`` as a new version, then switch to it."""
+    def replace_table(self, table: str, df: DataFrame, drop_previous: bool = False) -> None:
+        """Truncate-and-load: write ``df`` as a new version, then switch to it.
+
+        With ``drop_previous``, the version being replaced is removed afterwards,
+        but only if this warehouse wrote it during this run; callers pass it when
+        nothing still reads the old version.
+        """
         db, name = [p.strip("`") for p in table.split(".")]
+        previous = self._location(table) if drop_previous else ""
         location = self._new_version(db, name)
         columns = self.spark.table(table).columns
         df.select(*columns).write.mode("errorifexists").parquet(location)
         self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
         self.spark.catalog.refreshTable(table)
+        if previous:
+            self._remove_own_version(previous)
+
+    def _remove_own_version(self, location: str) -> None:
+        import pyarrow.fs as pafs
+
+        def bare(p: str) -> str:
+            return (p[len("file:"):] if p.startswith("file:") else p).rstrip("/")
+
+        path = bare(location)
+        own = [p for p in self._written if bare(p) == path]
+        if not own:
+            return
+        if "://" in path:
+            fs, inner = pafs.FileSystem.from_uri(path)
+        else:
+            fs, inner = pafs.LocalFileSystem(), path
+        if fs.get_file_info(inner).type == pafs.FileType.Directory:
+            fs.delete_dir(inner)
+        self._written.difference_update(own)
 
     def overwrite_partition(
         self, table: str, df: DataFrame, column: str, value: _dt.date, cluster_by: str | None = None

@@ -215,9 +215,11 @@ def rebuild_companies(warehouse: Warehouse, tables: DropStreamTables) -> None:
     latest = log.groupBy("id", "drop_date").agg(
         F.max_by(F.struct("address", "city", "zip"), "landed_at").alias("_v")
     ).select("id", "_v.address", "_v.city", "_v.zip", "drop_date")
-    warehouse.replace_table(tables.companies, fold_drops(spark.table(tables.base), latest))
+    # Nothing reads a replaced version again, so each rebuild removes the one it replaces.
+    warehouse.replace_table(tables.companies, fold_drops(spark.table(tables.base), latest), drop_previous=True)
     if tables.counts:
-        warehouse.replace_table(tables.counts, distinct_per_city(spark.table(tables.companies), "nb_customers"))
+        counts = distinct_per_city(spark.table(tables.companies), "nb_customers")
+        warehouse.replace_table(tables.counts, counts, drop_previous=True)
 
 
 def run_drop_stream(

@@ -119,6 +119,8 @@ def test_restart_neither_skips_nor_reapplies(spark, scratch):
     log = read_log(spark, tables.arrivals_dir)
     assert log.count() == 4
     assert [r["reason"] for r in log.where("NOT accepted").collect()] == ["wrong_date"]
+    versions = [d for d in os.listdir(os.path.join(wh.root, wh.raw, "companies")) if d.startswith("v-")]
+    assert len(versions) == 1
     copies = [os.path.join(d, f) for d, _, fs in os.walk(tables.quarantine_dir) for f in fs if f.endswith(".csv")]
     assert len(copies) == 1 and open(copies[0], encoding="utf-8").read() == bad
 
