@@ -19,7 +19,7 @@ places that can matter are sorted:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailymart.llm.columns import spare_name
+from dailymart.llm.minimizers import lowest_places
 from dailymart.session import cut_lineage
 from dailymart.sources.tables import read_table
 
@@ -51,15 +52,6 @@ def words_at(text: np.ndarray) -> np.ndarray:
     return fours[:-4] << np.uint64(32) | fours[4:]
 
 
-def _sliding(op: Callable, values: np.ndarray, width: int) -> np.ndarray:
-    """``op`` (minimum or maximum) over each ``width`` neighbours."""
-    span = 1
-    while 2 * span <= width:
-        values, span = op(values[:-span], values[span:]), 2 * span
-    rest = width - span
-    return op(values[: len(values) - rest], values[rest:]) if rest else values
-
-
 def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Positions of the anchors of a text and the hashes of their bytes."""
     if len(text) < LENGTH:
@@ -69,9 +61,7 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     for k in range(0, GRAM, 8):
         grams = (grams ^ words[k : k + len(grams)]) * np.uint64(0x9E3779B97F4A7C15)
         grams ^= grams >> np.uint64(29)
-    lowest = _sliding(np.minimum, grams, WINDOW)
-    edge = np.zeros(WINDOW - 1, np.uint64)
-    at = np.flatnonzero(_sliding(np.maximum, np.r_[edge, lowest, edge], WINDOW) == grams)
+    at = lowest_places(grams, WINDOW)
     return at, grams[at]
 
 
