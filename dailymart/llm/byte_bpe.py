@@ -20,6 +20,7 @@ import base64
 import hashlib
 import os
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from itertools import chain
@@ -29,11 +30,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
+from dailymart.llm.piece_cache import PieceCache
 from dailymart.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 TEXT_BYTES_AT_ONCE = 2 << 20
-CACHED_PIECES = 400_000
 
 LETTER, NUMBER, BLANK, SPACE, OTHER, SHORT, LONG = range(7)  # SHORT: 's 't 'm 'd; LONG: 're 've 'll
 #: Code points with the property White_Space, without the blank.
@@ -164,7 +165,7 @@ class Codec:
         self.lengths = np.zeros(max(self.tokens) + 1, np.int32)
         self.lengths[list(self.tokens)] = list(map(len, self.tokens.values()))
         self.classes = code_point_classes()
-        self.cache: dict[bytes, tuple[int, ...]] = {}
+        self.cache = PieceCache(lambda pieces: (array("i", merge_bytes(p, self.ranks)).tobytes() for p in pieces))
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All token ids, where each token ends in its text's bytes, and where each text's tokens start."""
@@ -179,11 +180,7 @@ class Codec:
         first[np.searchsorted(at, text_at[:-1][np.diff(text_at) > 0])] = True
         cuts = np.r_[at[piece_starts(points, first, self.classes)], len(joined)].tolist()
         pieces = [joined[a:b] for a, b in zip(cuts, cuts[1:])]
-        if len(self.cache) > CACHED_PIECES:
-            self.cache.clear()
-        for piece in set(pieces).difference(self.cache):
-            self.cache[piece] = merge_bytes(piece, self.ranks)
-        ids = np.fromiter(chain.from_iterable(map(self.cache.__getitem__, pieces)), np.int32)
+        ids = np.frombuffer(self.cache.join([pieces])[0], np.int32)
         ends = np.cumsum(self.lengths[ids], dtype=np.int64)
         starts = np.r_[0, np.searchsorted(ends, text_at[1:], "right")]
         starts[1:][text_at[1:] == 0] = 0

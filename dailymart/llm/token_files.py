@@ -12,20 +12,20 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dailymart.llm.piece_cache import PieceCache
 from dailymart.session import new_run_dir
 from dailymart.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
-CACHED_WORDS = 400_000
 ROWS_AT_ONCE = 500
 FILE_SCHEMA = "doc_id bigint, before bigint, n_tokens bigint, ids array<int>"
 ORC_OPTIONS = {
@@ -50,18 +50,30 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.cache: dict[bytes, list[int]] = {}
+        self.model = self.tokenizer.model
+        self.marks = {mark: self._encode_whole([mark])[0] for mark in (b".", b",")}
+        self.cache = PieceCache(self._encode_words)
+
+    def _encode_whole(self, words: list[bytes]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        return [array("i", e.ids).tobytes() for e in found]
+
+    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
+        """Words of ASCII letters, with or without a mark after them, need no normalising or
+        splitting but lower case, and go to the model directly."""
+        stems = [w[:-1] if w[-1:] in self.marks else w for w in words]
+        others = iter(self._encode_whole([w for w, stem in zip(words, stems) if not stem.isalpha()]))
+        for word, stem in zip(words, stems):
+            if stem.isalpha():
+                ids = array("i", [token.id for token in self.model.tokenize(stem.lower().decode())])
+                yield ids.tobytes() + self.marks.get(word[len(stem) :], b"")
+            else:
+                yield next(others)
 
     def encode(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by ``end_id``, and where each text's ids start."""
-        if len(self.cache) > CACHED_WORDS:
-            self.cache.clear()
-        split = [text.split() for text in texts]
-        new = list(set(chain.from_iterable(split)).difference(self.cache))
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.cache.update(zip(new, (e.ids for e in found)))
-        rows = [np.fromiter(chain(chain.from_iterable(map(self.cache.__getitem__, words)), (end_id,)), np.int32) for words in split]
-        return np.concatenate(rows), np.cumsum([0, *map(len, rows)])
+        rows = self.cache.join([text.split() for text in texts], array("i", [end_id]).tobytes())
+        return np.frombuffer(b"".join(rows), np.int32), np.cumsum([0, *map(len, rows)]) // 4
 
 
 _encoders: dict[int, WordEncoder] = {}  # one for each worker process and tokenizer
@@ -106,7 +118,7 @@ def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
     files = rows.groupBy("file").agg(F.sum("n_tokens").alias("n"), F.min("doc_id").alias("first_id"))
     earlier = Window.orderBy("first_id").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
     bases = files.select("file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
-    return rows.join(bases, "file").select("doc_id", (F.col("base") + F.col("before")).alias("start"), "n_tokens", "ids")
+    return rows.join(F.broadcast(bases), "file").select("doc_id", (F.col("base") + F.col("before")).alias("start"), "n_tokens", "ids")
 
 
 def document_token_files(spark: SparkSession, base: str) -> DataFrame:

@@ -31,7 +31,9 @@ SAMPLE_ROWS = 20_000
 MAX_WORDS = 4096
 #: A word is typical if it is this many times as frequent among toxic texts, and in so many of them.
 MIN_LIFT = 4.0
-MIN_TEXTS = 5
+MIN_TEXTS = 3
+#: Words that begin alike count together as well, so forms of a word that no example has are known.
+STEM_BYTES = 5
 GRADES = 3  # clean, toxic, severe
 STEPS = 400
 RATE = 0.05
@@ -79,9 +81,15 @@ class SeverityModel:
         return float((1 / (1 + np.exp(self.limits - total))).sum())
 
 
+def terms(text: bytes | None) -> list[bytes]:
+    """The words of a text, and the beginnings of longer ones."""
+    found = words(text)
+    return found + [w[:STEM_BYTES] + b"*" for w in found if len(w) > STEM_BYTES]
+
+
 def features(text: bytes | None, numbers: dict[bytes, int]) -> dict[int, float]:
-    """Known words of a text with the logarithm of their count."""
-    counts = Counter(n for n in map(numbers.get, words(text)) if n is not None)
+    """Known terms of a text with the logarithm of their count."""
+    counts = Counter(n for n in map(numbers.get, terms(text)) if n is not None)
     return {n: log1p(count) for n, count in counts.items()}
 
 
@@ -92,14 +100,14 @@ def fit_severity(docs: DataFrame, labels: DataFrame, label: str = "toxic", sampl
     """
 
     @F.pandas_udf("array<binary>")
-    def distinct_words(texts: pd.Series) -> pd.Series:
-        return pd.Series([list(set(words(t))) for t in texts])
+    def distinct_terms(texts: pd.Series) -> pd.Series:
+        return pd.Series([list(set(terms(t))) for t in texts])
 
     sample = cut_lineage(labelled_sample(docs, labels, label, sample_rows))
     toxic = F.col("label") > 0
     n_clean, n_toxic = sample.agg(F.count_if(~toxic), F.count_if(toxic)).first()
     counted = (
-        sample.select("label", F.explode(distinct_words(F.col("text").cast("binary"))).alias("word"))
+        sample.select("label", F.explode(distinct_terms(F.col("text").cast("binary"))).alias("word"))
         .groupBy("word")
         .agg(F.count_if(toxic).alias("toxic"), F.count_if(~toxic).alias("clean"))
         .where((F.col("toxic") >= MIN_TEXTS) & (F.col("toxic") * (n_clean + 1) >= MIN_LIFT * (n_toxic + 1) * (F.col("clean") + 1)))
@@ -131,10 +139,10 @@ def severity(model: SeverityModel, text: Column) -> Column:
     return graded(text.cast("binary"))
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without texts of severity ``TOXIC`` or more; all others stay as they are."""
+def below_severity(docs: DataFrame, model: SeverityModel, limit: float = TOXIC) -> DataFrame:
+    """``docs`` without texts of severity ``limit`` or more; all others stay as they are."""
     name = spare_name(docs, "severity")
-    return docs.withColumn(name, severity(fit_severity(docs, labels), F.col("text"))).where(F.col(name) < TOXIC).drop(name)
+    return docs.withColumn(name, severity(model, F.col("text"))).where(F.col(name) < limit).drop(name)
 
 
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:

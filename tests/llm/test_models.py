@@ -50,15 +50,15 @@ def test_toxicity_of_held_out_texts(tables):
     score, toxic = held_out(docs.select("doc_id", toxicity.severity(model, F.col("text")).alias("score")), labels, "toxic")
     assert ((score >= toxicity.TOXIC) == toxic).mean() > 0.97
     assert model.severity(b"nitwort blatherer " * 20) > model.severity(b"nitwort one two three") > model.severity(None)
-    kept = toxicity.drop_toxic(docs, labels)
+    kept = toxicity.below_severity(docs, model)
     assert kept.columns == docs.columns and kept.where("text is null or text = ''").count() == 2
 
 
 def test_tables_without_labels_or_rows(tables):
     docs, labels = tables
     none = labels.limit(0)
-    assert toxicity.drop_toxic(docs, none).count() == docs.count()
-    assert toxicity.drop_toxic(docs.limit(0), labels).count() == 0
+    assert toxicity.below_severity(docs, toxicity.fit_severity(docs, none)).count() == docs.count()
+    assert toxicity.below_severity(docs.limit(0), toxicity.fit_severity(docs.limit(0), labels)).count() == 0
     model = quality_model.fit_quality(docs, none)
     assert docs.select(quality_model.quality_score(model, F.col("text"))).distinct().count() == 1
 
