@@ -30,14 +30,16 @@ SAMPLE_ROWS = 20_000
 #: Words with a weight, at most: the most telling ones.
 MAX_WORDS = 4096
 #: A word is typical if it is this many times as frequent among toxic texts, and in so many of them.
-MIN_LIFT = 4.0
-MIN_TEXTS = 3
+MIN_LIFT = 3.0
+MIN_TEXTS = 2
 #: Words that begin alike count together as well, so forms of a word that no example has are known.
-STEM_BYTES = 5
+STEM_BYTES = (5, 7)
+#: Counts are taken per so many words, and a text has at least the other number.
+PER_WORDS, LEAST_WORDS = 200, 20
 GRADES = 3  # clean, toxic, severe
 STEPS = 400
 RATE = 0.05
-PENALTY = 1e-3
+PENALTY = 1.0
 #: Texts of this expected severity or more are rejected.
 TOXIC = 0.5
 
@@ -81,16 +83,18 @@ class SeverityModel:
         return float((1 / (1 + np.exp(self.limits - total))).sum())
 
 
-def terms(text: bytes | None) -> list[bytes]:
-    """The words of a text, and the beginnings of longer ones."""
+def terms(text: bytes | None) -> tuple[list[bytes], int]:
+    """The words of a text and the beginnings of longer ones, and the number of words."""
     found = words(text)
-    return found + [w[:STEM_BYTES] + b"*" for w in found if len(w) > STEM_BYTES]
+    return found + [w[:size] + b"*" for size in STEM_BYTES for w in found if len(w) > size], len(found)
 
 
 def features(text: bytes | None, numbers: dict[bytes, int]) -> dict[int, float]:
-    """Known terms of a text with the logarithm of their count."""
-    counts = Counter(n for n in map(numbers.get, terms(text)) if n is not None)
-    return {n: log1p(count) for n, count in counts.items()}
+    """Known terms of a text with the logarithm of how frequent they are."""
+    found, n_words = terms(text)
+    counts = Counter(n for n in map(numbers.get, found) if n is not None)
+    scale = PER_WORDS / max(n_words, LEAST_WORDS)
+    return {n: log1p(count * scale) for n, count in counts.items()}
 
 
 def fit_severity(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample_rows: int = SAMPLE_ROWS) -> SeverityModel:
@@ -101,7 +105,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, label: str = "toxic", sampl
 
     @F.pandas_udf("array<binary>")
     def distinct_terms(texts: pd.Series) -> pd.Series:
-        return pd.Series([list(set(terms(t))) for t in texts])
+        return pd.Series([list(set(terms(t)[0])) for t in texts])
 
     sample = cut_lineage(labelled_sample(docs, labels, label, sample_rows))
     toxic = F.col("label") > 0
@@ -115,13 +119,13 @@ def fit_severity(docs: DataFrame, labels: DataFrame, label: str = "toxic", sampl
     chosen = counted.orderBy(F.desc(F.col("toxic") / (F.col("clean") + 1)), "word").limit(MAX_WORDS).collect()
     numbers = {bytes(r["word"]): k for k, r in enumerate(chosen)}
 
-    @F.pandas_udf("struct<n_words:bigint,word:array<int>,value:array<double>>")
+    @F.pandas_udf("struct<word:array<int>,value:array<double>>")
     def described(texts: pd.Series) -> pd.DataFrame:
         found = [features(t, numbers) for t in texts]
-        return pd.DataFrame({"n_words": [len(words(t)) for t in texts], "word": [list(f) for f in found], "value": [list(f.values()) for f in found]})
+        return pd.DataFrame({"word": [list(f) for f in found], "value": [list(f.values()) for f in found]})
 
     rows = sample.select("label", described(F.col("text").cast("binary")).alias("x")).collect()
-    share = np.array([sum(r.x["value"]) / max(1, r.x["n_words"]) for r in rows])
+    share = np.array([sum(r.x["value"]) for r in rows])
     is_toxic = np.array([r["label"] > 0 for r in rows], bool)
     severe = is_toxic & (share > np.median(share[is_toxic])) if is_toxic.any() else is_toxic
     entries = [(k, n, v) for k, r in enumerate(rows) for n, v in zip(r.x["word"], r.x["value"])]

@@ -7,14 +7,14 @@ from dailymart.llm import byte_bpe
 from dailymart.sources.tables import read_table
 
 
-def test_stages_keep_clean_documents(spark, tiny):
-    docs = read_table(spark, tiny, "documents").cache()
-    encoded = corpus_pipeline.run(spark, tiny)
+def test_stages_keep_clean_documents(spark, sf001):
+    docs = read_table(spark, sf001, "documents").cache()
+    encoded = corpus_pipeline.run(spark, sf001)
     assert encoded.columns == [*docs.columns, "ids", "ends"]
     kept = encoded.count()
     assert 0.5 * docs.count() < kept < docs.count() and encoded.select("doc_id").distinct().count() == kept
     assert byte_bpe.decode(encoded).join(encoded.select("doc_id", F.col("text").alias("same")), "doc_id").where("text = same").count() == kept
-    toxic = read_table(spark, tiny, "labels").where("toxic = 1")
+    toxic = read_table(spark, sf001, "labels").where("toxic = 1")
     assert encoded.join(toxic, "doc_id", "left_semi").count() <= 0.1 * toxic.count()
 
 
