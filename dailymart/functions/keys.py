@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A daily drop is named after its date: yyyy-MM-dd.csv.
-_FILE_DATE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$"
+_FILE_DATE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv\z"
 
 
 def city_key(c: Column) -> Column:

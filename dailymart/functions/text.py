@@ -28,13 +28,13 @@ NULL_MARKERS = (
 )
 
 # A base-10 integer, optionally signed, with surrounding white space allowed.
-_INTEGER = r"^\s*[+-]?[0-9]+\s*$"
+_INTEGER = r"^\s*[+-]?[0-9]+\s*\z"
 # An integer as it appears in a JSON value: a JSON integer or digit-only text.
-_JSON_INTEGER = r"^-?[0-9]+$"
+_JSON_INTEGER = r"^-?[0-9]+\z"
 # A decimal number, optionally signed and with an exponent.
-_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Exactly four, two and two digits.
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def null_markers_to_null(c: Column, markers=NULL_MARKERS) -> Column:

@@ -42,7 +42,8 @@ def drop_rule_groups(norm: DataFrame) -> DataFrame:
     groups = flags.groupBy("file_name", "id_text", "id", "required", "not_integer", "wrong_date").agg(
         F.count(F.lit(1)).alias("n")
     )
-    same_id = Window.partitionBy("file_name", "id")
+    # Malformed ids have no value to repeat; their text keeps them out of one big window.
+    same_id = Window.partitionBy("file_name", "id", F.when(F.col("id").isNull(), F.col("id_text")))
     return groups.withColumn(
         "duplicate", F.col("id").isNotNull() & (F.sum("n").over(same_id) > 1)
     )

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from dailymart.functions import city_key
 
-_FIVE_DIGITS = r"^[0-9]{5}$"
+_FIVE_DIGITS = r"^[0-9]{5}\z"
 # White space as Unicode defines it, plus the ASCII separator controls.
 _WHITE = r"(?U)[\s\x1c-\x1f]+"
 
 
 def zip_class(zip_col) -> F.Column:
     """'clean' for five ASCII digits; else 'missing', 'padded', 'marker' or 'other'."""
-    stripped = F.regexp_replace(zip_col, r"^ +| +$", "")
+    stripped = F.regexp_replace(zip_col, r"^ +| +\z", "")
     return (
         F.when(zip_col.rlike(_FIVE_DIGITS), "clean")
         .when(zip_col.isNull() | (zip_col == ""), "missing")
@@ -32,7 +32,7 @@ def zip_quality(companies: DataFrame) -> DataFrame:
 
 def zip_departments(companies: DataFrame) -> DataFrame:
     """Companies per department (first two digits of a clean, space-trimmed zip)."""
-    stripped = F.regexp_replace(F.col("zip"), r"^ +| +$", "")
+    stripped = F.regexp_replace(F.col("zip"), r"^ +| +\z", "")
     clean = companies.where(stripped.rlike(_FIVE_DIGITS))
     return clean.groupBy(F.substring(stripped, 1, 2).alias("department")).agg(
         F.count(F.lit(1)).alias("n_companies"),
@@ -53,7 +53,7 @@ def address_duplicates(companies: DataFrame) -> DataFrame:
     """
     keyed = companies.where(F.col("address").isNotNull()).select(
         address_key(F.col("address")).alias("address_key"),
-        F.coalesce(F.regexp_replace(F.col("zip"), r"^ +| +$", ""), F.lit("")).alias("zip_key"),
+        F.coalesce(F.regexp_replace(F.col("zip"), r"^ +| +\z", ""), F.lit("")).alias("zip_key"),
         "id",
     )
     groups = keyed.groupBy("address_key", "zip_key").agg(

@@ -16,9 +16,9 @@ from dailymart.functions import city_key
 
 FRANCE = "France"
 
-# Relative standard deviation asked of HyperLogLog++ sketches: three standard
-# deviations stay inside a 5% error band.
-APPROX_RSD = 0.01
+# Sketches of 2**13 registers have a standard error of 0.9%: five of them stay
+# inside a 5% error band. Small groups are kept as lists and counted exactly.
+SKETCH_LOG_REGISTERS = 13
 
 
 def france(listings: DataFrame, country: str = FRANCE) -> DataFrame:
@@ -36,14 +36,15 @@ def distinct_per_city(
 
 
 def approx_distinct_per_city(
-    df: DataFrame, out: str, id_col: str = "id", by: tuple[str, ...] = (), rsd: float = APPROX_RSD
+    df: DataFrame, out: str, id_col: str = "id", by: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Like ``distinct_per_city`` with a HyperLogLog++ estimate as a double.
+    """Like ``distinct_per_city`` with an estimate as a double.
 
-    One shuffle of fixed-size sketches per group instead of a shuffle on ids.
+    One shuffle of sketches per group, which start small and grow to a fixed
+    size, instead of a shuffle on ids.
     """
     return df.groupBy(*by, city_key(F.col("city")).alias("city")).agg(
-        F.approx_count_distinct(id_col, rsd).cast("double").alias(out)
+        F.hll_sketch_estimate(F.hll_sketch_agg(id_col, F.lit(SKETCH_LOG_REGISTERS))).cast("double").alias(out)
     )
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -13,23 +12,22 @@ from pyspark.sql import functions as F
 
 from dailymart.operators.history import export_calendar
 from dailymart.operators.listings import MAINLAND_LAT, MAINLAND_LON
+from dailymart.session import cut_lineage
 
 
 def geo_clusters(rows: DataFrame, k: int = 12, seed: int = 7, max_iter: int = 30) -> DataFrame:
     """Market areas: k-means (k-means|| start, Lloyd refinement) on listing positions.
 
-    One row per distinct listing position inside the mainland box, with its
-    area and the area's centre and size. Positions outside the box (swapped,
-    zero or foreign coordinates) are left out so they do not pull centres away.
-    The points are persisted for the iterations of the fit.
+    One row per listing with a position, with its area and the area's centre and
+    size. Positions outside the mainland box (swapped, zero or foreign coordinates)
+    don't pull centres away: such listings have no area.
     """
     lon, lat = F.col("coordinates.lon"), F.col("coordinates.lat")
-    points = (
-        rows.where(lon.between(*MAINLAND_LON) & lat.between(*MAINLAND_LAT))
-        .groupBy("id").agg(F.first(lon).alias("lon"), F.first(lat).alias("lat"))
-    )
-    assembled = VectorAssembler(inputCols=["lon", "lat"], outputCol="features").transform(points)
-    assembled = assembled.persist(StorageLevel.MEMORY_AND_DISK)
+    inside = lon.between(*MAINLAND_LON) & lat.between(*MAINLAND_LAT)
+    position = F.struct((~inside).alias("outside"), lon.alias("lon"), lat.alias("lat"))
+    points = rows.where(lon.isNotNull() & lat.isNotNull()).groupBy("id").agg(F.min(position).alias("p"))
+    points = cut_lineage(points.select("id", "p.*"))
+    assembled = VectorAssembler(inputCols=["lon", "lat"], outputCol="features").transform(points.where("NOT outside"))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, initMode="k-means||").fit(assembled)
     labelled = model.transform(assembled).select("id", "lon", "lat", F.col("prediction").alias("cluster_id"))
     centres = model.clusterCenters()
@@ -38,7 +36,9 @@ def geo_clusters(rows: DataFrame, k: int = 12, seed: int = 7, max_iter: int = 30
         "cluster_id int, center_lon double, center_lat double",
     )
     sizes = labelled.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labelled.join(F.broadcast(centre_rows), "cluster_id").join(F.broadcast(sizes), "cluster_id").select(
+    unplaced = points.where("outside").select("id", "lon", "lat", F.lit(None).cast("int").alias("cluster_id"))
+    areas = F.broadcast(centre_rows.join(sizes, "cluster_id"))  # one row for each of the k areas
+    return labelled.unionByName(unplaced).join(areas, "cluster_id", "left").select(
         "id", "lon", "lat", "cluster_id", "center_lon", "center_lat", "cluster_size"
     )
 
@@ -95,13 +95,12 @@ def churn_pipeline() -> Pipeline:
 def churn_scores(listings: DataFrame) -> tuple[DataFrame, object]:
     """Fit on every labelled (export, id) and score the latest export.
 
-    The features are persisted (memory, spilling to disk) because the fit passes
-    over them once per iteration.
+    The features are written once, because the fit passes over them once per iteration.
 
     Returns (one row per id of the latest export with its probability of being
     gone from the next export, the fitted pipeline).
     """
-    features = churn_features(listings).persist(StorageLevel.MEMORY_AND_DISK)
+    features = cut_lineage(churn_features(listings))
     model = churn_pipeline().fit(features.where(F.col("gone").isNotNull()))
     latest = features.where(F.col("next_date").isNull())
     scored = model.transform(latest).select(

@@ -10,10 +10,7 @@ first drop's date) and the date of its newest later drop as ``updated_at``. That
 equals applying the drops one by one in date order, and reading a drop twice or
 out of order gives the same table.
 
-Both merges join the table with the changes on ``id``. When the changes are
-measured small (their row count is passed in), they are broadcast: the table is
-streamed once with a left join, and a second, id-only scan finds which changes
-are inserts. Otherwise both sides are shuffled on ``id``.
+Both merges are one full join of the table with the changes on ``id``.
 """
 
 from __future__ import annotations
@@ -23,11 +20,7 @@ from pyspark.sql import functions as F
 
 from dailymart.schemas import COMPANY_ATTRIBUTES, COMPANY_COLUMNS
 
-# Changes up to this many rows are broadcast to the merge.
-BROADCAST_CHANGES_ROWS = 500_000
-
-
-def _merge(target: DataFrame, changes: DataFrame, columns, changes_rows: int | None, key: str = "id") -> DataFrame:
+def _merge(target: DataFrame, changes: DataFrame, columns, key: str = "id") -> DataFrame:
     """Join ``target`` with ``changes`` (unique ``key``) and project ``columns``.
 
     ``columns`` are expressions over the target's columns, the changes' columns
@@ -35,23 +28,11 @@ def _merge(target: DataFrame, changes: DataFrame, columns, changes_rows: int | N
     """
     t = target.withColumn("_in_target", F.lit(True))
     c = changes.withColumn("_in_changes", F.lit(True))
-    if changes_rows is not None and changes_rows <= BROADCAST_CHANGES_ROWS:
-        kept = t.join(F.broadcast(c), on=key, how="left")
-        matched = t.select(key).join(F.broadcast(c.select(key)), on=key, how="left_semi")
-        inserts = c.join(F.broadcast(matched), on=key, how="left_anti")
-        for name in t.columns:
-            if name != key:
-                inserts = inserts.withColumn(name, F.lit(None).cast(t.schema[name].dataType))
-        joined = kept.unionByName(inserts)
-    else:
-        joined = t.join(c, on=key, how="full")
-    joined = joined.withColumn("_in_target", F.coalesce("_in_target", F.lit(False))).withColumn(
-        "_in_changes", F.coalesce("_in_changes", F.lit(False))
-    )
-    return joined.select(*columns)
+    flags = {name: F.coalesce(name, F.lit(False)) for name in ("_in_target", "_in_changes")}
+    return t.join(c, on=key, how="full").withColumns(flags).select(*columns)
 
 
-def upsert(target: DataFrame, staged: DataFrame, drop_date, staged_rows: int | None = None) -> DataFrame:
+def upsert(target: DataFrame, staged: DataFrame, drop_date) -> DataFrame:
     """One day's merge of a checked drop into the companies table.
 
     ``staged`` holds ``id, address, city, zip`` with unique ids. In both: the
@@ -70,7 +51,7 @@ def upsert(target: DataFrame, staged: DataFrame, drop_date, staged_rows: int | N
         F.when(in_t, F.col("created_at")).otherwise(day).alias("created_at"),
         F.when(in_t & in_c, day).otherwise(F.col("updated_at")).alias("updated_at"),
     ]
-    return _merge(target.select(*COMPANY_COLUMNS), changes, columns, staged_rows)
+    return _merge(target.select(*COMPANY_COLUMNS), changes, columns)
 
 
 def latest_per_id(accepted: DataFrame) -> DataFrame:
@@ -86,7 +67,7 @@ def latest_per_id(accepted: DataFrame) -> DataFrame:
     )
 
 
-def fold_drops(companies: DataFrame, accepted: DataFrame, per_id_rows: int | None = None) -> DataFrame:
+def fold_drops(companies: DataFrame, accepted: DataFrame) -> DataFrame:
     """The companies table after applying accepted drops in date order.
 
     ``accepted`` holds ``id, address, city, zip, drop_date`` of accepted files.
@@ -103,7 +84,7 @@ def fold_drops(companies: DataFrame, accepted: DataFrame, per_id_rows: int | Non
         .when(last > first, last)
         .alias("updated_at"),
     ]
-    return _merge(companies.select(*COMPANY_COLUMNS), changes, columns, per_id_rows)
+    return _merge(companies.select(*COMPANY_COLUMNS), changes, columns)
 
 
 def inserting_drop(companies: DataFrame, accepted: DataFrame) -> DataFrame:

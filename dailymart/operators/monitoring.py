@@ -112,30 +112,35 @@ def weekly_rollup(mart: DataFrame) -> DataFrame:
     )
 
 
-def linear_forecast(mart: DataFrame, horizon_days: int = 7, history_days: int = 56) -> DataFrame:
-    """Least-squares trend of each city's listing count over its last
-    ``history_days`` days, extended ``horizon_days`` past the last snapshot.
-
-    The fit is closed-form from five sums per city, so it is one aggregation;
-    a city with a single point, or no spread in dates, keeps its last value.
+def linear_forecast(mart: DataFrame, horizon_days: int = 7, half_life_days: int = 28) -> DataFrame:
+    """Least-squares trend of each city's listing count, extended ``horizon_days``
+    past the last snapshot.
+
+    The whole history counts, with weights that halve every ``half_life_days``
+    days, so a city that has been silent for months still has a forecast. The fit
+    is closed-form from five sums per city, so it is one aggregation; a city with a
+    single point, or no spread in dates, keeps its last value.
     """
     rows = mart.where(F.col("city").isNotNull() & F.col("nb_listings").isNotNull())
-    recent = rows.withColumn("_last", mart.agg(F.max("snapshot_date")).scalar())
-    recent = recent.where(F.col("snapshot_date") > F.date_sub("_last", history_days))
-    x = F.datediff("snapshot_date", "_last").cast("double")
-    y = F.col("nb_listings").cast("double")
-    sums = recent.groupBy("city").agg(
+    dated = rows.withColumn("_last", mart.agg(F.max("snapshot_date")).scalar())
+    # Ages count from the city's own last snapshot, so that old weights don't vanish.
+    newest = F.max("snapshot_date").over(Window.partitionBy("city"))
+    aged = dated.withColumn("_newest", newest).withColumn("_w", F.pow(F.lit(0.5), F.datediff("_newest", "snapshot_date") / half_life_days))
+    x, y, w = F.datediff("snapshot_date", "_newest").cast("double"), F.col("nb_listings").cast("double"), F.col("_w")
+    sums = aged.groupBy("city").agg(
         F.count(F.lit(1)).alias("n_points"),
-        F.sum(x).alias("_sx"), F.sum(y).alias("_sy"),
-        F.sum(x * x).alias("_sxx"), F.sum(x * y).alias("_sxy"),
+        F.sum(w).alias("_s"), F.sum(w * x).alias("_sx"), F.sum(w * y).alias("_sy"),
+        F.sum(w * x * x).alias("_sxx"), F.sum(w * x * y).alias("_sxy"),
         F.max_by("nb_listings", "snapshot_date").alias("last_value"),
         F.first("_last").alias("last_snapshot"),
+        F.first("_newest").alias("_newest"),
     )
-    n = F.col("n_points")
-    denom = n * F.col("_sxx") - F.col("_sx") * F.col("_sx")
-    slope = F.when(denom > 0, (n * F.col("_sxy") - F.col("_sx") * F.col("_sy")) / denom).otherwise(F.lit(0.0))
-    intercept = F.when(denom > 0, (F.col("_sy") - slope * F.col("_sx")) / n).otherwise(F.col("last_value").cast("double"))
-    forecast = F.greatest(F.lit(0.0), intercept + slope * F.lit(float(horizon_days)))
+    n, denom = F.col("_s"), F.col("_s") * F.col("_sxx") - F.col("_sx") * F.col("_sx")
+    spread = denom > 1e-9
+    slope = F.when(spread, (n * F.col("_sxy") - F.col("_sx") * F.col("_sy")) / denom).otherwise(F.lit(0.0))
+    intercept = F.when(spread, (F.col("_sy") - slope * F.col("_sx")) / n).otherwise(F.col("last_value").cast("double"))
+    ahead = F.datediff("last_snapshot", "_newest") + horizon_days
+    forecast = F.greatest(F.lit(0.0), intercept + slope * ahead)
     return sums.select(
         "city",
         "last_snapshot",

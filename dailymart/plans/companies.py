@@ -20,6 +20,7 @@ from dailymart.operators import companies as quality
 from dailymart.operators.merge import company_versions, fold_drops, inserting_drop, upsert
 from dailymart.plans.runs import run_warehouse
 from dailymart.schemas import COMPANIES, COMPANY_ATTRIBUTES, COMPANY_COLUMNS, STAGED_DROP
+from dailymart.session import cut_lineage
 from dailymart.sinks.warehouse import Warehouse
 from dailymart.sources.drops import normalise_drop, typed_drop_rows
 from dailymart.sources.tables import read_table
@@ -291,7 +292,7 @@ def merge_daily_drop(warehouse: Warehouse, companies_table: str, norm: DataFrame
         return MergeOutcome(found=True, accepted=False, rows=row["n_rows"])
     staging = warehouse.ensure_table(warehouse.raw, "companies_staging", STAGED_DROP)
     warehouse.replace_table(staging, drop.select("id", "address", "city", "zip", "created_at"))
-    merged = upsert(warehouse.read(companies_table), warehouse.read(staging), day, staged_rows=row["n_rows"])
+    merged = upsert(warehouse.read(companies_table), warehouse.read(staging), day)
     warehouse.replace_table(companies_table, merged)
     return MergeOutcome(found=True, accepted=True, rows=row["n_rows"])
 
@@ -340,10 +341,8 @@ def drop_replay_merge(spark: SparkSession, base: str, day: dt.date | None = None
     companies = read_table(spark, base, "companies").select(*COMPANY_COLUMNS)
     if not verdict or not verdict[0]["accepted"]:
         return companies
-    staged = drop.select("id", *COMPANY_ATTRIBUTES)
-    rows = verdict[0]["n_rows"]
-    once = upsert(companies, staged, day, staged_rows=rows)
-    return upsert(once, staged, day, staged_rows=rows)
+    staged = cut_lineage(drop.select("id", *COMPANY_ATTRIBUTES))
+    return upsert(upsert(companies, staged, day), staged, day)
 
 
 DROP_REPLAY_MERGE_SQL = f"""

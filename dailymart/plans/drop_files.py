@@ -7,17 +7,29 @@ arrival: file name, whole body, landing time) and, for the streams, the
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dailymart.functions import file_date
 from dailymart.operators import checks
 from dailymart.operators.merge import fold_drops
+from dailymart.operators.monitoring import customers_per_city_over_time
 from dailymart.plans.runs import run_warehouse
-from dailymart.sources.drops import normalise_drop, parse_drop_bodies, records_of
+from dailymart.schemas import COMPANIES, DROP_HEADER
+from dailymart.session import cut_lineage
+from dailymart.sinks.warehouse import Warehouse
+from dailymart.sources.drops import normalise_drop, parse_drop_bodies, read_daily_drop, records_of
+from dailymart.sources.paths import write_file
 from dailymart.sources.tables import read_table, stream_table
 from dailymart.streaming.drops import prepare_drop_stream, read_log, run_drop_stream
 
+#: Files that a merge left out, with the rows that break a rule; NULL when columns are missing.
+REJECTIONS = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("violating_rows", T.LongType())])
+
 
 def parse_drop_files(spark: SparkSession, base: str) -> DataFrame:
     """Data records of every distinct landed file, by header name, as text."""
@@ -46,7 +58,7 @@ def drop_arrival_order(spark: SparkSession, base: str) -> DataFrame:
     earliest_later = per_day.select("drop_date", F.min("_first_landing").over(later).alias("_later_min"))
     joined = numbered.join(F.broadcast(earliest_later), "drop_date", "left")
     return joined.select(
-        "file_name", F.col("landed_at").cast("timestamp").alias("landed_at"), "drop_date", "lag_hours", "arrival_no",
+        "file_name", "landed_at", "drop_date", "lag_hours", "arrival_no",
         F.when(F.col("arrival_no") > 1, F.col("body") == F.col("_first_body")).alias("same_body"),
         F.coalesce(F.col("_later_min") < F.col("landed_at"), F.lit(False)).alias("out_of_order"),
     )
@@ -71,7 +83,8 @@ def _companies_before_stream(spark: SparkSession, base: str) -> DataFrame:
 
 def _run(spark: SparkSession, base: str, label: str, with_counts=False, quarantine=False):
     wh = run_warehouse(spark, label)
-    tables = prepare_drop_stream(wh, _companies_before_stream(spark, base), with_counts, quarantine)
+    start = None if quarantine else _companies_before_stream(spark, base)
+    tables = prepare_drop_stream(wh, start, with_counts, quarantine)
     run_drop_stream(wh, stream_table(spark, base, "drop_files"), tables, f"{wh.root}/checkpoints/{label}")
     return wh, tables
 
@@ -91,9 +104,7 @@ def stream_drop_quarantine(spark: SparkSession, base: str) -> DataFrame:
     run's quarantine folder and never merged."""
     wh, tables = _run(spark, base, "stream_drop_quarantine", quarantine=True)
     log = read_log(spark, tables.arrivals_dir)
-    return log.where(~F.col("accepted")).select(
-        "file_name", F.col("landed_at").cast("timestamp").alias("landed_at"), "reason"
-    )
+    return log.where(~F.col("accepted")).select("file_name", "landed_at", "reason")
 
 
 def stream_city_customer_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -101,3 +112,83 @@ def stream_city_customer_counts(spark: SparkSession, base: str) -> DataFrame:
     after the last arrival."""
     wh, tables = _run(spark, base, "stream_city_customer_counts", with_counts=True)
     return wh.read(tables.counts)
+
+
+# -- a month of drops at once --------------------------------------------------------
+
+
+def _month(spark: SparkSession, base: str) -> tuple[dt.date, dt.date]:
+    """First and last day of the months that the drop files are dated in."""
+    day = file_date(F.col("file_name"))
+    return read_table(spark, base, "drop_files").agg(F.min(F.trunc(day, "month")).cast("date"), F.max(F.last_day(day))).first()
+
+
+def _latest_arrivals(arrivals: DataFrame) -> DataFrame:
+    """The newest arrival of each file name."""
+    newest = F.max_by(F.struct("body", "landed_at"), "landed_at").alias("a")
+    return arrivals.groupBy("file_name").agg(newest).select("file_name", "a.*")
+
+
+def fill_drop_folder(arrivals: DataFrame, folder: str) -> None:
+    """Put the newest arrival of each name into ``folder``, unchanged.
+
+    There is one file a day, so they pass through the driver one at a time.
+    """
+    for row in _latest_arrivals(arrivals).toLocalIterator():
+        write_file(arrivals.sparkSession, f"{folder}/{row['file_name']}", row["body"].encode())
+
+
+def drop_folder_merge(spark: SparkSession, base: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Read a month of daily CSV drops from a shared folder and merge the accepted
+    ones into companies; returns the table.
+
+    Days without a file are skipped. A file that lacks a column or breaks a load
+    rule is listed in ``drop_rejections`` and changes nothing.
+    """
+    wh = warehouse or run_warehouse(spark, "drop_folder_merge")
+    folder = f"{wh.root}/drops"
+    fill_drop_folder(read_table(spark, base, "drop_files"), folder)
+    first, last = _month(spark, base)
+    drops, unreadable = [], []
+    for n in range((last - first).days + 1):
+        day = first + dt.timedelta(days=n)
+        try:
+            drop = read_daily_drop(spark, folder, day)
+        except ValueError:
+            unreadable.append((f"{day:%Y-%m-%d}.csv", None))
+            continue
+        drops += [drop] if drop is not None else []
+    earlier = read_table(spark, base, "company_drops").select("file_name", *DROP_HEADER)
+    norm = cut_lineage(normalise_drop(reduce(DataFrame.unionByName, drops, earlier)))
+    status = checks.drop_batch_status(norm)
+    broken = status.where(~F.col("accepted") & (F.col("drop_date") >= F.lit(first))).select("file_name", "violating_rows")
+    rejections = wh.ensure_table(wh.raw, "drop_rejections", REJECTIONS)
+    wh.replace_table(rejections, broken.unionByName(spark.createDataFrame(unreadable, REJECTIONS)))
+    table = wh.ensure_table(wh.raw, "companies", COMPANIES)
+    wh.replace_table(table, fold_drops(read_table(spark, base, "companies"), checks.accepted_rows(norm, status)))
+    return wh.read(table)
+
+
+def late_drop_corrections(spark: SparkSession, base: str) -> DataFrame:
+    """City counts that were published wrong because a drop file landed after its run.
+
+    The run for a day reads that day's file at noon of the next day. Counts from the
+    files as they were then are compared with counts from the newest files, for each
+    day of the month.
+    """
+    first, last = _month(spark, base)
+    dates = spark.range((last - first).days + 1).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("snapshot_date"))
+    files, companies = read_table(spark, base, "drop_files"), read_table(spark, base, "companies")
+    before = checks.accepted_rows(normalise_drop(read_table(spark, base, "company_drops")))
+    run_at = F.date_add(file_date(F.col("file_name")), 1).cast("timestamp_ntz") + F.expr("INTERVAL 12 HOURS")
+
+    def counts(arrivals: DataFrame) -> DataFrame:
+        norm = cut_lineage(normalise_drop(records_of(parse_drop_bodies(_latest_arrivals(arrivals)))))
+        return customers_per_city_over_time(companies, before.unionByName(checks.accepted_rows(norm)), dates)
+
+    none = F.lit(None).cast("bigint")
+    published = counts(files.where(F.col("landed_at") <= run_at)).withColumn("corrected", none)
+    corrected = counts(files).withColumn("corrected", F.col("nb_customers")).withColumn("nb_customers", none)
+    both = published.unionByName(corrected).groupBy("snapshot_date", "city")
+    found = both.agg(F.max("nb_customers").alias("nb_published"), F.max("corrected").alias("nb_corrected"))
+    return found.where(~F.col("nb_published").eqNullSafe(F.col("nb_corrected")))

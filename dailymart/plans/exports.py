@@ -9,14 +9,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailymart.operators.counts import FRANCE, france, latest_export_date, of_export
 from dailymart.plans.runs import run_warehouse
 from dailymart.schemas import LISTING, LISTING_COLUMNS
+from dailymart.session import cut_lineage
 from dailymart.sinks.warehouse import Warehouse, land_text
-from dailymart.sources.export import parse_export_lines, read_ndjson_lines, refusal_reason
+from dailymart.sources.export import key_types, parse_export_lines, refusal_reason
 from dailymart.sources.tables import read_table, spread, stream_table
 from dailymart.streaming.exports import read_counts, read_history, start_city_counts, start_landing
 
@@ -118,6 +119,13 @@ FROM vt WHERE NOT valid
 """
 
 
+def export_schema_drift(spark: SparkSession, base: str) -> DataFrame:
+    """The keys and value types that each raw export carries, beside the declared
+    listing schema, so changes at the source show before they break a load."""
+    found = key_types(spread(read_table(spark, base, "export_lines")))
+    return found.withColumn("declared", F.col("key").isin(LISTING_COLUMNS))
+
+
 def export_country_breakdown(spark: SparkSession, base: str) -> DataFrame:
     """Lines and distinct integer ids per export and exact country text."""
     parsed = _parsed(spark, base).where("is_object")
@@ -135,10 +143,14 @@ FROM vt GROUP BY export_date, column_19
 """
 
 
+def _breaks_load() -> Column:
+    """Whether a parsed line makes its export's load fail: no JSON object, or an invalid France line."""
+    return F.coalesce(~F.col("is_object") | ((F.col("column_19") == F.lit(FRANCE)) & ~F.col("valid")), F.lit(False))
+
+
 def export_verdicts(parsed: DataFrame) -> DataFrame:
     """Per export date: rejected when a line is not JSON or a France line is invalid."""
-    broken = ~F.col("is_object") | ((F.col("column_19") == F.lit(FRANCE)) & ~F.col("valid"))
-    return parsed.groupBy("export_date").agg(F.max(F.coalesce(broken, F.lit(False))).alias("rejected"))
+    return parsed.groupBy("export_date").agg(F.max(_breaks_load()).alias("rejected"))
 
 
 def refresh_listings(
@@ -148,20 +160,19 @@ def refresh_listings(
 
     The day's France lines are kept unmodified in ``landing_root/yyyyMMdd``, the
     whole export is checked, and only an export without a bad line replaces the
-    table, from the landed lines. A rejected export leaves the table as it was.
+    table. A rejected export leaves the table as it was. Each line is parsed once.
     """
     day_lines = spread(lines.where(F.col("export_date") == F.lit(day)))
     parsed = parse_export_lines(day_lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        landed = land_text(france(parsed).select("line"), landing_root, day)
         verdict = export_verdicts(parsed).first()
+        land_text(france(parsed).select("line"), landing_root, day)
+        if verdict is None or verdict["rejected"]:
+            return False
+        warehouse.replace_table(listings_table, france(parsed).select(*LISTING_COLUMNS))
+        return True
     finally:
         parsed.unpersist()
-    if verdict is None or verdict["rejected"]:
-        return False
-    typed = parse_export_lines(read_ndjson_lines(warehouse.spark, landed), keep=())
-    warehouse.replace_table(listings_table, typed.select(*LISTING_COLUMNS))
-    return True
 
 
 def latest_export_line_date(spark: SparkSession, base: str):
@@ -200,15 +211,16 @@ def export_vs_snapshot_diff(spark: SparkSession, base: str) -> DataFrame:
     per export day), so both 'added' and 'removed' rows come from one grouping
     by id, without pairing every id with every day.
     """
-    parsed = _parsed(spark, base)
-    verdicts = export_verdicts(parsed)
+    kept = (F.col("column_19") == F.lit(FRANCE)).alias("french")
+    parsed = cut_lineage(_parsed(spark, base).select("export_date", "id", kept, _breaks_load().alias("broken")).distinct())
+    verdicts = parsed.groupBy("export_date").agg(F.max("broken").alias("rejected"))
     accepted_days = sorted(r["export_date"] for r in verdicts.where(~F.col("rejected")).collect())
     if not accepted_days:
         return spark.createDataFrame([], "export_date date, id bigint, change string")
     listings = read_table(spark, base, "listings")
     snapshot = france(of_export(listings, latest_export_date(listings))).select("id").distinct()
     present = (
-        france(parsed.where(F.col("export_date").isin(accepted_days)))
+        parsed.where(F.col("french") & F.col("export_date").isin(accepted_days))
         .select("export_date", "id").distinct()
         .groupBy("id").agg(F.collect_set("export_date").alias("_days"))
     )

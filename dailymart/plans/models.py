@@ -16,7 +16,7 @@ MIN_REGISTRATION_DIGITS = 10
 def identity_links(rows: DataFrame) -> DataFrame:
     """Star edges between ids sharing a digit-only registration, or a host and a
     position rounded to four decimals (half away from zero)."""
-    registration = rows.where(F.col("column_20").rlike(f"^[0-9]{{{MIN_REGISTRATION_DIGITS},}}$")).select(
+    registration = rows.where(F.col("column_20").rlike(f"^[0-9]{{{MIN_REGISTRATION_DIGITS},}}\\z")).select(
         "id", "column_20"
     ).distinct()
     position = rows.select(

@@ -2,8 +2,8 @@
 
 Queries take ``(spark, base)`` where ``base`` holds ``monitoring`` (past
 partitions of the mart) and, for the jobs, the listings, export and company
-tables. Jobs write to a fresh warehouse of their own under the cluster's shared
-folder and return what they wrote.
+tables. Jobs write to the warehouse they are given, or else to a fresh one of their own
+under the cluster's shared folder, and return what they wrote.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dailymart.operators import checks, monitoring as ops
 from dailymart.operators.counts import city_mart, distinct_per_city, france, full_join_counts, latest_export_date, of_export
@@ -21,10 +22,14 @@ from dailymart.plans.exports import _PARSE_CTE, latest_export_line_date, refresh
 from dailymart.plans.mart import CITY_MONITORING_SQL
 from dailymart.plans.runs import run_warehouse
 from dailymart.schemas import COMPANIES, LISTING, MONITORING, MONITORING_COLUMNS
+from dailymart.session import cut_lineage
 from dailymart.sinks.warehouse import Warehouse
 from dailymart.sources.drops import normalise_drop
 from dailymart.sources.tables import read_table
 
+#: One row for each day the job has finished.
+RUNS = T.StructType([T.StructField("outcome", T.StringType()), T.StructField("run_date", T.DateType())])
+
 
 def _mart(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "monitoring")
@@ -113,7 +118,7 @@ SELECT CAST(date_trunc('week', snapshot_date) AS DATE), NULL, true, count(*), av
 
 def listings_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Each city's listing count forecast for the week after the last snapshot,
-    from its linear trend over the last eight weeks of mart history."""
+    from its linear trend over the mart history, recent weeks counting most."""
     return ops.linear_forecast(_mart(spark, base))
 
 
@@ -125,34 +130,35 @@ def ensure_mart(warehouse: Warehouse) -> str:
     return warehouse.ensure_table(warehouse.mart, "monitoring", MONITORING, partition_by="snapshot_date")
 
 
-def _load_history(warehouse: Warehouse, table: str, history: DataFrame) -> None:
-    warehouse.overwrite_partitions(table, history, "snapshot_date", cluster_by="city")
-
-
 def _table_rows(warehouse: Warehouse, table: str) -> DataFrame:
     return warehouse.read(table).select(*MONITORING_COLUMNS)
 
 
 def monitoring_partition_write(
-    spark: SparkSession, base: str, snapshot_date: dt.date | None = None, export_date: dt.date | None = None
+    spark: SparkSession,
+    base: str,
+    snapshot_date: dt.date | None = None,
+    export_date: dt.date | None = None,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Write the city mart of one export into one day's partition of the mart.
 
-    The run's mart starts from the past partitions in ``monitoring``; only the
-    chosen partition is replaced (both dates default to the newest export), and
-    its rows are clustered by city. Returns the whole mart afterwards.
+    Only the chosen partition is replaced (both dates default to the newest
+    export), and its rows are clustered by city. Returns the whole mart afterwards:
+    what the warehouse has, and the past partitions in ``monitoring`` for all other dates.
     """
     listings = read_table(spark, base, "listings")
     if export_date is None:
         export_date = latest_export_date(listings)
     if snapshot_date is None:
         snapshot_date = export_date
-    wh = run_warehouse(spark, "monitoring_partition_write")
+    wh = warehouse or run_warehouse(spark, "monitoring_partition_write")
     table = ensure_mart(wh)
-    _load_history(wh, table, _mart(spark, base))
     mart = city_mart(france(of_export(listings, export_date)), read_table(spark, base, "companies"))
     wh.overwrite_partition(table, mart, "snapshot_date", snapshot_date, cluster_by="city")
-    return _table_rows(wh, table)
+    written = F.broadcast(_table_rows(wh, table).select("snapshot_date").distinct())  # one row for each day
+    past = _mart(spark, base).where(F.col("snapshot_date") != F.lit(snapshot_date)).join(written, "snapshot_date", "left_anti")
+    return past.select(*MONITORING_COLUMNS).unionByName(_table_rows(wh, table))
 
 
 MONITORING_PARTITION_WRITE_SQL = f"""
@@ -165,45 +171,94 @@ SELECT (SELECT max(export_date) FROM listings), city, nb_listings, nb_customers
 
 def run_day(
     warehouse: Warehouse, tables: dict, export_lines: DataFrame, norm_drops: DataFrame, day: dt.date
-) -> bool:
+) -> str | None:
     """One day's run against ``tables`` (listings, companies, mart).
 
-    Refresh listings from the day's export; merge the day's drop if there is
-    one; write the day's mart partition from the refreshed tables. A rejected
-    export or drop fails the run and no partition is written. Returns success.
+    Refresh listings from the day's export and merge the day's drop, if there is
+    one; a failure of one does not hold up the other. Only when both are good does the
+    day get its mart partition, from the tables as they are now. Returns why the run
+    failed, or None.
     """
-    if not refresh_listings(warehouse, tables["listings"], export_lines, day, f"{warehouse.root}/landing"):
-        return False
+    loaded = refresh_listings(warehouse, tables["listings"], export_lines, day, f"{warehouse.root}/landing")
     outcome = merge_daily_drop(warehouse, tables["companies"], norm_drops, day)
+    problems = [] if loaded else ["export missing or rejected"]
     if outcome.found and not outcome.accepted:
-        return False
+        problems.append("drop rejected")
+    if problems:
+        warehouse.clear_partition(tables["mart"], "snapshot_date", day)
+        return ", ".join(problems)
     mart = city_mart(france(warehouse.read(tables["listings"])), warehouse.read(tables["companies"]))
     warehouse.overwrite_partition(tables["mart"], mart, "snapshot_date", day, cluster_by="city")
-    return True
+    return None
+
+
+def _job_tables(spark: SparkSession, base: str, wh: Warehouse, norm: DataFrame, first_day: dt.date) -> dict:
+    """The tables of the daily job. In a new warehouse, companies start as the table
+    with every accepted drop dated before ``first_day`` merged."""
+    tables = {
+        "listings": wh.ensure_table(wh.raw, "listings", LISTING),
+        "companies": wh.ensure_table(wh.raw, "companies", COMPANIES),
+        "mart": ensure_mart(wh),
+        "runs": wh.ensure_table(wh.mart, "daily_runs", RUNS, partition_by="run_date"),
+    }
+    if wh.read(tables["companies"]).isEmpty():
+        earlier = checks.accepted_rows(norm.where(F.col("drop_date") < F.lit(first_day)))
+        wh.replace_table(tables["companies"], fold_drops(read_table(spark, base, "companies"), earlier))
+    return tables
 
 
-def daily_run(spark: SparkSession, base: str, day: dt.date | None = None) -> DataFrame:
+def daily_run(spark: SparkSession, base: str, day: dt.date | None = None, warehouse: Warehouse | None = None) -> DataFrame:
     """One day's run (the newest export day by default); returns the rows written
     to that day's partition, none if the run failed.
 
-    Companies start as ``companies`` with every accepted drop dated before the
-    day folded in; the mart starts from the past partitions in ``monitoring``.
+    With a lasting ``warehouse``, the run goes on from the tables that earlier
+    runs left there, and its partition joins theirs.
     """
     if day is None:
         day = latest_export_line_date(spark, base)
-    wh = run_warehouse(spark, "daily_run")
+    wh = warehouse or run_warehouse(spark, "daily_run")
     norm = normalise_drop(read_table(spark, base, "company_drops"))
-    tables = {
-        "listings": wh.ensure_table(wh.raw, "listings", LISTING),
-        "companies": wh.ensure_table(wh.raw, "companies", COMPANIES),
-        "mart": ensure_mart(wh),
-    }
-    earlier = checks.accepted_rows(norm.where(F.col("drop_date") < F.lit(day)))
-    wh.replace_table(tables["companies"], fold_drops(read_table(spark, base, "companies"), earlier))
-    _load_history(wh, tables["mart"], _mart(spark, base))
-    written = run_day(wh, tables, read_table(spark, base, "export_lines"), norm, day)
-    rows = _table_rows(wh, tables["mart"]).where(F.col("snapshot_date") == F.lit(day))
-    return rows if written else rows.where(F.lit(False))
+    tables = _job_tables(spark, base, wh, norm, day)
+    run_day(wh, tables, read_table(spark, base, "export_lines"), norm, day)
+    return _table_rows(wh, tables["mart"]).where(F.col("snapshot_date") == F.lit(day))
+
+
+def daily_run_catchup(spark: SparkSession, base: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The daily job for every day of ``export_lines`` in order, on the same tables;
+    returns the partitions that the runs wrote.
+
+    Each finished day is recorded in ``daily_runs`` with its outcome, so a job that was
+    interrupted goes on with the first day that has no record.
+    """
+    wh = warehouse or run_warehouse(spark, "daily_run_catchup")
+    lines = read_table(spark, base, "export_lines")
+    norm = normalise_drop(read_table(spark, base, "company_drops"))
+    first, last = lines.agg(F.min("export_date"), F.max("export_date")).first()
+    days = [first + dt.timedelta(days=n) for n in range((last - first).days + 1)] if first else []
+    tables = _job_tables(spark, base, wh, norm, first or dt.date.max)
+    finished = {r["run_date"] for r in wh.read(tables["runs"]).collect()}  # one row for each day
+    for day in days:
+        if day not in finished:
+            failure = run_day(wh, tables, lines, norm, day)
+            outcome = spark.createDataFrame([(failure or "ok",)], "outcome string")
+            wh.overwrite_partition(tables["runs"], outcome, "run_date", day)
+    return _table_rows(wh, tables["mart"]).where(F.col("snapshot_date").isin(days))
+
+
+DAILY_RUN_CATCHUP_SQL = f"""
+WITH {_NORM_CTE}, {_PARSE_CTE},
+days AS (SELECT CAST(unnest(generate_series(min(export_date), max(export_date), INTERVAL 1 DAY)) AS DATE) AS d FROM export_lines),
+good AS (SELECT d FROM days WHERE (SELECT NOT rejected FROM verdict WHERE export_date = d)
+         AND NOT EXISTS (SELECT 1 FROM status WHERE file_name = strftime(d, '%Y-%m-%d') || '.csv' AND violating_rows > 0)),
+ver AS (SELECT id, DATE '0001-01-01' AS vf, upper(city) AS city FROM companies
+      UNION ALL SELECT id, drop_date, upper(city) FROM accepted),
+then_cur AS (SELECT d, id, arg_max({{'c': city}}, vf) AS s FROM good JOIN ver ON vf <= d GROUP BY 1, 2),
+cust AS (SELECT d, s.c AS city, count(DISTINCT id) AS nb_customers FROM then_cur GROUP BY 1, 2),
+list AS (SELECT export_date AS d, upper(city) AS city, count(DISTINCT id) AS nb_listings FROM vt
+      WHERE column_19 = 'France' AND export_date IN (SELECT d FROM good) GROUP BY 1, 2)
+SELECT coalesce(list.d, cust.d) AS snapshot_date, coalesce(list.city, cust.city) AS city, nb_listings, nb_customers
+FROM list FULL JOIN cust ON list.d = cust.d AND list.city = cust.city
+"""
 
 
 DAILY_RUN_SQL = f"""
@@ -220,11 +275,12 @@ FROM l FULL JOIN k ON l.city = k.city WHERE (SELECT ok FROM ok)
 """
 
 
-def backfill_monitoring(spark: SparkSession, base: str) -> DataFrame:
+def backfill_monitoring(spark: SparkSession, base: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Rebuild one mart snapshot per weekly export, each counting companies as
     they stood on that date, and overwrite those partitions of the mart.
 
-    Returns the rebuilt rows. Partitions of other dates are left untouched.
+    Returns the rebuilt rows. Partitions of other dates are left untouched; one whose
+    rebuilt result is empty is cleared.
     """
     listings = read_table(spark, base, "listings")
     norm = normalise_drop(read_table(spark, base, "company_drops"))
@@ -235,10 +291,12 @@ def backfill_monitoring(spark: SparkSession, base: str) -> DataFrame:
         "export_date", "snapshot_date"
     )
     rebuilt = full_join_counts(listed, customers, by=("snapshot_date",))
-    wh = run_warehouse(spark, "backfill_monitoring")
+    wh = warehouse or run_warehouse(spark, "backfill_monitoring")
     table = ensure_mart(wh)
-    _load_history(wh, table, _mart(spark, base))
+    rebuilt = cut_lineage(rebuilt)
     wh.overwrite_partitions(table, rebuilt, "snapshot_date", cluster_by="city")
+    for row in dates.join(rebuilt, "snapshot_date", "left_anti").collect():  # at most one row for each export
+        wh.clear_partition(table, "snapshot_date", row["snapshot_date"])
     return _table_rows(wh, table).join(F.broadcast(dates), "snapshot_date", "left_semi")
 
 

@@ -1,7 +1,8 @@
-"""Where a job run keeps its tables, and how dates default."""
+"""Where a job keeps its tables."""
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -15,3 +16,9 @@ def run_warehouse(spark: SparkSession, label: str) -> Warehouse:
     shared folder and namespaces no other run uses."""
     tag = uuid.uuid4().hex[:10]
     return Warehouse(spark, new_run_dir(spark, label), raw=f"raw_{tag}", mart=f"datamart_{tag}")
+
+
+def lasting_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """The warehouse in folder ``root``, which every run and session can go on with."""
+    tag = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:10]
+    return Warehouse(spark, root, raw=f"raw_{tag}", mart=f"datamart_{tag}")

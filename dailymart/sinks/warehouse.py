@@ -1,10 +1,13 @@
 """Tables the jobs maintain, kept as Parquet in the session catalog.
 
-* Namespaces and tables are created if absent and left alone otherwise.
+* Namespaces and tables are created if absent and left alone otherwise. A warehouse
+  folder outlives its session: a small file beside each table names its current
+  version, and a new session's catalog picks the tables up from there.
 * ``replace_table`` writes a new version folder and points the table at it with
   ``ALTER TABLE ... SET LOCATION``. A Parquet table cannot be overwritten by a
   query that reads it (a merge reads the table it rewrites), and readers of the
-  old version are never left with half-written files.
+  old version are never left with half-written files. The last few versions stay for
+  them; older ones that the same run wrote are removed.
 * ``overwrite_partition`` replaces one date partition with ``INSERT OVERWRITE ...
   PARTITION``, which also empties the partition when the result is empty; other
   dates are untouched. Rows are sorted by the clustering column so each
@@ -23,6 +26,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dailymart.schemas import ddl
+from dailymart.sources import paths
+
+#: Names the current version's folder.
+CURRENT = "current-version"
+#: Versions of a table that stay for queries that still read them.
+KEPT_VERSIONS = 3
 
 
 class Warehouse:
@@ -33,7 +42,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.raw = raw
         self.mart = mart
-        self._written: set[str] = set()
+        self._written: dict[str, list[str]] = {}  # versions of each table that this run wrote
 
     # -- namespaces and definitions ---------------------------------------------
     def ensure_namespace(self, db: str) -> None:
@@ -49,61 +58,41 @@ class Warehouse:
         """Create ``db.name`` if absent; existing rows survive. Returns its name."""
         self.ensure_namespace(db)
         table = f"`{db}`.`{name}`"
-        partition = f"PARTITIONED BY (`{partition_by}`)" if partition_by else ""
-        location = self._new_version(db, name) if not partition_by else f"{self.root}/{db}/{name}"
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({ddl(schema)}) USING parquet {partition} LOCATION '{location}'"
-        )
+        if self.spark.catalog.tableExists(table):
+            return table
+        folder = f"{self.root}/{db}/{name}"
+        if partition_by:
+            known = paths.exists(self.spark, folder)
+            self.spark.sql(f"CREATE TABLE {table} ({ddl(schema)}) USING parquet PARTITIONED BY (`{partition_by}`) LOCATION '{folder}'")
+            if known:
+                self.spark.catalog.recoverPartitions(table)
+            return table
+        known = paths.exists(self.spark, f"{folder}/{CURRENT}")
+        location = paths.read_file(self.spark, f"{folder}/{CURRENT}") if known else self._new_version(db, name)
+        self.spark.sql(f"CREATE TABLE {table} ({ddl(schema)}) USING parquet LOCATION '{location}'")
         return table
 
     def _new_version(self, db: str, name: str) -> str:
         stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        path = f"{self.root}/{db}/{name}/v-{stamp}-{uuid.uuid4().hex[:8]}"
-        self._written.add(path)
-        return path
-
-    def _location(self, table: str) -> str:
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
-        return rows[0]["data_type"] if rows else ""
+        return f"{self.root}/{db}/{name}/v-{stamp}-{uuid.uuid4().hex[:8]}"
 
     # -- reads and writes --------------------------------------------------------
     def read(self, table: str) -> DataFrame:
         return self.spark.table(table)
 
-    def replace_table(self, table: str, df: DataFrame, drop_previous: bool = False) -> None:
-        """Truncate-and-load: write ``df`` as a new version, then switch to it.
-
-        With ``drop_previous``, the version being replaced is removed afterwards,
-        but only if this warehouse wrote it during this run; callers pass it when
-        nothing still reads the old version.
-        """
+    def replace_table(self, table: str, df: DataFrame) -> None:
+        """Truncate-and-load: write ``df`` as a new version, then switch to it."""
         db, name = [p.strip("`") for p in table.split(".")]
-        previous = self._location(table) if drop_previous else ""
         location = self._new_version(db, name)
         columns = self.spark.table(table).columns
         df.select(*columns).write.mode("errorifexists").parquet(location)
         self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+        paths.write_file(self.spark, f"{self.root}/{db}/{name}/{CURRENT}", location.encode())
         self.spark.catalog.refreshTable(table)
-        if previous:
-            self._remove_own_version(previous)
-
-    def _remove_own_version(self, location: str) -> None:
-        import pyarrow.fs as pafs
-
-        def bare(p: str) -> str:
-            return (p[len("file:"):] if p.startswith("file:") else p).rstrip("/")
-
-        path = bare(location)
-        own = [p for p in self._written if bare(p) == path]
-        if not own:
-            return
-        if "://" in path:
-            fs, inner = pafs.FileSystem.from_uri(path)
-        else:
-            fs, inner = pafs.LocalFileSystem(), path
-        if fs.get_file_info(inner).type == pafs.FileType.Directory:
-            fs.delete_dir(inner)
-        self._written.difference_update(own)
+        own = self._written.setdefault(table, [])
+        own.append(location)
+        while len(own) > KEPT_VERSIONS:
+            paths.remove_folder(self.spark, own.pop(0))
 
     def overwrite_partition(
         self, table: str, df: DataFrame, column: str, value: _dt.date, cluster_by: str | None = None
@@ -133,6 +122,10 @@ class Warehouse:
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
         self.spark.catalog.refreshTable(table)
 
+    def clear_partition(self, table: str, column: str, value: _dt.date) -> None:
+        """Empty partition ``column = value``; nothing happens if there is none."""
+        self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (`{column}` = DATE'{value:%Y-%m-%d}')")
+
     def append_partitions(self, table: str, df: DataFrame) -> None:
         columns = self.spark.table(table).columns
         df.select(*columns).write.mode("append").insertInto(table)

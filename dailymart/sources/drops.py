@@ -152,11 +152,15 @@ def split_csv_body(body: str):
 
     A leading byte-order mark is dropped; fields may be double-quoted with
     doubled quotes inside and quoted commas or line breaks; empty lines are
-    skipped.
+    skipped. A body that breaks the format has neither header nor records.
     """
+    csv.field_size_limit(sys.maxsize)
     text = body[1:] if body.startswith("\ufeff") else body
     header_line = text.split("\n", 1)[0]
-    rows = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
+    try:
+        rows = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
+    except csv.Error:
+        return "", [], []
     if not rows:
         return header_line, [], []
     return header_line, rows[0], rows[1:]

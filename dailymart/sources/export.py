@@ -3,6 +3,8 @@
 Each line is parsed once with ``from_json`` into string leaves, so a quoted
 ``"12"`` and a JSON number ``12`` both arrive as text and convert the same way;
 a nested ``coordinates`` object arrives as its JSON text and is parsed again.
+The parser reads a line as the inside of an array, which must then have one
+element: text after the object, or a second object, makes the line invalid.
 Conversions that fail give NULL and are flagged. All of it is JVM-side.
 
 Flags per line:
@@ -15,6 +17,12 @@ Flags per line:
 
 from __future__ import annotations
 
+import json
+import sys
+from collections import Counter
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,13 +30,16 @@ from pyspark.sql import types as T
 from dailymart.functions import double_text, integer_json_text, iso_date_text
 from dailymart.schemas import LISTING
 
+# Code here runs inside Python workers; ship it by value so executors need
+# not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _CORRUPT = "_corrupt_line"
 
-# Every key read as text, plus the slot the parser fills with unparseable lines.
-_TEXT_SCHEMA = T.StructType(
-    [T.StructField(f.name, T.StringType()) for f in LISTING.fields]
-    + [T.StructField(_CORRUPT, T.StringType())]
-)
+# Every key read as text.
+_TEXT_SCHEMA = T.ArrayType(T.StructType([T.StructField(f.name, T.StringType()) for f in LISTING.fields]))
+# Tells a nested object from a string that holds the text of one.
+_COORD_KIND = T.StructType([T.StructField("coordinates", T.StructType([T.StructField("lon", T.StringType())]))])
 _COORD_TEXT = T.StructType(
     [T.StructField("lon", T.StringType()), T.StructField("lat", T.StringType()), T.StructField(_CORRUPT, T.StringType())]
 )
@@ -59,13 +70,17 @@ def parse_export_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str
     (``_once``): a filter on the flags is then pushed down only as far as the
     parsed value, instead of being rewritten into copies of the parse.
     """
-    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+    strict = {"allowSingleQuotes": "false"}
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, **strict}
     names = [f.name for f in LISTING.fields]
-    parsed = lines.select(*keep, F.col(line_col).alias("line"), _once(F.from_json(F.col(line_col), _TEXT_SCHEMA, options)).alias("_j"))
+    parsed = lines.select(*keep, F.col(line_col).alias("line"), _once(F.from_json(F.concat(F.lit("["), F.col(line_col), F.lit("]")), _TEXT_SCHEMA, strict)).alias("_a"))
+    parsed = parsed.select(*keep, "line", F.when(F.size("_a") == 1, F.col("_a")[0]).alias("_j"))
+    quoted = F.col("line").rlike(r'"coordinates"\s*:\s*"') & F.from_json("line", _COORD_KIND, strict)["coordinates"].isNull()
     leaves = parsed.select(
         *keep,
         "line",
-        (F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull()).alias("is_object"),
+        F.col("_j").isNotNull().alias("is_object"),
+        quoted.alias("_c_quoted"),
         *[F.col(f"_j.{n}").alias(f"_r_{n}") for n in names],
         _once(F.from_json(F.col("_j.coordinates"), _COORD_TEXT, options)).alias("_c"),
     )
@@ -79,7 +94,7 @@ def parse_export_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str
         F.col("_c.lat").alias("_r_lat"),
         double_text(F.col("_c.lon")).alias("_v_lon"),
         double_text(F.col("_c.lat")).alias("_v_lat"),
-        (F.col("_c").isNotNull() & F.col(f"_c.{_CORRUPT}").isNull()).alias("_c_object"),
+        (F.col("_c").isNotNull() & F.col(f"_c.{_CORRUPT}").isNull() & ~F.col("_c_quoted")).alias("_c_object"),
     )
     coord_raw = F.col("_r_coordinates")
     coord_ok = coord_raw.isNull() | (
@@ -132,6 +147,43 @@ def refusal_reason() -> Column:
     )
 
 
+class _Pairs(list):
+    """The keys and values of one JSON object, repeated keys included."""
+
+
+def _refuse(constant: str):
+    raise ValueError(f"{constant} is no JSON")
+
+
+_JSON_TYPES = {str: "string", int: "integer", float: "number", bool: "boolean", type(None): "null", _Pairs: "object", list: "array"}
+
+
+def _key_types(batches):
+    declared = {f.name for f in LISTING.fields}
+    decoder = json.JSONDecoder(object_pairs_hook=_Pairs, parse_int=lambda _: 0, parse_float=lambda _: 0.0, parse_constant=_refuse)
+    for batch in batches:
+        counts = Counter()
+        for day, line in zip(batch["export_date"], batch["line"]):
+            try:
+                pairs = decoder.decode(line)
+            except ValueError:
+                continue
+            if isinstance(pairs, _Pairs):
+                counts.update({(day, key, _JSON_TYPES[type(value)]) for key, value in pairs})
+                counts.update((day, key, "missing") for key in declared.difference(key for key, _ in pairs))
+        yield pd.DataFrame([(*k, n) for k, n in counts.items()], columns=["export_date", "key", "json_type", "n_lines"])
+
+
+def key_types(lines: DataFrame) -> DataFrame:
+    """How many lines of each export hold each top-level key with each JSON type, and
+    how many lack a key of the listing schema. Lines that aren't one JSON object don't count.
+
+    Types are counted within each batch, so only the counts are shuffled.
+    """
+    counted = lines.select("export_date", "line").mapInPandas(_key_types, "export_date date, key string, json_type string, n_lines bigint")
+    return counted.groupBy("export_date", "key", "json_type").agg(F.sum("n_lines").alias("n_lines"))
+
+
 def read_ndjson_lines(spark, paths) -> DataFrame:
     """Raw lines of NDJSON files, one row per line, for ``parse_export_lines``."""
     return spark.read.text(paths).select(F.col("value").alias("line"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dailymart.sources.paths import is_folder
+
 
 def table_path(base: str, name: str) -> str:
     """Where table ``name`` lives under ``base``."""
@@ -16,16 +18,6 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def _is_folder(path: str) -> bool:
-    import pyarrow.fs as pafs
-
-    if "://" in path:
-        fs, inner = pafs.FileSystem.from_uri(path)
-    else:
-        fs, inner = pafs.LocalFileSystem(), path
-    return fs.get_file_info(inner).type == pafs.FileType.Directory
-
-
 def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Table ``name`` under ``base`` as a stream: every file that appears in it
     becomes part of a micro-batch.
@@ -38,7 +30,7 @@ def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigge
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_folder(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
 

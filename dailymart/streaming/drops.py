@@ -21,11 +21,8 @@ date order, because the fold depends only on the set of accepted rows.
 
 from __future__ import annotations
 
-import sys
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,10 +33,7 @@ from dailymart.operators.merge import fold_drops
 from dailymart.schemas import COMPANIES, DROP_HEADER
 from dailymart.sinks.warehouse import Warehouse
 from dailymart.sources.drops import normalise_drop, parse_drop_bodies
-
-# Code here runs inside Python workers; ship it by value so executors need
-# not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from dailymart.sources.paths import write_file
 
 EXPECTED_HEADER = ",".join(DROP_HEADER)
 
@@ -107,38 +101,23 @@ def arrival_verdicts(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
     return verdicts.select(*[f.name for f in ARRIVAL_LOG.fields]), norm
 
 
-def _write_bytes(batches, root: str):
-    import pyarrow.fs as pafs
-
-    fs, base_path = pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
-    for pdf in batches:
-        paths = []
-        for file_name, landed_at, body in zip(pdf["file_name"], pdf["landed_at"], pdf["body"]):
-            folder = f"{base_path}/{pd.Timestamp(landed_at):%Y%m%dT%H%M%S%f}"
-            fs.create_dir(folder, recursive=True)
-            path = f"{folder}/{file_name}"
-            with fs.open_output_stream(path) as out:
-                out.write(body.encode("utf-8"))
-            paths.append(path)
-        yield pd.DataFrame({"file_name": pdf["file_name"], "landed_at": pdf["landed_at"], "path": paths})
-
-
-def quarantine_files(rejected: DataFrame, root: str) -> DataFrame:
-    """Copy rejected arrivals' bodies, unchanged, under ``root/<landed_at>/<file_name>``.
+def quarantine_files(rejected: DataFrame, root: str) -> None:
+    """Copy rejected arrivals' bodies, unchanged, to ``root/<landed_at>/<file_name>``.
 
-    The copy runs in the tasks holding the rows; writing the same arrival again
-    rewrites the same bytes, so a retried task is harmless.
+    Rejected files are few and small, so they go through the driver one at a time, which
+    reaches every storage that Spark does. Writing an arrival again rewrites the same bytes.
     """
-    schema = "file_name string, landed_at timestamp_ntz, path string"
-    return rejected.select("file_name", "landed_at", "body").mapInPandas(lambda it: _write_bytes(it, root), schema)
+    for row in rejected.select("file_name", "landed_at", "body").toLocalIterator():
+        path = f"{root}/{row['landed_at']:%Y%m%dT%H%M%S%f}/{row['file_name']}"
+        write_file(rejected.sparkSession, path, (row["body"] or "").encode())
 
 
 @dataclass
 class DropStreamTables:
     """Where a drop stream keeps its state and results."""
 
-    base: str
-    companies: str
+    base: str | None
+    companies: str | None
     counts: str | None
     arrivals_dir: str
     accepted_dir: str
@@ -146,20 +125,22 @@ class DropStreamTables:
 
 
 def prepare_drop_stream(
-    warehouse: Warehouse, start: DataFrame, with_counts: bool = False, quarantine: bool = False
+    warehouse: Warehouse, start: DataFrame | None, with_counts: bool = False, quarantine: bool = False
 ) -> DropStreamTables:
     """Create the stream's tables once; ``start`` is the companies table before
-    the first arrival and is kept as the snapshot the fold starts from.
+    the first arrival and is kept as the snapshot the fold starts from. Without it,
+    the stream only checks what arrives.
 
     Preparing again (a restart) keeps the snapshot and the logs and re-derives
     the companies table from them.
     """
     spark = warehouse.spark
-    base = warehouse.ensure_table(warehouse.raw, "companies_start", COMPANIES)
-    if spark.table(base).limit(1).count() == 0:
-        warehouse.replace_table(base, start)
-    companies = warehouse.ensure_table(warehouse.raw, "companies", COMPANIES)
-    counts = None
+    base = companies = counts = None
+    if start is not None:
+        base = warehouse.ensure_table(warehouse.raw, "companies_start", COMPANIES)
+        if spark.table(base).isEmpty():
+            warehouse.replace_table(base, start)
+        companies = warehouse.ensure_table(warehouse.raw, "companies", COMPANIES)
     if with_counts:
         counts = warehouse.ensure_table(warehouse.mart, "customers_per_city", CITY_COUNTS)
     tables = DropStreamTables(
@@ -172,7 +153,8 @@ def prepare_drop_stream(
     )
     for path, schema in ((tables.arrivals_dir, ARRIVAL_LOG), (tables.accepted_dir, ACCEPTED_LOG)):
         spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/batch_id=-1")
-    rebuild_companies(warehouse, tables)
+    if companies:
+        rebuild_companies(warehouse, tables)
     return tables
 
 
@@ -191,11 +173,22 @@ def _handle_batch(warehouse: Warehouse, tables: DropStreamTables):
             accepted = norm.join(good, ["file_name", "landed_at"], "left_semi").select(
                 "id", "address", "city", "zip", "drop_date", "landed_at"
             )
-            accepted.write.mode("overwrite").parquet(f"{tables.accepted_dir}/batch_id={batch_id}")
             if tables.quarantine_dir:
                 rejected = arrivals.join(verdicts.where(~F.col("accepted")), ["file_name", "landed_at"], "left_semi")
-                quarantine_files(rejected, tables.quarantine_dir).count()
-            if verdicts.where("accepted AND n_rows > 0").limit(1).count():
+                quarantine_files(rejected, tables.quarantine_dir)
+            if not tables.companies:
+                return
+            if not tables.counts:
+                accepted.write.mode("overwrite").parquet(f"{tables.accepted_dir}/batch_id={batch_id}")
+                if verdicts.where("accepted AND n_rows > 0").limit(1).count():
+                    rebuild_companies(warehouse, tables)
+                return
+            # The counts follow each accepted file on its own, in order of arrival.
+            files = verdicts.where("accepted AND n_rows > 0").orderBy("landed_at", "file_name").select("file_name", "landed_at").collect()
+            for number, file in enumerate(files):
+                rows = norm.where((F.col("file_name") == file["file_name"]) & (F.col("landed_at") == F.lit(file["landed_at"])))
+                rows = rows.select("id", "address", "city", "zip", "drop_date", "landed_at")
+                rows.write.mode("overwrite").parquet(f"{tables.accepted_dir}/batch_id={batch_id}-{number}")
                 rebuild_companies(warehouse, tables)
         finally:
             verdicts.unpersist()
@@ -215,11 +208,10 @@ def rebuild_companies(warehouse: Warehouse, tables: DropStreamTables) -> None:
     latest = log.groupBy("id", "drop_date").agg(
         F.max_by(F.struct("address", "city", "zip"), "landed_at").alias("_v")
     ).select("id", "_v.address", "_v.city", "_v.zip", "drop_date")
-    # Nothing reads a replaced version again, so each rebuild removes the one it replaces.
-    warehouse.replace_table(tables.companies, fold_drops(spark.table(tables.base), latest), drop_previous=True)
+    warehouse.replace_table(tables.companies, fold_drops(spark.table(tables.base), latest))
     if tables.counts:
         counts = distinct_per_city(spark.table(tables.companies), "nb_customers")
-        warehouse.replace_table(tables.counts, counts, drop_previous=True)
+        warehouse.replace_table(tables.counts, counts)
 
 
 def run_drop_stream(

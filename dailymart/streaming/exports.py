@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from dailymart.functions import city_key
 from dailymart.operators.counts import FRANCE, france
-from dailymart.schemas import LISTING_COLUMNS
+from dailymart.schemas import LISTING, LISTING_COLUMNS
 from dailymart.sources.export import parse_export_lines, refusal_reason
 from dailymart.sources.tables import spread
 
@@ -31,6 +31,16 @@ COUNTS = T.StructType(
     [T.StructField("city", T.StringType()), T.StructField("nb_listings", T.LongType()), T.StructField("export_date", T.DateType())]
 )
 
+LANDED = T.StructType(
+    [
+        *(T.StructField(f.name, f.dataType) for f in LISTING.fields),
+        T.StructField("line", T.StringType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("export_date", T.DateType()),
+    ]
+)
+
 
 def start_landing(lines: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
     """Stream export lines into a typed history and a quarantine of invalid lines.
@@ -80,7 +90,7 @@ def read_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
 
 def read_sink(spark: SparkSession, path: str) -> DataFrame:
     """What a file sink has committed (its log hides files of failed batches)."""
-    return spark.read.parquet(path)
+    return spark.read.schema(LANDED).parquet(path)
 
 
 def prepare_city_counts(spark: SparkSession, keys_dir: str, counts_dir: str) -> None:

@@ -1,9 +1,12 @@
 import json
+from collections import Counter
 
 import pytest
 
 from dailymart.plans import exports
+from dailymart.schemas import LISTING_COLUMNS
 from dailymart.sources.export import parse_export_lines
+from dailymart.sources.tables import read_table
 from tests.compare import assert_same
 
 ORACLES = [
@@ -64,3 +67,35 @@ def test_parse_flags_match_python_json(spark):
     row = got[lines[1]]
     assert (row["id"], row["host_id"], row["minimum_nights"]) == (3, 4, 2)
     assert row["coordinates"]["lon"] == 2.5 and row["coordinates"]["lat"] is None
+
+
+def test_a_line_is_exactly_one_object(spark):
+    # Invented lines: only the first three are one JSON object each, and the third quotes its coordinates.
+    lines = [
+        '{"id":1,"host_id":2}',
+        ' {"id":1,"host_id":2,"coordinates":{"lon":1.5,"lat":2}} ',
+        '{"id":1,"host_id":2,"coordinates":"{\\"lon\\":1.5}"}',
+        '{"id":1,"host_id":2} trailing',
+        '{"id":1,"host_id":2}{"id":3}',
+        '{"id":1,"host_id":2},{"id":3,"host_id":4}',
+        "{'id':1,'host_id':2}",
+        '[{"id":1,"host_id":2}]',
+        '{"id":1,"host_id":2',
+        "null", "1", '"text"', "", "[]",
+    ]
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "export_date int, line string")
+    got = {r["export_date"]: (r["is_object"], r["valid"]) for r in parse_export_lines(df).collect()}
+    assert got == {i: (i < 3, i < 2) for i in range(len(lines))}
+
+
+def test_schema_drift_matches_python_json(spark, tiny, odd):
+    kinds = {str: "string", int: "integer", float: "number", bool: "boolean", type(None): "null", dict: "object", list: "array"}
+    for base in (tiny, odd):
+        expected = Counter()
+        for row in read_table(spark, base, "export_lines").collect():
+            if (found := _brute_force(row["line"])) is not None:
+                expected.update((row["export_date"], k, kinds[type(v)]) for k, v in found.items())
+                expected.update((row["export_date"], k, "missing") for k in LISTING_COLUMNS if k not in found)
+        got = exports.export_schema_drift(spark, base).collect()
+        assert {(r["export_date"], r["key"], r["json_type"]): r["n_lines"] for r in got} == expected
+        assert all(r["declared"] == (r["key"] in LISTING_COLUMNS) for r in got)

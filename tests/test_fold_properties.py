@@ -29,11 +29,11 @@ def test_fold_equals_sequential_merge(spark, drops, start, shuffle):
     shuffle.shuffle(rows)
     accepted = spark.createDataFrame(rows, "id bigint, address string, city string, zip string, drop_date date")
     folded = sorted(spark_rows(fold_drops(start_df, accepted)))
-    replayed = sorted(spark_rows(fold_drops(start_df, accepted.unionByName(accepted), per_id_rows=len(rows))))
+    replayed = sorted(spark_rows(fold_drops(start_df, accepted.unionByName(accepted))))
     table = start_df
     for day, body in sorted(drops):
         staged = spark.createDataFrame([(i, a, c, z) for i, (a, c, z) in body.items()], "id bigint, address string, city string, zip string")
-        table = upsert(table, staged, day, staged_rows=len(body))
+        table = upsert(table, staged, day)
     sequential = sorted(spark_rows(table))
     assert folded == sequential
     assert replayed == sequential

@@ -66,14 +66,14 @@ def test_three_day_run(spark, drops_dir):
     norm = normalise_drop(read_drops(spark, drops_dir))
     marts = {}
     for day in (D1, D2, D3):
-        assert run_day(wh, tables, _export_lines(spark), norm, day)
+        assert run_day(wh, tables, _export_lines(spark), norm, day) is None
         rows = wh.read(tables["mart"]).where(F.col("snapshot_date") == F.lit(day))
         marts[day] = {tuple(r) for r in rows.select("city", "nb_listings", "nb_customers").collect()}
     assert marts[D1] == MART_D1 and marts[D2] == MART_D1 and marts[D3] == MART_D3
     assert sorted(spark_rows(wh.read(tables["companies"]))) == FINAL
     # Re-running the third day keeps its mart; the daily merge marks the
     # drop's ids as updated that day, including the two it first inserted.
-    assert run_day(wh, tables, _export_lines(spark), norm, D3)
+    assert run_day(wh, tables, _export_lines(spark), norm, D3) is None
     rows = wh.read(tables["mart"]).where(F.col("snapshot_date") == F.lit(D3))
     assert {tuple(r) for r in rows.select("city", "nb_listings", "nb_customers").collect()} == MART_D3
     replayed = sorted(spark_rows(wh.read(tables["companies"])))
@@ -97,7 +97,7 @@ def test_fold_is_order_free_and_replay_safe(spark, drops_dir):
     folded = sorted(spark_rows(fold_drops(start, accepted)))
     assert folded == FINAL
     assert sorted(spark_rows(fold_drops(start, accepted.unionByName(accepted)))) == FINAL
-    assert sorted(spark_rows(fold_drops(start, accepted, per_id_rows=10))) == FINAL
+    assert sorted(spark_rows(fold_drops(start, accepted))) == FINAL
 
 
 def test_reader_keeps_padding_quotes_and_text_zip(spark, drops_dir):

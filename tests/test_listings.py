@@ -57,13 +57,29 @@ def test_approx_quantile_ranks_within_one_percent(spark, sf001):
             assert ranks and min(abs(r - exact) for r in ranks) <= slack, (city, col)
 
 
-def test_approx_distinct_within_five_percent(spark, sf001):
+def test_approximate_counts_within_five_percent(spark, data_root):
     from dailymart.plans import mart
-    exact = {(r[0], r[1]): r[2] for r in mart.listings_per_city(spark, sf001).collect()}
-    approx = {(r[0], r[1]): r[2] for r in mart.approx_listings_per_city(spark, sf001).collect()}
-    assert exact.keys() == approx.keys()
-    for key, n in exact.items():
-        assert abs(approx[key] - n) <= 0.05 * n
+
+    base = f"{data_root}/sf0.1"
+    hosts = listings._listings(spark, base).where("column_19 = 'France'").groupBy("export_date", F.upper("city"))
+    pairs = [
+        (mart.listings_per_city(spark, base), mart.approx_listings_per_city(spark, base)),
+        (hosts.agg(F.count_distinct("host_id")), mart.approx_distinct_hosts_per_city(spark, base)),
+    ]
+    for exact, approx in pairs:
+        exact, approx = ({(r[0], r[1]): r[2] for r in df.collect()} for df in (exact, approx))
+        assert exact.keys() == approx.keys()
+        assert all(abs(approx[key] - n) <= 0.05 * n for key, n in exact.items())
+
+
+def test_approximate_mart_within_five_percent(spark, data_root):
+    from dailymart.plans import mart
+
+    base = f"{data_root}/sf0.1"
+    side = lambda r: (r[0] or "", r[1] is None, r[2] is None)
+    exact, approx = (sorted(df.collect(), key=side) for df in (mart.city_monitoring(spark, base), mart.approx_city_monitoring(spark, base)))
+    assert [side(r) for r in exact] == [side(r) for r in approx]
+    assert all(abs((a[k] or 0) - (e[k] or 0)) <= 0.05 * (e[k] or 0) for e, a in zip(exact, approx) for k in (1, 2))
 
 
 def test_scd2_versions_cover_every_presence(spark, sf001):

@@ -1,4 +1,6 @@
+import datetime as dt
 import math
+import random
 
 from pyspark.sql import functions as F
 
@@ -61,22 +63,40 @@ def test_components_of_a_long_chain(spark):
     assert got[5000] == (5000, 1)
 
 
-def test_geo_clusters_cover_positions(spark, sf001):
+def test_geo_clusters_cover_every_position(spark, sf001):
     clusters = models.listing_geo_clusters(spark, sf001, k=6)
-    assert clusters.select("cluster_id").distinct().count() <= 6
-    assert clusters.count() == clusters.select("id").distinct().count()
-    sizes = clusters.groupBy("cluster_id", "cluster_size").count().collect()
+    placed = clusters.where("cluster_id IS NOT NULL")
+    assert placed.select("cluster_id").distinct().count() <= 6
+    listings = models.read_table(spark, sf001, "listings")
+    latest = listings.where(F.col("export_date") == listings.agg(F.max("export_date")).first()[0])
+    positions = latest.where("column_19 = 'France' AND coordinates.lon IS NOT NULL AND coordinates.lat IS NOT NULL")
+    assert clusters.count() == clusters.select("id").distinct().count() == positions.select("id").distinct().count()
+    assert placed.count() < clusters.count()
+    sizes = placed.groupBy("cluster_id", "cluster_size").count().collect()
     assert all(r["cluster_size"] == r["count"] for r in sizes)
 
 
-def test_churn_classifier_beats_base_rate_on_held_out_export(spark, sf001):
+def test_churn_classifier_learns_a_planted_pattern(spark):
+    """Invented snapshots in which listings without availability mostly leave before the next export."""
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    listings = models.read_table(spark, sf001, "listings")
-    features = learn.churn_features(listings).where(F.col("gone").isNotNull())
+
+    rng, rows = random.Random(3), []
+    ids = {i: rng.choice([0, 200]) for i in range(400)}
+    for week in range(6):
+        day = dt.date(2024, 1, 1) + dt.timedelta(weeks=week)
+        rows += [(day, i, free, "Entire home/apt") for i, free in ids.items()]
+        ids = {i: free for i, free in ids.items() if rng.random() > (0.6 if free == 0 else 0.05)}
+        ids |= {1000 * (week + 1) + i: rng.choice([0, 200]) for i in range(150)}
+    columns = "minimum_nights bigint, number_of_reviews bigint, reviews_per_month double, calculated_host_listings_count bigint, last_review date, updated_date date, column_19 string"
+    df = spark.createDataFrame(rows, "export_date date, id bigint, availability_365 bigint, room_type string")
+    df = df.select("*", *(F.lit(None).cast(c.split()[1]).alias(c.split()[0]) for c in columns.split(", ")))
+    features = learn.churn_features(df).where(F.col("gone").isNotNull())
     last = features.agg(F.max("export_date")).first()[0]
     model = learn.churn_pipeline().fit(features.where(F.col("export_date") < F.lit(last)))
     held = model.transform(features.where(F.col("export_date") == F.lit(last)))
-    auc = BinaryClassificationEvaluator(labelCol="gone", rawPredictionCol="rawPrediction").evaluate(held)
-    assert auc > 0.5
+    assert BinaryClassificationEvaluator(labelCol="gone", rawPredictionCol="rawPrediction").evaluate(held) > 0.75
+
+
+def test_churn_scores_are_probabilities(spark, sf001):
     scored = models.listing_churn_classifier(spark, sf001)
-    assert scored.where("p_gone < 0 OR p_gone > 1").count() == 0
+    assert scored.count() > 0 and scored.where("p_gone < 0 OR p_gone > 1").count() == 0

@@ -4,7 +4,10 @@ import pytest
 
 from dailymart.operators import monitoring as ops
 from dailymart.plans import monitoring
-from tests.compare import assert_same
+from dailymart.plans.runs import lasting_warehouse
+from dailymart.sinks.warehouse import Warehouse
+from dailymart.sources.tables import read_table
+from tests.compare import assert_same, spark_rows
 
 ORACLES = [
     (monitoring.monitoring_day_over_day, monitoring.MONITORING_DAY_OVER_DAY_SQL),
@@ -14,6 +17,7 @@ ORACLES = [
     (monitoring.monitoring_weekly_rollup, monitoring.MONITORING_WEEKLY_ROLLUP_SQL),
     (monitoring.monitoring_partition_write, monitoring.MONITORING_PARTITION_WRITE_SQL),
     (monitoring.daily_run, monitoring.DAILY_RUN_SQL),
+    (monitoring.daily_run_catchup, monitoring.DAILY_RUN_CATCHUP_SQL),
     (monitoring.backfill_monitoring, monitoring.BACKFILL_MONITORING_SQL),
 ]
 
@@ -39,3 +43,43 @@ def test_forecast_extends_a_linear_series(spark):
 def test_daily_run_of_a_rejected_export_writes_nothing(spark, sf001):
     rejected_day = dt.date(2024, 3, 30)
     assert monitoring.daily_run(spark, sf001, rejected_day).count() == 0
+
+
+def test_forecast_covers_cities_that_fell_silent(spark, tiny):
+    day = dt.date(2023, 7, 1)
+    rows = [(day, "OLD", 7, None), (day + dt.timedelta(days=400), "NEW", 9, None)]
+    df = spark.createDataFrame(rows, "snapshot_date date, city string, nb_listings bigint, nb_customers bigint")
+    assert {r["city"]: r["forecast_nb_listings"] for r in ops.linear_forecast(df).collect()} == {"OLD": 7.0, "NEW": 9.0}
+    mart = read_table(spark, tiny, "monitoring").where("city IS NOT NULL AND nb_listings IS NOT NULL")
+    assert monitoring.listings_forecast(spark, tiny).count() == mart.select("city").distinct().count()
+
+
+def test_days_in_a_row_go_on_from_the_same_tables(spark, sf001, scratch):
+    def session():
+        """The warehouse as a new session finds it: files are there, the catalog is empty."""
+        wh = lasting_warehouse(spark, f"{scratch}/lasting")
+        for db in filter(spark.catalog.databaseExists, (wh.raw, wh.mart)):
+            for table in spark.catalog.listTables(db):
+                spark.sql(f"DROP TABLE {db}.{table.name}")
+        return wh
+
+    days = [dt.date(2024, 3, 29), dt.date(2024, 3, 31)]
+    first, second = (spark_rows(monitoring.daily_run(spark, sf001, day, session())) for day in days)
+    wh = session()
+    mart = spark_rows(wh.read(monitoring.ensure_mart(wh)))
+    assert first and second and sorted(map(str, mart)) == sorted(str((*r[1:], r[0])) for r in first + second)
+    caught_up = sorted(map(str, spark_rows(monitoring.daily_run_catchup(spark, sf001, session()))))
+    wh = session()
+    runs = wh.ensure_table(wh.mart, "daily_runs", monitoring.RUNS, partition_by="run_date")
+    assert {r["run_date"].day: r["outcome"] for r in wh.read(runs).collect()}.keys() == {29, 30, 31}
+    assert sorted(map(str, spark_rows(monitoring.daily_run_catchup(spark, sf001, wh)))) == caught_up
+
+
+def test_a_rebuilt_date_without_rows_is_cleared(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh", raw="raw_clear", mart="mart_clear")
+    table = monitoring.ensure_mart(wh)
+    rows = spark.createDataFrame([("A", 1, None)], "city string, nb_listings bigint, nb_customers bigint")
+    day = dt.date(2024, 1, 1)
+    wh.overwrite_partition(table, rows, "snapshot_date", day)
+    wh.clear_partition(table, "snapshot_date", day)
+    assert wh.read(table).count() == 0

@@ -36,13 +36,11 @@ def test_listing_reports_stay_in_the_jvm(spark, sf001):
         assert "Python" not in plan(query(spark, sf001)), query.__name__
 
 
-def test_small_merges_broadcast_the_changes(spark):
+def test_merges_are_one_full_join(spark):
     target = spark.createDataFrame([(1, "a", "Paris", "75001", dt.date(2024, 1, 1), None)], COMPANIES)
     staged = spark.createDataFrame([(1, "b", None, "75002")], "id bigint, address string, city string, zip string")
-    small = plan(upsert(target, staged, dt.date(2024, 3, 1), staged_rows=1))
-    assert "BroadcastHashJoin" in small and "FullOuter" not in small
-    large = plan(upsert(target, staged, dt.date(2024, 3, 1), staged_rows=None))
-    assert "FullOuter" in large
+    text = plan(upsert(target, staged, dt.date(2024, 3, 1)))
+    assert "FullOuter" in text and "Broadcast" not in text
 
 
 def test_mart_reads_prune_partitions(spark):

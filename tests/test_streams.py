@@ -6,6 +6,7 @@ import time
 
 from dailymart.plans import drop_files
 from dailymart.plans.runs import run_warehouse
+from dailymart.sinks.warehouse import KEPT_VERSIONS, Warehouse
 from dailymart.sources.tables import read_table
 from dailymart.streaming.drops import prepare_drop_stream, read_arrivals, read_log, run_drop_stream
 from dailymart.functions.text import NULL_MARKERS
@@ -120,7 +121,7 @@ def test_restart_neither_skips_nor_reapplies(spark, scratch):
     assert log.count() == 4
     assert [r["reason"] for r in log.where("NOT accepted").collect()] == ["wrong_date"]
     versions = [d for d in os.listdir(os.path.join(wh.root, wh.raw, "companies")) if d.startswith("v-")]
-    assert len(versions) == 1
+    assert 1 <= len(versions) <= KEPT_VERSIONS
     copies = [os.path.join(d, f) for d, _, fs in os.walk(tables.quarantine_dir) for f in fs if f.endswith(".csv")]
     assert len(copies) == 1 and open(copies[0], encoding="utf-8").read() == bad
 
@@ -164,3 +165,42 @@ def test_export_streams_restart_without_duplicates(spark, sf001, scratch):
     }
     got = {(r["export_date"], r["city"], r["nb_listings"]) for r in read_counts(spark, out["counts"]).collect()}
     assert got == expected
+
+
+def test_rejections_are_set_aside_on_any_path_and_later_files_go_on(spark, scratch):
+    # Invented drops, one for each reason; the first has a field longer than a CSV reader's usual limit.
+    good = HEADER + "\n7,7 Rue G,Lyon,69001,2024-04-{:02}\n"
+    bodies = {
+        1: HEADER + '\n1,"' + "x" * 200_000,
+        2: "id,address,city,zip\n",
+        3: HEADER + "\n,a,b,c,2024-04-03\n",
+        4: HEADER + "\nabc,a,b,c,2024-04-04\n",
+        5: HEADER + "\n5,a,b,c,2024-04-05\n5,a,b,c,2024-04-05\n",
+        6: HEADER + "\n6,a,b,c,2024-04-07\n",
+        7: good.format(7),
+    }
+    landed = dt.datetime(2024, 5, 1)
+    rows = [(f"2024-04-{n:02}.csv", body, landed + dt.timedelta(hours=n)) for n, body in bodies.items()]
+    landing = os.path.join(scratch, "arrivals")
+    spark.createDataFrame(rows, "file_name string, body string, landed_at timestamp_ntz").write.parquet(landing)
+    wh = Warehouse(spark, f"file:{scratch}/warehouse", raw="raw_paths", mart="mart_paths")
+    start = spark.createDataFrame([], "id bigint, address string, city string, zip string, created_at date, updated_at date")
+    tables = prepare_drop_stream(wh, start, with_counts=True, quarantine=True)
+    stream = spark.readStream.schema(spark.read.parquet(landing).schema).parquet(landing)
+    run_drop_stream(wh, stream, tables, f"file:{scratch}/checkpoint")
+    log = {r["file_name"][8:10]: r["reason"] for r in read_log(spark, tables.arrivals_dir).collect()}
+    assert log == {"01": "wrong_date", "02": "header", "03": "required", "04": "not_integer", "05": "duplicate", "06": "wrong_date", "07": None}
+    assert spark_rows(wh.read(tables.counts)) == [("LYON", 1)]
+    folder = os.path.join(scratch, "warehouse", "stream", "quarantine")
+    copies = {f[8:10]: open(os.path.join(d, f), encoding="utf-8", newline="").read() for d, _, fs in os.walk(folder) for f in fs if f.endswith(".csv")}
+    assert copies == {f"{n:02}": bodies[n] for n in range(1, 7)}
+
+
+def test_a_landing_that_keeps_nothing_has_no_rows(spark, scratch):
+    from dailymart.streaming.exports import read_history, start_landing
+
+    # Invented line: valid, but of a country that the history leaves out.
+    lines = spark.createDataFrame([(dt.date(2024, 4, 1), '{"id":1,"host_id":2,"column_19":"Spain"}')], "export_date date, line string")
+    lines.write.parquet(f"{scratch}/lines")
+    start_landing(spark.readStream.schema(lines.schema).parquet(f"{scratch}/lines"), f"{scratch}/out", f"{scratch}/checkpoint")
+    assert read_history(spark, f"{scratch}/out").count() == 0
