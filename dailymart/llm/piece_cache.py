@@ -12,7 +12,7 @@ class PieceCache:
     full it becomes the older one, and words that are met again come back.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], Iterable[bytes]], size: int = 300_000) -> None:
+    def __init__(self, encode: Callable[[list[bytes]], Iterable[bytes]], size: int = 500_000) -> None:
         self.encode, self.size = encode, size
         self.young: dict[bytes, bytes] = {}
         self.old: dict[bytes, bytes] = {}

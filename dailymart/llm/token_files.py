@@ -27,9 +27,14 @@ from dailymart.sources.tables import read_table
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 ROWS_AT_ONCE = 500
+LAST_LATIN = "\u024f"  # letters up to here are whole characters, whatever stands beside them
+#: How the model spells bytes: printable ones as themselves, the others as letters from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_OTHERS = [b for b in range(256) if b not in _PRINTABLE]
+BYTE_LETTERS = {b: chr(b) for b in _PRINTABLE} | {b: chr(256 + k) for k, b in enumerate(_OTHERS)}
 FILE_SCHEMA = "doc_id bigint, before bigint, n_tokens bigint, ids array<int>"
 ORC_OPTIONS = {
-    "compression": "zstd",
+    "compression": "none",  # run-length encoded numbers hardly shrink further
     "orc.stripe.size": str(64 << 20),
     "orc.create.index": "true",
     "orc.row.index.stride": "10000",
@@ -58,21 +63,32 @@ class WordEncoder:
         found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
         return [array("i", e.ids).tobytes() for e in found]
 
-    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
-        """Words of ASCII letters, with or without a mark after them, need no normalising or
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Words of Latin letters, with or without a mark after them, need no normalising or
         splitting but lower case, and go to the model directly."""
-        stems = [w[:-1] if w[-1:] in self.marks else w for w in words]
-        others = iter(self._encode_whole([w for w, stem in zip(words, stems) if not stem.isalpha()]))
-        for word, stem in zip(words, stems):
-            if stem.isalpha():
-                ids = array("i", [token.id for token in self.model.tokenize(stem.lower().decode())])
-                yield ids.tobytes() + self.marks.get(word[len(stem) :], b"")
-            else:
-                yield next(others)
+        ids, others = [], []
+        for place, word in enumerate(words):
+            mark = self.marks.get(word[-1:], b"")
+            stem = word[:-1] if mark else word
+            known = self.cache.young.get(stem) if mark else None
+            if known is None:
+                letters = stem.decode().lower()
+                if not letters.isalpha() or max(letters) > LAST_LATIN:
+                    others.append(place)
+                    ids.append(b"")
+                    continue
+                spelt = letters if letters.isascii() else "".join(map(BYTE_LETTERS.__getitem__, letters.encode()))
+                known = array("i", [token.id for token in self.model.tokenize(spelt)]).tobytes()
+            ids.append(known + mark)
+        for place, found in zip(others, self._encode_whole([words[k] for k in others])):
+            ids[place] = found
+        return ids
 
     def encode(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by ``end_id``, and where each text's ids start."""
-        rows = self.cache.join([text.split() for text in texts], array("i", [end_id]).tobytes())
+        # The tokenizer joins combining marks to letters before it lowers their case, so texts with such marks wait.
+        split = [(text if b"\xcc" in text or b"\xcd" in text else text.lower()).split() for text in texts]
+        rows = self.cache.join(split, array("i", [end_id]).tobytes())
         return np.frombuffer(b"".join(rows), np.int32), np.cumsum([0, *map(len, rows)]) // 4
 
 
