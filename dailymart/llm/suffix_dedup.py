@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from dailymart.llm.columns import spare_name
 from dailymart.llm.minimizers import lowest_places
-from dailymart.session import cut_lineage
+from dailymart.llm.stored import stored
 from dailymart.sources.tables import read_table
 
 LENGTH = 100
@@ -223,10 +223,10 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     Ranges may overlap. ``doc_id`` is what tells texts apart: rows without one are
     left out, and rows that repeat one count as the same text.
     """
-    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.col("text").cast("binary").alias("text"))
-    sampled = texts.mapInArrow(_anchor_rows, "gram bigint, context bigint, doc_id bigint, place bigint")
+    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
+    sampled = texts.select("doc_id", F.col("text").cast("binary")).mapInArrow(_anchor_rows, "gram bigint, context bigint, doc_id bigint, place bigint")
     often = sampled.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
-    shared = cut_lineage(sampled.join(often, "gram", "left_semi"))
+    shared = stored(sampled.join(often, "gram", "left_semi"), "anchors")
 
     at = F.struct("doc_id", "place")
     firsts = shared.groupBy("gram", "context").agg(F.min(at).alias("first"))
@@ -240,7 +240,8 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     def slices(some: DataFrame) -> DataFrame:
         by_doc = some.groupBy("doc_id").agg(F.collect_list(F.struct("gram", "place")).alias("p"))
         placed = by_doc.select("doc_id", F.col("p.gram").alias("grams"), F.col("p.place").alias("places"))
-        return texts.join(placed, "doc_id").mapInArrow(_slices, "gram bigint, doc_id bigint, start bigint, bytes binary")
+        joined = texts.join(placed, "doc_id").select("doc_id", F.col("text").cast("binary"), "grams", "places")
+        return joined.mapInArrow(_slices, "gram bigint, doc_id bigint, start bigint, bytes binary")
 
     gathered = slices(heads.where(~F.col("crowded"))).repartition("gram").sortWithinPartitions("gram")
     edges = gathered.mapInPandas(_sorted_repeats, _RANGES)
@@ -256,21 +257,24 @@ def without_repeats(docs: DataFrame, column: str = "kept") -> DataFrame:
     """
 
     @F.pandas_udf("struct<bytes:binary,n_removed:bigint,n_spans:bigint>")
-    def cut(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, all_starts: pd.Series, all_ends: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, found in zip(texts, ranges):
+        for text, starts, ends in zip(texts, all_starts, all_ends):
             text = text or b""
-            if found is None or not len(found):
+            if starts is None or not len(starts):
                 rows.append((text, 0, 0))
                 continue
-            starts, ends = _merged(*np.array([(r["start"], r["end"]) for r in found], np.int64).T)
+            starts, ends = _merged(starts, ends)
             kept = [text[a:b] for a, b in zip([0, *ends.tolist()], [*starts.tolist(), len(text)])]
             rows.append((b"".join(kept), int((ends - starts).sum()), len(starts)))
         return pd.DataFrame(rows, columns=["bytes", "n_removed", "n_spans"])
 
     ranges = spare_name(docs, "ranges")
     found = repeated_ranges(docs).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias(ranges))
-    return docs.join(found, "doc_id", "left").withColumn(column, cut(F.col("text").cast("binary"), F.col(ranges))).drop(ranges)
+    # The same rows go into both joins, here and for the contexts, so Spark shuffles the texts once.
+    known = docs.where(F.col("doc_id").isNotNull()).join(found, "doc_id", "left")
+    every = known.unionByName(docs.where(F.col("doc_id").isNull()), allowMissingColumns=True)
+    return every.withColumn(column, cut(F.col("text").cast("binary"), F.col(f"{ranges}.start"), F.col(f"{ranges}.end"))).drop(ranges)
 
 
 def document_repeats(spark: SparkSession, base: str) -> DataFrame:
