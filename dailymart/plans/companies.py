@@ -297,17 +297,20 @@ def merge_daily_drop(warehouse: Warehouse, companies_table: str, norm: DataFrame
     return MergeOutcome(found=True, accepted=True, rows=row["n_rows"])
 
 
-def companies_daily_merge(spark: SparkSession, base: str, day: dt.date | None = None) -> DataFrame:
+def companies_daily_merge(
+    spark: SparkSession, base: str, day: dt.date | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Validate one day's drop (the newest by default) and upsert it by id.
 
-    The companies table of this run starts as ``companies``; the result is the
+    In a new warehouse, the companies table starts as ``companies``; the result is the
     table after the merge, unchanged when the drop is missing or rejected.
     """
-    wh = run_warehouse(spark, "companies_daily_merge")
+    wh = warehouse or run_warehouse(spark, "companies_daily_merge")
     if day is None:
         day = latest_drop_date(spark, base)
     table = wh.ensure_table(wh.raw, "companies", COMPANIES)
-    wh.replace_table(table, read_table(spark, base, "companies"))
+    if wh.read(table).isEmpty():
+        wh.replace_table(table, read_table(spark, base, "companies"))
     merge_daily_drop(wh, table, _norm(spark, base), day)
     return wh.read(table)
 

@@ -179,15 +179,17 @@ def latest_export_line_date(spark: SparkSession, base: str):
     return read_table(spark, base, "export_lines").select(F.max("export_date")).first()[0]
 
 
-def listings_refresh(spark: SparkSession, base: str, day: dt.date | None = None) -> DataFrame:
-    """Load one day's export (the newest by default) into a fresh listings table.
+def listings_refresh(
+    spark: SparkSession, base: str, day: dt.date | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Load one day's export (the newest by default) into the listings table.
 
-    Returns the table after the job: the France lines of the day, or no rows
-    when the export is rejected.
+    Returns the table after the job: the France lines of the day. A rejected export
+    leaves what was there, which is nothing in a new warehouse.
     """
     if day is None:
         day = latest_export_line_date(spark, base)
-    wh = run_warehouse(spark, "listings_refresh")
+    wh = warehouse or run_warehouse(spark, "listings_refresh")
     table = wh.ensure_table(wh.raw, "listings", LISTING)
     refresh_listings(wh, table, read_table(spark, base, "export_lines"), day, f"{wh.root}/landing")
     return wh.read(table)
@@ -250,12 +252,12 @@ WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.export_date = a.export_date AND d.id =
 # -- the export as a stream ----------------------------------------------------------
 
 
-def stream_export_landing(spark: SparkSession, base: str) -> DataFrame:
+def stream_export_landing(spark: SparkSession, base: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stream the raw lines into a typed history partitioned by export date,
     quarantining invalid lines; returns the history after all lines."""
-    wh = run_warehouse(spark, "stream_export_landing")
+    wh = warehouse or run_warehouse(spark, "stream_export_landing")
     out = f"{wh.root}/landed"
-    start_landing(stream_table(spark, base, "export_lines"), out, f"{wh.root}/checkpoints")
+    start_landing(stream_table(spark, base, "export_lines"), out, f"{wh.root}/checkpoints/landing")
     return read_history(spark, out)
 
 
@@ -268,12 +270,12 @@ FROM vt WHERE valid AND column_19 = 'France'
 """
 
 
-def stream_listing_city_counts(spark: SparkSession, base: str) -> DataFrame:
+def stream_listing_city_counts(spark: SparkSession, base: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Distinct valid France listings per export and city key, maintained while
     export lines stream in; the counts after all lines."""
-    wh = run_warehouse(spark, "stream_listing_city_counts")
+    wh = warehouse or run_warehouse(spark, "stream_listing_city_counts")
     keys, counts = f"{wh.root}/keys", f"{wh.root}/counts"
-    start_city_counts(stream_table(spark, base, "export_lines"), keys, counts, f"{wh.root}/checkpoints")
+    start_city_counts(stream_table(spark, base, "export_lines"), keys, counts, f"{wh.root}/checkpoints/city_counts")
     return read_counts(spark, counts).select("export_date", "city", "nb_listings")
 
 

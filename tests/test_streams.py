@@ -5,7 +5,7 @@ import os
 import time
 
 from dailymart.plans import drop_files
-from dailymart.plans.runs import run_warehouse
+from dailymart.plans.runs import lasting_warehouse, run_warehouse
 from dailymart.sinks.warehouse import KEPT_VERSIONS, Warehouse
 from dailymart.sources.tables import read_table
 from dailymart.streaming.drops import prepare_drop_stream, read_arrivals, read_log, run_drop_stream
@@ -204,3 +204,11 @@ def test_a_landing_that_keeps_nothing_has_no_rows(spark, scratch):
     lines.write.parquet(f"{scratch}/lines")
     start_landing(spark.readStream.schema(lines.schema).parquet(f"{scratch}/lines"), f"{scratch}/out", f"{scratch}/checkpoint")
     assert read_history(spark, f"{scratch}/out").count() == 0
+
+
+def test_a_stream_goes_on_through_its_query(spark, tiny, scratch):
+    wh = lasting_warehouse(spark, f"{scratch}/lasting")
+    first = sorted(map(str, spark_rows(drop_files.stream_company_upsert(spark, tiny, wh))))
+    log = read_log(spark, f"{wh.root}/stream/arrivals").count()
+    again = sorted(map(str, spark_rows(drop_files.stream_company_upsert(spark, tiny, lasting_warehouse(spark, f"{scratch}/lasting")))))
+    assert again == first and read_log(spark, f"{wh.root}/stream/arrivals").count() == log > 0
