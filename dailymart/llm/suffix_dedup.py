@@ -225,11 +225,12 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     sampled = texts.select("doc_id", F.col("text").cast("binary")).mapInArrow(_anchor_rows, "gram bigint, context bigint, doc_id bigint, place bigint")
-    often = sampled.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
+    # Counts are stored before they are joined: a join of two plain shuffles can split the rows of a hot anchor.
+    often = stored(sampled.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram"), "often")
     shared = stored(sampled.join(often, "gram", "left_semi"), "anchors")
 
     at = F.struct("doc_id", "place")
-    firsts = shared.groupBy("gram", "context").agg(F.min(at).alias("first"))
+    firsts = stored(shared.groupBy("gram", "context").agg(F.min(at).alias("first")), "firsts")
     size, start = F.col("place").bitwiseAND(255), F.shiftright("place", 8)
     whole = shared.join(firsts, ["gram", "context"]).where((at > F.col("first")) & (size >= LENGTH))
     copies = whole.select("doc_id", start.alias("start"), (start + size).alias("end"))
