@@ -100,8 +100,12 @@ def suffix_order(text: np.ndarray, depth: int = LENGTH) -> np.ndarray:
             break
         group = np.cumsum(~tied[open_])
         key = words[direct[open_] + offset]
-        order = np.lexsort((key, group))
-        direct[open_], key = direct[open_][order], key[order]
+        # Groups that agree in these bytes too stay as they are; repeats do so to the end.
+        uneven = np.zeros(group[-1] + 1, bool)
+        uneven[group[1:][(group[1:] == group[:-1]) & (key[1:] != key[:-1])]] = True
+        some = np.flatnonzero(uneven[group])
+        order = some[np.lexsort((key[some], group[some]))]
+        direct[open_[some]], key[some] = direct[open_[order]], key[order]
         tied[open_] = np.r_[False, (key[1:] == key[:-1]) & (group[1:] == group[:-1])]
 
     # The rest by scanning buckets of equal first bytes: a larger suffix follows its successor.
