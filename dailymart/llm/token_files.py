@@ -43,6 +43,11 @@ ORC_OPTIONS = {
 }
 
 
+def _ends_in_letter_or_digit(word: bytes) -> bool:
+    """Whether a mark after ``word`` is a piece of its own; after another mark, both are one piece."""
+    return word[-1:].isalnum() or (word[-1:] > b"\x7f" and word.decode()[-1].isalnum())
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that never looks across white space.
 
@@ -70,7 +75,7 @@ class WordEncoder:
         for place, word in enumerate(words):
             mark = self.marks.get(word[-1:], b"")
             stem = word[:-1] if mark else word
-            known = self.cache.young.get(stem) if mark else None
+            known = self.cache.young.get(stem) if mark and _ends_in_letter_or_digit(stem) else None
             if known is None:
                 letters = stem.decode().lower()
                 if not letters.isalpha() or max(letters) > LAST_LATIN:

@@ -39,3 +39,13 @@ def test_repeated_rows_null_ids_and_empty_tables(spark, scratch):
     assert [(r.doc_id, r.start) for r in found] == [(None, 0), (3, 2), (3, 5)]
     token_files.write_token_ids(docs.limit(0), f"{scratch}/none")
     assert token_files.read_token_ids(spark, f"{scratch}/none").count() == 0
+
+
+def test_marks_after_words_that_an_earlier_batch_held():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE), encoding="utf-8") as file:
+        encoder = token_files.WordEncoder(file.read())
+    stems = ["(foo)", "etc.", "wait..", '"so"', "it's", "é", "12", "x²", "漢字", "a-", "…"]
+    for texts in (stems, [s + "." for s in stems], [s + "," for s in stems], [s + ".," for s in stems]):
+        ids, starts = encoder.encode([t.encode() for t in texts], token_files.END_ID)
+        found = [ids[a:b].tolist() for a, b in zip(starts[:-1], starts[1:])]
+        assert found == [library_ids(t) for t in texts]
