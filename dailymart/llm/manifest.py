@@ -188,7 +188,7 @@ def verify(manifest: Manifest, docs: DataFrame, columns: Sequence[str] = COLUMNS
     verified. Where a ``doc_id`` repeats, a recorded row is verified if any present row equals it.
     """
     leaves = manifest.sources.leaves.select("doc_id", "digest", "tree", "at")
-    present = docs.select(F.col("doc_id").alias("_id"), leaf_digest(columns).alias("_now")).distinct()
+    present = stored(docs.select(F.col("doc_id").alias("_id"), leaf_digest(columns).alias("_now")), "manifest-check").distinct()
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_now"))
     kept = leaves.join(present, same, "left_semi").withColumn("now", F.col("digest"))
     changed = leaves.join(present, same, "left_anti")
