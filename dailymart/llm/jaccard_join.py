@@ -8,10 +8,10 @@ Texts with the same shingles form a class, and classes are joined, not texts. No
 2. Under a shingle, each set is held against the most typical one first. That
    joins the many versions of one text without pairing them all.
 3. What is still apart there meets in tiles: sets of one shingle and one band of sizes, cut into
-   blocks if there are many. A set has a bitmap with one bit flipped by each shingle, as
-   wide as its size asks for. Two bitmaps differ in no more bits than the sets do in shingles,
-   so counting bits bounds the overlap from above.
-4. Pairs that pass are compared exactly, as sorted arrays.
+   blocks if there are many.
+4. Each set has a bitmap in which every shingle flips one bit. Two bitmaps differ in no more bits
+   than the sets do in shingles, so counting bits bounds the overlap from above.
+5. Pairs that pass are compared exactly, as sorted arrays, which only then are built.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ from dailymart.sources.tables import read_table
 SHINGLE_WORDS = 4
 PERCENT = 85
 COUNTERS = 1 << 20
+BITS = 512
 TILE_ROWS = 4096  # sets on either side of a tile
 PAIRS_AT_ONCE = 1 << 20
 
@@ -55,19 +56,14 @@ def shingle_set(text: bytes | None, width: int = SHINGLE_WORDS) -> np.ndarray:
     return np.unique((total ^ (total >> np.uint64(32))) * _MIX[0])
 
 
-def bitmap(hashes: np.ndarray) -> np.ndarray:
-    """A bit for every two shingles or more, 64 at least, each flipped by the shingles that fall on it."""
-    width = 64 << max(0, (len(hashes) - 1).bit_length() - 6)
-    bits = np.bincount((hashes >> np.uint64(20)).astype(np.int64) & (width - 1), minlength=width) & 1
-    return np.packbits(bits.astype(np.uint8), bitorder="little").view(np.uint64)
+def bitmap(hashes: np.ndarray) -> bytes:
+    bits = np.bincount((hashes >> np.uint64(20)).astype(np.int64) & (BITS - 1), minlength=BITS) & 1
+    return np.packbits(bits.astype(np.uint8)).tobytes()
 
 
-def fold(bits: np.ndarray, words: int) -> np.ndarray:
-    """Rows of bitmaps, made narrower."""
-    while bits.shape[1] > words:
-        half = bits.shape[1] // 2
-        bits = bits[:, :half] ^ bits[:, half:]
-    return bits
+def code_of(hashes: np.ndarray) -> int:
+    """A number for the whole set."""
+    return xxhash.xxh3_64_intdigest(hashes.tobytes()) - (1 << 63)
 
 
 def least_common(a, b, percent: int):
@@ -75,74 +71,76 @@ def least_common(a, b, percent: int):
     return -(-percent * (a + b) // (100 + percent))
 
 
-def _keys(width: int):
-    def of(texts: pa.Array) -> pa.Array:
-        sets = [shingle_set(t.as_py(), width) for t in texts]
-        keys = pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary())
-        return pa.StructArray.from_arrays([pa.array(map(len, sets), pa.int64()), keys], ["n", "key"])
+def _row_id() -> Column:
+    """The document's id; a row without one goes by its text."""
+    return F.coalesce("doc_id", F.xxhash64("text"))
 
-    return F.arrow_udf(of, "n bigint, key binary")
 
+def _describe(width: int):
+    """Size, code and bitmap of each text's set, then how often shingles fell on each counter."""
+    names = ["doc_id", "row_id", "code", "n", "bits", "counter", "times"]
 
-def _sets(width: int):
-    def of(texts: pa.Array) -> pa.Array:
-        sets = [shingle_set(t.as_py(), width) for t in texts]
-        columns = [
-            pa.array(map(len, sets), pa.int64()),
-            pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-            pa.array([bitmap(s).tobytes() for s in sets], pa.binary()),
-            pa.array([s.tobytes() for s in sets], pa.binary()),
-        ]
-        return pa.StructArray.from_arrays(columns, ["n", "key", "bits", "hashes"])
-
-    return F.arrow_udf(of, "n bigint, key binary, bits binary, hashes binary")
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(COUNTERS, np.int64)
-    for batch in batches:
-        for hashes in batch.column(0):
-            counts += np.bincount(np.frombuffer(hashes.as_py(), np.uint64).astype(np.int64) & (COUNTERS - 1), minlength=COUNTERS)
-    used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(counts[used])], ["counter", "n"])
-
-
-def frequencies(classes: DataFrame) -> np.ndarray:
-    """How often shingles occur, by counter, on a scale of 0 to 127. Always ``COUNTERS`` bytes."""
-    level = F.floor(2 * F.log2(1 + F.sum("n"))).cast("tinyint").alias("level")
-    used = classes.select("hashes").mapInArrow(_count, "counter int, n bigint").groupBy("counter").agg(level).toArrow()
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            sets = [shingle_set(text.as_py(), width) for text in batch.column(2)]
+            if sets:
+                counts += np.bincount(np.concatenate(sets).astype(np.int64) & (COUNTERS - 1), minlength=COUNTERS)
+            made = [pa.array(map(code_of, sets), pa.int64()), pa.array(map(len, sets), pa.int64()), pa.array(map(bitmap, sets), pa.binary())]
+            none = [pa.nulls(len(sets), kind) for kind in (pa.int32(), pa.int64())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *made, *none], names)
+        used = np.flatnonzero(counts)
+        none = [pa.nulls(len(used), kind) for kind in (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())]
+        yield pa.RecordBatch.from_arrays([*none, pa.array(used, pa.int32()), pa.array(counts[used])], names)
+
+    return of
+
+
+def _scale(counts: DataFrame) -> np.ndarray:
+    """How often shingles occur, by counter, as a logarithm. Always ``COUNTERS`` bytes."""
+    level = F.floor(2 * F.log2(1 + F.sum("times"))).cast("tinyint").alias("level")
+    used = counts.groupBy("counter").agg(level).toArrow()
     scale = np.zeros(COUNTERS, np.int8)
     scale[used["counter"].to_numpy()] = used["level"].to_numpy()
     return scale
 
 
-def _rarest(scale: np.ndarray, percent: int):
-    """The shingles under which a set meets others, and how typical its shingles are."""
+def _rarest(width: int, percent: int, scale: np.ndarray):
+    """The shingles under which each set meets others, with how typical its shingles are.
+
+    A task gives each set once, so copies of one text don't crowd anywhere.
+    """
 
-    def of(all_hashes: pa.Array) -> pa.Array:
-        rarest, typical = [], []
-        for one in all_hashes:
-            hashes = np.frombuffer(one.as_py(), np.uint64)
-            common = scale[hashes.astype(np.int64) & (COUNTERS - 1)]
-            n = len(hashes)
-            rarest.append(hashes[np.lexsort((hashes, common))[: n + percent * -n // 100 + 1]].view(np.int64))
-            typical.append(float(common.mean()))
-        return pa.StructArray.from_arrays([pa.array(rarest, pa.list_(pa.int64())), pa.array(typical, pa.float64())], ["shingles", "typical"])
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for batch in batches:
+            codes, typical, rarest = [], [], [np.zeros(0, np.uint64)]
+            for text in batch.column(0):
+                hashes = shingle_set(text.as_py(), width)
+                code = code_of(hashes)
+                if not len(hashes) or code in seen:
+                    continue
+                seen.add(code)
+                common = scale[hashes.astype(np.int64) & (COUNTERS - 1)]
+                n = len(hashes)
+                rarest.append(hashes[np.lexsort((hashes, common))[: n + percent * -n // 100 + 1]])
+                codes.append(code)
+                typical.append(int(1000 * common.mean()))
+            sizes = [len(r) for r in rarest[1:]]
+            columns = [np.repeat(np.array(c, np.int64), sizes) for c in (codes, typical)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(np.concatenate(rarest).view(np.int64))], ["code", "typical", "shingle"])
 
-    return F.arrow_udf(of, "shingles array<bigint>, typical double")
+    return of
 
 
-def _may_link(percent: int):
-    def of(n_a: pa.Array, bits_a: pa.Array, n_b: pa.Array, bits_b: pa.Array) -> pa.Array:
-        found = []
-        for n, a, m, b in zip(n_a.to_pylist(), bits_a, n_b.to_pylist(), bits_b):
-            a, b = (np.frombuffer(bits.as_py(), np.uint64)[None] for bits in (a, b))
-            words = min(a.shape[1], b.shape[1])
-            apart = int(np.bitwise_count(fold(a, words) ^ fold(b, words)).sum())
-            found.append(apart <= n + m - 2 * least_common(n, m, percent))
-        return pa.array(found, pa.bool_())
+def _bitmaps(bits: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(bits), np.uint64).reshape(-1, BITS // 64)
 
-    return F.arrow_udf(of, "boolean")
+
+def may_link(n, m, bits: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sizes and bitmaps allow a link."""
+    apart = np.bitwise_count(bits ^ other).sum(1, dtype=np.int64)
+    return (np.minimum(n, m) * (100 + percent) >= percent * (n + m)) & (apart <= n + m - 2 * least_common(n, m, percent))
 
 
 def _linked(percent: int):
@@ -157,35 +155,39 @@ def _linked(percent: int):
     return F.arrow_udf(of, "boolean")
 
 
-def _of_pair(pairs: DataFrame, classes: DataFrame, *columns: str) -> DataFrame:
-    """``pairs`` (``a``, ``b``) with columns of both classes, as ``a_...`` and ``b_...``."""
-    for side in ("a", "b"):
-        pairs = pairs.join(classes.select(F.col("key").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in columns]), side)
-    return pairs
+def _hashes(width: int):
+    def of(texts: pa.Array) -> pa.Array:
+        sets = [shingle_set(text.as_py(), width) for text in texts]
+        columns = [pa.array(map(code_of, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())]
+        return pa.StructArray.from_arrays(columns, ["code", "hashes"])
+
+    return F.arrow_udf(of, "code bigint, hashes binary")
 
 
 def _tile_pairs(percent: int):
-    """Pairs of each tile whose bitmaps allow a link. Rows arrive sorted by tile."""
-
-    def pairs(rows: pd.DataFrame) -> pd.DataFrame:
-        left, right = (rows[rows["left"] == side].reset_index(drop=True) for side in (True, False))
-        found = [pd.DataFrame({"a": [], "b": []}, dtype=object)]
-        if len(left) and len(right):
-            words = min(map(len, rows["bits"])) // 8
-            bits = [np.concatenate([fold(np.frombuffer(b, np.uint64)[None], words) for b in side["bits"]]) for side in (left, right)]
-            n, m = (side["n"].to_numpy() for side in (left, right))
-            group, other = (side["component"].to_numpy() for side in (left, right))
-            step = max(1, PAIRS_AT_ONCE // (len(right) * words))
-            for at in range(0, len(left), step):
-                some = slice(at, at + step)
-                apart = np.bitwise_count(bits[0][some, None] ^ bits[1][None]).sum(2, dtype=np.int64)
-                size, size_b = n[some, None], m[None]
-                alike = (size <= size_b) & (size * (100 + percent) >= percent * (size + size_b))
-                may = alike & (apart <= size + size_b - 2 * least_common(size, size_b, percent))
-                a, b = np.nonzero(may)
-                a, b = a[group[a + at] != other[b]] + at, b[group[a + at] != other[b]]
-                found.append(pd.DataFrame({"a": left["key"].to_numpy()[a], "b": right["key"].to_numpy()[b]}))
-        return pd.concat(found)
+    """Pairs of each tile that are still apart and may be linked. Rows arrive sorted by tile, left side first."""
+    order = ["shingle", "band", "i", "j"]
+
+    def pairs(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        keys = rows[order].to_numpy()
+        tile = np.cumsum(np.r_[False, (keys[1:] != keys[:-1]).any(1)])
+        side, bits = rows["side"].to_numpy(), _bitmaps(rows["bits"])
+        code, n, group = (rows[c].to_numpy() for c in ("code", "n", "component"))
+        left, right = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
+        begin, end = (np.searchsorted(tile[right], tile[left], which) for which in ("left", "right"))
+        upto = np.cumsum(end - begin)
+        at = 0
+        while at < len(left):
+            done = upto[at - 1] if at else 0
+            stop = max(at + 1, int(np.searchsorted(upto, done + PAIRS_AT_ONCE, "right")))
+            count = (end - begin)[at:stop]
+            a = np.repeat(left[at:stop], count)
+            b = right[np.repeat(begin[at:stop] - (upto[at:stop] - count - done), count) + np.arange(len(a))]
+            near = (group[a] != group[b]) & (n[a] <= n[b])
+            a, b = a[near], b[near]
+            near = may_link(n[a], n[b], bits[a], bits[b], percent)
+            yield pd.DataFrame({"a": code[a[near]], "b": code[b[near]]})
+            at = stop
 
     def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest: pd.DataFrame | None = None
@@ -193,57 +195,32 @@ def _tile_pairs(percent: int):
             if batch.empty:
                 continue
             rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            last = (rows[["shingle", "band", "i", "j"]] == rows[["shingle", "band", "i", "j"]].iloc[-1]).all(axis=1)
+            last = (rows[order] == rows[order].iloc[-1]).all(axis=1)
             rest = rows[last]
-            for _, tile in rows[~last].groupby(["shingle", "band", "i", "j"], sort=False):
-                yield pairs(tile)
+            if not last.all():
+                yield from pairs(rows[~last])
         if rest is not None:
-            yield pairs(rest)
+            yield from pairs(rest)
 
     return of
 
 
 def _tiles(meetings: DataFrame, percent: int, tile_rows: int) -> DataFrame:
-    """Rows of ``meetings`` dealt to tiles: on the left by band of size, on the right also to the band below."""
+    """Rows of ``meetings`` dealt to tiles: to the left side by band of size, to the right also in the band below."""
     band = F.floor(F.log(F.col("n").cast("double")) / (1.001 * math.log(100 / percent)))  # linked sets are one band apart at most
     sizes = meetings.groupBy("shingle").agg(F.ceil(F.count(F.lit(1)) / tile_rows).alias("blocks"))
-    dealt = meetings.join(sizes, "shingle").withColumns({"band": band, "block": F.pmod(F.xxhash64("key"), "blocks")})
+    dealt = meetings.join(sizes, "shingle").withColumns({"band": band, "block": F.pmod(F.xxhash64("code"), "blocks")})
     all_blocks = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
-    row = ["n", "key", "component", "bits"]
-    left = dealt.select("shingle", "band", F.col("block").alias("i"), all_blocks.alias("j"), F.lit(True).alias("left"), *row)
+    row = ["n", "code", "component", "bits"]
+    left = dealt.select("shingle", "band", F.col("block").alias("i"), all_blocks.alias("j"), F.lit(0).alias("side"), *row)
     bands = dealt.withColumn("band", F.explode(F.array(F.col("band"), F.col("band") - 1)))
-    right = bands.select("shingle", "band", all_blocks.alias("i"), F.col("block").alias("j"), F.lit(False).alias("left"), *row)
+    right = bands.select("shingle", "band", all_blocks.alias("i"), F.col("block").alias("j"), F.lit(1).alias("side"), *row)
     return left.unionByName(right.select(*left.columns))
 
 
-def links(classes: DataFrame, percent: int = PERCENT, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Links (``a``, ``b``) between keys of ``classes`` that connect all sets which share enough shingles, directly or by way of others."""
-    rarest = _rarest(frequencies(classes), percent)(F.col("hashes"))
-    met = classes.select("key", "n", rarest.alias("r")).select("key", "n", "r.typical", F.explode("r.shingles").alias("shingle"))
-    best = met.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets"), F.max(F.struct("typical", "key", "n")).alias("best"))
-    shared = best.where("sets > 1").select("shingle", "best")
-    meetings = stored(met.join(shared, "shingle").select("shingle", "key", "n", "best"), "jaccard-meetings")
-
-    alike = F.least("n", "best.n") * (100 + percent) >= percent * (F.col("n") + F.col("best.n"))
-    stars = meetings.where(alike & (F.col("key") != F.col("best.key"))).select(F.col("key").alias("a"), F.col("best.key").alias("b")).distinct()
-    likely = _of_pair(stars, classes, "n", "bits")
-    likely = stored(likely.where(_may_link(percent)("a_n", "a_bits", "b_n", "b_bits")).select("a", "b"), "jaccard-pairs")
-    same = _linked(percent)
-    first = stored(_of_pair(likely, classes, "hashes").where(same("a_hashes", "b_hashes")).select("a", "b"), "jaccard-links")
-
-    found = components(classes.select("key"), first, "key").select("key", F.col("group_id").alias("component"))
-    grouped = meetings.select("shingle", "key", "n").join(stored(found, "jaccard-groups"), "key")
-    apart = grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    open_ = grouped.join(apart.select("shingle"), "shingle").join(classes.select("key", "bits"), "key")
-    order = ["shingle", "band", "i", "j"]
-    parts = int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiles = _tiles(stored(open_, "jaccard-open"), percent, tile_rows).repartition(parts, *order).sortWithinPartitions(*order)
-    rest = stored(tiles.mapInPandas(_tile_pairs(percent), "a binary, b binary").distinct(), "jaccard-pairs")
-    second = _of_pair(rest, classes, "hashes").where(same("a_hashes", "b_hashes")).select("a", "b")
-    return first.unionByName(second)
-
-
-def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+def similar_documents(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT, tile_rows: int = TILE_ROWS
+) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_shingles`` (distinct ones) and ``component_id``, the smallest
     ``doc_id`` that links lead to.
 
@@ -252,20 +229,58 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perce
     rows may repeat. A null ``doc_id`` never becomes a ``component_id``, unless its component has no
     other. Other columns of ``docs`` are ignored; an empty table gives no rows.
     """
-    keyed = docs.select("doc_id", _keys(shingle_words)(F.col("text").cast("binary")).alias("k")).select("doc_id", "k.n", "k.key")
-    keyed = stored(keyed, "jaccard-keys")
-    firsts = stored(keyed.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("first_id")), "jaccard-classes")
-    sets = docs.select("doc_id", _sets(shingle_words)(F.col("text").cast("binary")).alias("s")).select("doc_id", "s.*")
-    chosen = firsts.select(F.col("key").alias("_key"), "first_id")
-    one = (F.col("key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("first_id"))
-    classes = stored(sets.join(chosen, one, "left_semi").drop("doc_id"), "jaccard-sets")
-    grouped = components(firsts.select("key"), links(classes, percent), "key").select("key", "group_id")
-    named = stored(firsts.join(grouped, "key"), "jaccard-named")
+    text = F.col("text").cast("binary").alias("text")
+    schema = "doc_id bigint, row_id bigint, code bigint, n bigint, bits binary, counter int, times bigint"
+    described = stored(docs.select("doc_id", _row_id().alias("row_id"), text).mapInArrow(_describe(shingle_words), schema), "jaccard-sets")
+    rows = described.where("counter is null")
+    one = F.min_by(F.struct("n", "bits"), "row_id").alias("_s")
+    classes = rows.where("n > 0").groupBy("code").agg(F.min("doc_id").alias("first_id"), F.min("row_id").alias("row_id"), one)
+    classes = stored(classes.select("code", "first_id", "row_id", "_s.*"), "jaccard-classes")
+
+    rarest = _rarest(shingle_words, percent, _scale(described.where("counter is not null")))
+    met = docs.select(text).mapInArrow(rarest, "code bigint, typical bigint, shingle bigint")
+    met = stored(met, "jaccard-shingles")
+    shared = met.groupBy("shingle").agg(F.min("code").alias("low"), F.max("code").alias("high")).where("low <> high")
+    meetings = stored(met.join(shared.select("shingle"), "shingle").distinct(), "jaccard-meetings")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        """The pairs that share enough. Only texts that are in a pair are read in full."""
+        sides = pairs.select(F.explode(F.array("a", "b")).alias("code")).distinct()
+        wanted = classes.join(sides, "code").select("row_id", F.col("code").alias("_code"))
+        texts = docs.select(_row_id().alias("row_id"), text).join(wanted, "row_id")
+        sets = texts.select("_code", _hashes(shingle_words)(F.col("text")).alias("s")).where("s.code = _code").select("s.*")
+        sets = stored(sets.dropDuplicates(["code"]), "jaccard-arrays")
+        for side in ("a", "b"):
+            pairs = pairs.join(sets.select(F.col("code").alias(side), F.col("hashes").alias(f"{side}_hashes")), side)
+        return stored(pairs.where(_linked(percent)("a_hashes", "b_hashes")).select("a", "b"), "jaccard-links")
+
+    @F.arrow_udf("boolean")
+    def possible(n: pa.Array, bits: pa.Array, m: pa.Array, other: pa.Array) -> pa.Array:
+        sizes = (x.to_numpy(zero_copy_only=False) for x in (n, m))
+        return pa.array(may_link(*sizes, *(_bitmaps(b.to_pylist()) for b in (bits, other)), percent))
+
+    best = meetings.groupBy("shingle").agg(F.max_by("code", F.struct("typical", "code")).alias("b"))
+    stars = meetings.join(best, "shingle").where("code <> b").select(F.col("code").alias("a"), "b").distinct()
+    for side in ("a", "b"):
+        stars = stars.join(classes.select(F.col("code").alias(side), F.col("n").alias(f"{side}_n"), F.col("bits").alias(f"{side}_bits")), side)
+    near = stored(stars.where(possible("a_n", "a_bits", "b_n", "b_bits")).select("a", "b"), "jaccard-pairs")
+    first = linked(near)
+
+    groups = stored(components(classes.select("code"), first, "code").select("code", F.col("group_id").alias("component")), "jaccard-groups")
+    grouped = meetings.select("shingle", "code").join(groups, "code")
+    apart = grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    still = grouped.join(apart.select("shingle"), "shingle").join(classes.select("code", "n", "bits"), "code")
+    order = ["shingle", "band", "i", "j"]
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = _tiles(stored(still, "jaccard-apart"), percent, tile_rows).repartition(parts, *order).sortWithinPartitions(*order, "side")
+    rest = stored(tiles.mapInPandas(_tile_pairs(percent), "a bigint, b bigint").distinct(), "jaccard-pairs")
+
+    grouped = components(classes.select("code"), first.unionByName(linked(rest)), "code").select("code", "group_id")
+    named = stored(classes.select("code", "first_id").join(grouped, "code"), "jaccard-named")
     heads = named.groupBy("group_id").agg(F.min("first_id").alias("component_id"))
-    known = named.join(heads, "group_id").select("key", "component_id")
-    found = keyed.join(known, "key", "left")
+    known = named.join(heads, "group_id").select("code", "component_id")
     component = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return found.select("doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"))
+    return rows.join(known, "code", "left").select("doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"))
 
 
 def document_similarity(spark: SparkSession, base: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
-
 from dailymart.llm import jaccard_join
 
 
@@ -56,7 +54,7 @@ def made_up_texts(rng, families=12, versions=12):
 
 def as_table(spark, rows):
     docs = [(doc_id, text, b"x", 1) for doc_id, text in rows]
-    return spark.createDataFrame(docs, "doc_id bigint, text string, key binary, n int")
+    return spark.createDataFrame(docs, "doc_id bigint, text string, code binary, n int")
 
 
 def test_components_match_all_pairs(spark):
@@ -69,26 +67,11 @@ def test_components_match_all_pairs(spark):
     assert len({r.component_id for r in got}) < len(texts) / 2
 
 
-def test_links_in_small_tiles_connect_the_same_sets(spark):
-    """Tiles of three sets a side."""
+def test_small_tiles_join_the_same_sets(spark):
     rng = random.Random(7)
-    rows = list(enumerate(made_up_texts(rng, 4, 25)[3:]))
-    texts = as_table(spark, rows).select("doc_id", jaccard_join._sets(4)(F.col("text").cast("binary")).alias("s"))
-    classes = texts.select("doc_id", "s.*").dropDuplicates(["key"]).cache()
-    ids = {bytes(r.key): r.doc_id for r in classes.collect()}
-    root = {i: i for i in ids.values()}
-
-    def find(i):
-        while root[i] != i:
-            i = root[i]
-        return i
-
-    for a, b in jaccard_join.links(classes.drop("doc_id"), tile_rows=3).collect():
-        root[find(ids[bytes(a)])] = find(ids[bytes(b)])
-    expected = {doc_id: head for doc_id, _, head in plain_components(rows)}
-    for i in root:
-        for j in root:
-            assert (find(i) == find(j)) == (expected[i] == expected[j])
+    rows = list(enumerate(made_up_texts(rng, 4, 25)))
+    got = jaccard_join.similar_documents(as_table(spark, rows), tile_rows=3).collect()
+    assert sorted(map(tuple, got)) == sorted(plain_components(rows))
 
 
 def test_empty_table(spark):
