@@ -88,3 +88,9 @@ def latest_export_date(listings: DataFrame):
 def ratio(num: Column, den: Column) -> Column:
     """``num / den`` as a double."""
     return num.cast("double") / den.cast("double")
+
+
+def move_counts(counts: DataFrame, moves: DataFrame) -> DataFrame:
+    """Customers per city after ``moves`` (``city`` and how many came or went); a city left by all has no row."""
+    both = counts.unionByName(moves).groupBy("city").agg(F.sum("nb_customers").alias("nb_customers"))
+    return both.where(F.col("nb_customers") != 0)

@@ -10,7 +10,10 @@ first drop's date) and the date of its newest later drop as ``updated_at``. That
 equals applying the drops one by one in date order, and reading a drop twice or
 out of order gives the same table.
 
-Both merges are one full join of the table with the changes on ``id``.
+``fold_step`` applies accepted drops to a table that remembers which drop each row is from, so
+that drops can come one after the other, late or twice, and give what ``fold_drops`` gives.
+
+All merges are one full join of the table with the changes on ``id``.
 """
 
 from __future__ import annotations
@@ -87,6 +90,36 @@ def fold_drops(companies: DataFrame, accepted: DataFrame) -> DataFrame:
     return _merge(companies.select(*COMPANY_COLUMNS), changes, columns)
 
 
+def fold_start(companies: DataFrame) -> DataFrame:
+    """The companies table before the first drop, as ``fold_step`` continues it."""
+    none = {"drop_date": F.lit(None).cast("date"), "landed_at": F.lit(None).cast("timestamp_ntz")}
+    return companies.select(*COMPANY_COLUMNS).withColumns(none | {"from_start": F.lit(True)})
+
+
+def fold_step(present: DataFrame, accepted: DataFrame) -> DataFrame:
+    """``present`` (from ``fold_start`` or an earlier step) with accepted drops applied.
+
+    ``accepted`` holds ``id, address, city, zip, drop_date, landed_at``. A row keeps the attributes of its
+    newest drop, and of the newest arrival if that drop landed more than once.
+    """
+    newest = F.max_by(F.struct(*COMPANY_ATTRIBUTES, "drop_date", "landed_at"), F.struct("drop_date", "landed_at"))
+    changes = accepted.groupBy("id").agg(newest.alias("_new"), F.min("drop_date").alias("_first"))
+    in_t, in_c = F.col("_in_target"), F.col("_in_changes")
+    new, last = F.col("_new"), F.greatest("drop_date", "_new.drop_date")
+    later = F.col("drop_date").isNull() | (F.struct(new["drop_date"], new["landed_at"]) >= F.struct("drop_date", "landed_at"))
+    of_start = in_t & F.col("from_start")
+    created = F.when(of_start, F.col("created_at")).otherwise(F.least("created_at", "_first"))
+    columns = [
+        "id",
+        *[F.when(in_c & later, new[a]).otherwise(F.col(a)).alias(a) for a in COMPANY_ATTRIBUTES],
+        created.alias("created_at"),
+        F.when(~in_c, F.col("updated_at")).when(of_start | (last > created), last).alias("updated_at"),
+        *[F.when(in_c & later, new[a]).otherwise(F.col(a)).alias(a) for a in ("drop_date", "landed_at")],
+        of_start.alias("from_start"),
+    ]
+    return _merge(present, changes, columns)
+
+
 def inserting_drop(companies: DataFrame, accepted: DataFrame) -> DataFrame:
     """Ids new to the table with the date of the accepted drop that inserts them.
 

@@ -21,6 +21,7 @@ from dailymart.operators.merge import company_versions, fold_drops, inserting_dr
 from dailymart.plans.runs import run_warehouse
 from dailymart.schemas import COMPANIES, COMPANY_ATTRIBUTES, COMPANY_COLUMNS, STAGED_DROP
 from dailymart.session import cut_lineage
+from dailymart.sinks.keyed import KeyedTable
 from dailymart.sinks.warehouse import Warehouse
 from dailymart.sources.drops import normalise_drop, typed_drop_rows
 from dailymart.sources.tables import read_table
@@ -38,6 +39,11 @@ def latest_drop_date(spark: SparkSession, base: str):
     return _norm(spark, base).select(F.max("drop_date")).first()[0]
 
 
+def companies_table(warehouse: Warehouse) -> KeyedTable:
+    """The warehouse's companies, merged by id."""
+    return warehouse.keyed_table(warehouse.raw, "companies", COMPANIES, "id")
+
+
 # -- typing and checks -----------------------------------------------------------
 
 
@@ -150,9 +156,9 @@ def backfill_companies(spark: SparkSession, base: str, warehouse: Warehouse | No
     """
     wh = warehouse or run_warehouse(spark, "backfill_companies")
     load = load_drops(_norm(spark, base), wh)
-    table = wh.ensure_table(wh.raw, "companies", COMPANIES)
-    wh.replace_table(table, fold_drops(read_table(spark, base, "companies"), load.accepted))
-    return wh.read(table)
+    table = companies_table(wh)
+    table.replace(fold_drops(read_table(spark, base, "companies"), load.accepted))
+    return table.read()
 
 
 _FOLD_SQL = """
@@ -276,13 +282,16 @@ class MergeOutcome:
     rows: int
 
 
-def merge_daily_drop(warehouse: Warehouse, companies_table: str, norm: DataFrame, day: dt.date) -> MergeOutcome:
-    """Validate the drop of ``day`` and upsert it into ``companies_table``.
+def merge_daily_drop(warehouse: Warehouse, companies: KeyedTable, norm: DataFrame, day: dt.date) -> MergeOutcome:
+    """Validate the drop of ``day`` and upsert it into ``companies``.
 
     No file for the day changes nothing. A file that breaks any rule is rejected
     whole and the table is left as it was. An accepted file is loaded into the
-    staging table, then merged, and the companies table is rewritten once.
+    staging table, then merged; only buckets that hold its ids are rewritten. Merging
+    the last merged day again starts from the table as that day found it, so repeating a
+    day, or taking up one that broke off, gives what one merge gives.
     """
+    companies.begin(f"{day:%Y-%m-%d}")
     drop = norm.where(F.col("file_name") == F.lit(f"{day:%Y-%m-%d}.csv"))
     verdict = checks.drop_batch_status(drop).collect()
     if not verdict:
@@ -292,8 +301,7 @@ def merge_daily_drop(warehouse: Warehouse, companies_table: str, norm: DataFrame
         return MergeOutcome(found=True, accepted=False, rows=row["n_rows"])
     staging = warehouse.ensure_table(warehouse.raw, "companies_staging", STAGED_DROP)
     warehouse.replace_table(staging, drop.select("id", "address", "city", "zip", "created_at"))
-    merged = upsert(warehouse.read(companies_table), warehouse.read(staging), day)
-    warehouse.replace_table(companies_table, merged)
+    companies.merge(warehouse.read(staging), lambda present, staged: upsert(present, staged, day))
     return MergeOutcome(found=True, accepted=True, rows=row["n_rows"])
 
 
@@ -308,11 +316,11 @@ def companies_daily_merge(
     wh = warehouse or run_warehouse(spark, "companies_daily_merge")
     if day is None:
         day = latest_drop_date(spark, base)
-    table = wh.ensure_table(wh.raw, "companies", COMPANIES)
-    if wh.read(table).isEmpty():
-        wh.replace_table(table, read_table(spark, base, "companies"))
+    table = companies_table(wh)
+    if not table.exists():
+        table.replace(read_table(spark, base, "companies"))
     merge_daily_drop(wh, table, _norm(spark, base), day)
-    return wh.read(table)
+    return table.read()
 
 
 def _merge_sql(day: str, target: str) -> str:

@@ -85,8 +85,8 @@ def _run(spark: SparkSession, base: str, label: str, warehouse: Warehouse | None
     wh = warehouse or run_warehouse(spark, label)
     start = None if quarantine else _companies_before_stream(spark, base)
     tables = prepare_drop_stream(wh, start, with_counts, quarantine)
-    run_drop_stream(wh, stream_table(spark, base, "drop_files"), tables, f"{wh.root}/checkpoints/{label}")
-    return wh, tables
+    run_drop_stream(stream_table(spark, base, "drop_files"), tables, f"{wh.root}/checkpoints/{label}")
+    return tables
 
 
 def stream_company_upsert(spark: SparkSession, base: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -95,14 +95,13 @@ def stream_company_upsert(spark: SparkSession, base: str, warehouse: Warehouse |
     The table before the stream is every accepted daily drop folded into
     ``companies``. Rejected arrivals are recorded with their reason.
     """
-    wh, tables = _run(spark, base, "stream_company_upsert", warehouse)
-    return wh.read(tables.companies)
+    return _run(spark, base, "stream_company_upsert", warehouse).companies()
 
 
 def stream_drop_quarantine(spark: SparkSession, base: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Rejected arrivals with the first reason; each is copied unchanged to the
     run's quarantine folder and never merged."""
-    wh, tables = _run(spark, base, "stream_drop_quarantine", warehouse, quarantine=True)
+    tables = _run(spark, base, "stream_drop_quarantine", warehouse, quarantine=True)
     log = read_log(spark, tables.arrivals_dir)
     return log.where(~F.col("accepted")).select("file_name", "landed_at", "reason")
 
@@ -110,8 +109,7 @@ def stream_drop_quarantine(spark: SparkSession, base: str, warehouse: Warehouse
 def stream_city_customer_counts(spark: SparkSession, base: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Per-city customer counts kept current while drop files land; the counts
     after the last arrival."""
-    wh, tables = _run(spark, base, "stream_city_customer_counts", warehouse, with_counts=True)
-    return wh.read(tables.counts)
+    return _run(spark, base, "stream_city_customer_counts", warehouse, with_counts=True).counts.read()
 
 
 # -- a month of drops at once --------------------------------------------------------

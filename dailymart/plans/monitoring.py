@@ -17,11 +17,11 @@ from pyspark.sql import types as T
 from dailymart.operators import checks, monitoring as ops
 from dailymart.operators.counts import city_mart, distinct_per_city, france, full_join_counts, latest_export_date, of_export
 from dailymart.operators.merge import fold_drops
-from dailymart.plans.companies import _FOLD_SQL, _NORM_CTE, _merge_sql, merge_daily_drop
+from dailymart.plans.companies import _FOLD_SQL, _NORM_CTE, _merge_sql, companies_table, merge_daily_drop
 from dailymart.plans.exports import _PARSE_CTE, latest_export_line_date, refresh_listings
 from dailymart.plans.mart import CITY_MONITORING_SQL
 from dailymart.plans.runs import run_warehouse
-from dailymart.schemas import COMPANIES, LISTING, MONITORING, MONITORING_COLUMNS
+from dailymart.schemas import LISTING, MONITORING, MONITORING_COLUMNS
 from dailymart.session import cut_lineage
 from dailymart.sinks.warehouse import Warehouse
 from dailymart.sources.drops import normalise_drop
@@ -169,6 +169,14 @@ SELECT (SELECT max(export_date) FROM listings), city, nb_listings, nb_customers
 """
 
 
+def load_day(warehouse: Warehouse, tables: dict, export_lines: DataFrame, norm_drops: DataFrame, day: dt.date) -> list[str]:
+    """The first half of a day's run: its export and its drop. Returns what was rejected."""
+    loaded = refresh_listings(warehouse, tables["listings"], export_lines, day, f"{warehouse.root}/landing")
+    outcome = merge_daily_drop(warehouse, tables["companies"], norm_drops, day)
+    problems = [] if loaded else ["export missing or rejected"]
+    return problems + ["drop rejected"] * (outcome.found and not outcome.accepted)
+
+
 def run_day(
     warehouse: Warehouse, tables: dict, export_lines: DataFrame, norm_drops: DataFrame, day: dt.date
 ) -> str | None:
@@ -177,13 +185,10 @@ def run_day(
     Refresh listings from the day's export and merge the day's drop, if there is
     one; a failure of one does not hold up the other. Only when both are good does the
     day get its mart partition, from the tables as they are now. Returns why the run
-    failed, or None.
+    failed, or None. A run that broke off, or one that finished, can be repeated until
+    the next day's begins, and leaves what a single run leaves.
     """
-    loaded = refresh_listings(warehouse, tables["listings"], export_lines, day, f"{warehouse.root}/landing")
-    outcome = merge_daily_drop(warehouse, tables["companies"], norm_drops, day)
-    problems = [] if loaded else ["export missing or rejected"]
-    if outcome.found and not outcome.accepted:
-        problems.append("drop rejected")
+    problems = load_day(warehouse, tables, export_lines, norm_drops, day)
     if problems:
         warehouse.clear_partition(tables["mart"], "snapshot_date", day)
         return ", ".join(problems)
@@ -197,13 +202,13 @@ def _job_tables(spark: SparkSession, base: str, wh: Warehouse, norm: DataFrame,
     with every accepted drop dated before ``first_day`` merged."""
     tables = {
         "listings": wh.ensure_table(wh.raw, "listings", LISTING),
-        "companies": wh.ensure_table(wh.raw, "companies", COMPANIES),
+        "companies": companies_table(wh),
         "mart": ensure_mart(wh),
         "runs": wh.ensure_table(wh.mart, "daily_runs", RUNS, partition_by="run_date"),
     }
-    if wh.read(tables["companies"]).isEmpty():
+    if not tables["companies"].exists():
         earlier = checks.accepted_rows(norm.where(F.col("drop_date") < F.lit(first_day)))
-        wh.replace_table(tables["companies"], fold_drops(read_table(spark, base, "companies"), earlier))
+        tables["companies"].replace(fold_drops(read_table(spark, base, "companies"), earlier))
     return tables
 
 
@@ -223,6 +228,12 @@ def daily_run(spark: SparkSession, base: str, day: dt.date | None = None, wareho
     return _table_rows(wh, tables["mart"]).where(F.col("snapshot_date") == F.lit(day))
 
 
+def _export_days(lines: DataFrame) -> list[dt.date]:
+    """Every calendar day from the first export to the last."""
+    first, last = lines.agg(F.min("export_date"), F.max("export_date")).first()
+    return [first + dt.timedelta(days=n) for n in range((last - first).days + 1)] if first else []
+
+
 def daily_run_catchup(spark: SparkSession, base: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The daily job for every day of ``export_lines`` in order, on the same tables;
     returns the partitions that the runs wrote.
@@ -233,18 +244,43 @@ def daily_run_catchup(spark: SparkSession, base: str, warehouse: Warehouse | Non
     wh = warehouse or run_warehouse(spark, "daily_run_catchup")
     lines = read_table(spark, base, "export_lines")
     norm = normalise_drop(read_table(spark, base, "company_drops"))
-    first, last = lines.agg(F.min("export_date"), F.max("export_date")).first()
-    days = [first + dt.timedelta(days=n) for n in range((last - first).days + 1)] if first else []
-    tables = _job_tables(spark, base, wh, norm, first or dt.date.max)
+    days = _export_days(lines)
+    tables = _job_tables(spark, base, wh, norm, days[0] if days else dt.date.max)
     finished = {r["run_date"] for r in wh.read(tables["runs"]).collect()}  # one row for each day
     for day in days:
         if day not in finished:
-            failure = run_day(wh, tables, lines, norm, day)
-            outcome = spark.createDataFrame([(failure or "ok",)], "outcome string")
-            wh.overwrite_partition(tables["runs"], outcome, "run_date", day)
+            _record(wh, tables, day, run_day(wh, tables, lines, norm, day))
     return _table_rows(wh, tables["mart"]).where(F.col("snapshot_date").isin(days))
 
 
+def _record(wh: Warehouse, tables: dict, day: dt.date, failure: str | None) -> None:
+    outcome = wh.spark.createDataFrame([(failure or "ok",)], "outcome string")
+    wh.overwrite_partition(tables["runs"], outcome, "run_date", day)
+
+
+def daily_run_retries(spark: SparkSession, base: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The daily job for every day of ``export_lines``, each day run three times: the first run breaks
+    off before the mart is written, the second completes, the third repeats the day.
+
+    Returns the companies table, which is as one run of each day leaves it.
+    """
+    wh = warehouse or run_warehouse(spark, "daily_run_retries")
+    lines = read_table(spark, base, "export_lines")
+    norm = normalise_drop(read_table(spark, base, "company_drops"))
+    days = _export_days(lines)
+    tables = _job_tables(spark, base, wh, norm, days[0] if days else dt.date.max)
+    for day in days:
+        load_day(wh, tables, lines, norm, day)
+        for _ in range(2):
+            _record(wh, tables, day, run_day(wh, tables, lines, norm, day))
+    return tables["companies"].read()
+
+
+DAILY_RUN_RETRIES_SQL = f"""
+WITH {_NORM_CTE} {_FOLD_SQL.format(where="WHERE drop_date <= (SELECT max(export_date) FROM export_lines)")}
+"""
+
+
 DAILY_RUN_CATCHUP_SQL = f"""
 WITH {_NORM_CTE}, {_PARSE_CTE},
 days AS (SELECT CAST(unnest(generate_series(min(export_date), max(export_date), INTERVAL 1 DAY)) AS DATE) AS d FROM export_lines),

@@ -3,11 +3,12 @@
 * Namespaces and tables are created if absent and left alone otherwise. A warehouse
   folder outlives its session: a small file beside each table names its current
   version, and a new session's catalog picks the tables up from there.
-* ``replace_table`` writes a new version folder and points the table at it with
+* ``replace_table`` writes a new version and points the table at it with
   ``ALTER TABLE ... SET LOCATION``. A Parquet table cannot be overwritten by a
-  query that reads it (a merge reads the table it rewrites), and readers of the
-  old version are never left with half-written files. The last few versions stay for
-  them; older ones that the same run wrote are removed.
+  query that reads it, and readers of the old version are never left with
+  half-written files. Versions go to a few folders in turn, so the last ones stay for
+  readers, and however many runs and sessions there are, storage stays bounded.
+* ``keyed_table`` gives a table that merges change by key, bucket by bucket.
 * ``overwrite_partition`` replaces one date partition with ``INSERT OVERWRITE ...
   PARTITION``, which also empties the partition when the result is empty; other
   dates are untouched. Rows are sorted by the clustering column so each
@@ -26,11 +27,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dailymart.schemas import ddl
+from dailymart.sinks.keyed import KeyedTable
 from dailymart.sources import paths
 
 #: Names the current version's folder.
 CURRENT = "current-version"
-#: Versions of a table that stay for queries that still read them.
+#: Versions of a table: the current one, and those that queries may still read.
 KEPT_VERSIONS = 3
 
 
@@ -42,7 +44,6 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.raw = raw
         self.mart = mart
-        self._written: dict[str, list[str]] = {}  # versions of each table that this run wrote
 
     # -- namespaces and definitions ---------------------------------------------
     def ensure_namespace(self, db: str) -> None:
@@ -68,31 +69,35 @@ class Warehouse:
                 self.spark.catalog.recoverPartitions(table)
             return table
         known = paths.exists(self.spark, f"{folder}/{CURRENT}")
-        location = paths.read_file(self.spark, f"{folder}/{CURRENT}") if known else self._new_version(db, name)
+        location = paths.read_file(self.spark, f"{folder}/{CURRENT}") if known else f"{folder}/v-0"
         self.spark.sql(f"CREATE TABLE {table} ({ddl(schema)}) USING parquet LOCATION '{location}'")
         return table
 
-    def _new_version(self, db: str, name: str) -> str:
-        stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        return f"{self.root}/{db}/{name}/v-{stamp}-{uuid.uuid4().hex[:8]}"
+    def keyed_table(self, db: str, name: str, schema: T.StructType, key: str) -> KeyedTable:
+        """The table ``name`` that is merged by ``key``; it has no rows until it is first written."""
+        return KeyedTable(self.spark, f"{self.root}/{db}/{name}", schema, key)
+
+    def _next_version(self, db: str, name: str) -> str:
+        """The folder whose turn it is."""
+        folder = f"{self.root}/{db}/{name}"
+        if not paths.exists(self.spark, f"{folder}/{CURRENT}"):
+            return f"{folder}/v-1"  # queries may read the first one, which is empty
+        number = int(paths.read_file(self.spark, f"{folder}/{CURRENT}").rpartition("-")[2])
+        return f"{folder}/v-{(number + 1) % KEPT_VERSIONS}"
 
     # -- reads and writes --------------------------------------------------------
-    def read(self, table: str) -> DataFrame:
-        return self.spark.table(table)
+    def read(self, table: str | KeyedTable) -> DataFrame:
+        return table.read() if isinstance(table, KeyedTable) else self.spark.table(table)
 
     def replace_table(self, table: str, df: DataFrame) -> None:
         """Truncate-and-load: write ``df`` as a new version, then switch to it."""
         db, name = [p.strip("`") for p in table.split(".")]
-        location = self._new_version(db, name)
+        location = self._next_version(db, name)
         columns = self.spark.table(table).columns
-        df.select(*columns).write.mode("errorifexists").parquet(location)
+        df.select(*columns).write.mode("overwrite").parquet(location)
         self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
-        paths.write_file(self.spark, f"{self.root}/{db}/{name}/{CURRENT}", location.encode())
+        paths.replace_file(self.spark, f"{self.root}/{db}/{name}/{CURRENT}", location.encode())
         self.spark.catalog.refreshTable(table)
-        own = self._written.setdefault(table, [])
-        own.append(location)
-        while len(own) > KEPT_VERSIONS:
-            paths.remove_folder(self.spark, own.pop(0))
 
     def overwrite_partition(
         self, table: str, df: DataFrame, column: str, value: _dt.date, cluster_by: str | None = None

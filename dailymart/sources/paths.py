@@ -21,6 +21,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(where) and fs.getFileStatus(where).isDirectory()
 
 
+def file_names(spark: SparkSession, folder: str) -> set[str]:
+    """Names of what lies in a folder; none if there is no such folder."""
+    fs, where = _on(spark, folder)
+    return {f.getPath().getName() for f in fs.listStatus(where)} if fs.exists(where) else set()
+
+
 def write_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a whole file; one that is there is replaced."""
     fs, where = _on(spark, path)
@@ -31,11 +37,22 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> None:
         out.close()
 
 
-def read_file(spark: SparkSession, path: str) -> str:
-    """The text of a small file."""
-    return spark.read.text(path, wholetext=True).first()[0]
+def replace_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a whole file in one step: readers find the old content or the new, even after a crash."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    write_file(spark, f"{path}.next", content)
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    _, old = _on(spark, path)
+    files = hadoop.FileContext.getFileContext(old.toUri(), spark._jsc.hadoopConfiguration())
+    files.rename(hadoop.Path(f"{path}.next"), old, overwrite)
 
 
-def remove_folder(spark: SparkSession, path: str) -> None:
+def read_file(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
     fs, where = _on(spark, path)
-    fs.delete(where, True)
+    stream = fs.open(where)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()

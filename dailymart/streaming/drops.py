@@ -5,18 +5,16 @@ source: a landing folder read whole-file (``read_arrivals``), or a table that
 grows. Each micro-batch is handled by ``foreachBatch`` with the batch operators:
 
 1. parse the bodies and check every arrival (header, then the load rules);
-2. record each arrival's verdict, and the rows of accepted arrivals, under the
-   micro-batch id; re-running a batch after a failure overwrites its own
-   records, so nothing is counted twice;
-3. rebuild the companies table from its starting snapshot and every accepted
-   row so far, with the order-free fold, and switch the table to it;
-4. optionally refresh the per-city customer counts and copy rejected files,
-   byte for byte, to a quarantine folder.
-
-The stream's checkpoint remembers which arrivals were processed; the tables
-remember what they did. A restart resumes with neither a skipped nor a
-re-applied file, and a late or re-landed file gives the same table as files in
-date order, because the fold depends only on the set of accepted rows.
+2. record each arrival's verdict under the micro-batch id;
+3. fold the rows of accepted files into the companies table, which remembers for each
+   row the drop it is from; only buckets that hold ids of the file are rewritten;
+4. optionally move the per-city customer counts by what the file changed, file by
+   file, and copy rejected files, byte for byte, to a quarantine folder.
+
+The work for a file grows with the file, not with the table or with what came before it. The
+stream's checkpoint remembers which arrivals were processed. A batch that broke off runs again
+from the tables as it found them, and a late or re-landed file gives the same table
+as files in date order, because the fold depends only on the set of accepted rows.
 """
 
 from __future__ import annotations
@@ -28,9 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dailymart.operators.checks import first_reason
-from dailymart.operators.counts import distinct_per_city
-from dailymart.operators.merge import fold_drops
-from dailymart.schemas import COMPANIES, DROP_HEADER
+from dailymart.functions import city_key
+from dailymart.operators.counts import distinct_per_city, move_counts
+from dailymart.operators.merge import fold_start, fold_step
+from dailymart.schemas import COMPANIES, COMPANY_COLUMNS, DROP_HEADER
+from dailymart.sinks.keyed import KeyedTable
 from dailymart.sinks.warehouse import Warehouse
 from dailymart.sources.drops import normalise_drop, parse_drop_bodies
 from dailymart.sources.paths import write_file
@@ -48,14 +48,13 @@ ARRIVAL_LOG = T.StructType(
         T.StructField("n_rows", T.LongType()),
     ]
 )
-ACCEPTED_LOG = T.StructType(
+# The companies table with the drop that each row is from.
+FOLDED = T.StructType(
     [
-        T.StructField("id", T.LongType()),
-        T.StructField("address", T.StringType()),
-        T.StructField("city", T.StringType()),
-        T.StructField("zip", T.StringType()),
+        *COMPANIES.fields,
         T.StructField("drop_date", T.DateType()),
         T.StructField("landed_at", T.TimestampNTZType()),
+        T.StructField("from_start", T.BooleanType()),
     ]
 )
 
@@ -114,47 +113,37 @@ def quarantine_files(rejected: DataFrame, root: str) -> None:
 
 @dataclass
 class DropStreamTables:
-    """Where a drop stream keeps its state and results."""
+    """Where a drop stream keeps its results."""
 
-    base: str | None
-    companies: str | None
-    counts: str | None
+    folded: KeyedTable | None
+    counts: KeyedTable | None
     arrivals_dir: str
-    accepted_dir: str
     quarantine_dir: str | None
 
+    def companies(self) -> DataFrame:
+        """The companies table as it is now."""
+        return self.folded.read().select(*COMPANY_COLUMNS)
+
 
 def prepare_drop_stream(
     warehouse: Warehouse, start: DataFrame | None, with_counts: bool = False, quarantine: bool = False
 ) -> DropStreamTables:
     """Create the stream's tables once; ``start`` is the companies table before
-    the first arrival and is kept as the snapshot the fold starts from. Without it,
-    the stream only checks what arrives.
+    the first arrival. Without it, the stream only checks what arrives.
 
-    Preparing again (a restart) keeps the snapshot and the logs and re-derives
-    the companies table from them.
+    Preparing again (a restart) leaves the tables as they are.
     """
-    spark = warehouse.spark
-    base = companies = counts = None
-    if start is not None:
-        base = warehouse.ensure_table(warehouse.raw, "companies_start", COMPANIES)
-        if spark.table(base).isEmpty():
-            warehouse.replace_table(base, start)
-        companies = warehouse.ensure_table(warehouse.raw, "companies", COMPANIES)
-    if with_counts:
-        counts = warehouse.ensure_table(warehouse.mart, "customers_per_city", CITY_COUNTS)
     tables = DropStreamTables(
-        base=base,
-        companies=companies,
-        counts=counts,
+        folded=warehouse.keyed_table(warehouse.raw, "streamed_companies", FOLDED, "id") if start is not None else None,
+        counts=warehouse.keyed_table(warehouse.mart, "customers_per_city", CITY_COUNTS, "city") if with_counts else None,
         arrivals_dir=f"{warehouse.root}/stream/arrivals",
-        accepted_dir=f"{warehouse.root}/stream/accepted",
         quarantine_dir=f"{warehouse.root}/stream/quarantine" if quarantine else None,
     )
-    for path, schema in ((tables.arrivals_dir, ARRIVAL_LOG), (tables.accepted_dir, ACCEPTED_LOG)):
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/batch_id=-1")
-    if companies:
-        rebuild_companies(warehouse, tables)
+    warehouse.spark.createDataFrame([], ARRIVAL_LOG).write.mode("overwrite").parquet(f"{tables.arrivals_dir}/batch_id=-1")
+    if tables.folded and not tables.folded.exists():
+        tables.folded.replace(fold_start(start))
+    if tables.counts and not tables.counts.exists():
+        tables.counts.replace(distinct_per_city(tables.companies(), "nb_customers"))
     return tables
 
 
@@ -162,63 +151,54 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _handle_batch(warehouse: Warehouse, tables: DropStreamTables):
+def _handle_batch(tables: DropStreamTables):
     def handle(batch: DataFrame, batch_id: int) -> None:
         arrivals = batch.select("file_name", "body", "landed_at").persist()
         verdicts, norm = arrival_verdicts(arrivals)
-        verdicts = verdicts.persist()
+        held = [arrivals, verdicts.persist()]
         try:
             verdicts.write.mode("overwrite").parquet(f"{tables.arrivals_dir}/batch_id={batch_id}")
-            good = verdicts.where("accepted").select("file_name", "landed_at")
-            accepted = norm.join(good, ["file_name", "landed_at"], "left_semi").select(
-                "id", "address", "city", "zip", "drop_date", "landed_at"
-            )
             if tables.quarantine_dir:
                 rejected = arrivals.join(verdicts.where(~F.col("accepted")), ["file_name", "landed_at"], "left_semi")
                 quarantine_files(rejected, tables.quarantine_dir)
-            if not tables.companies:
+            if not tables.folded:
                 return
+            good = verdicts.where("accepted AND n_rows > 0").select("file_name", "landed_at")
+            rows = norm.join(good, ["file_name", "landed_at"], "left_semi")
+            rows = rows.select("file_name", "id", "address", "city", "zip", "drop_date", "landed_at").persist()
+            held.append(rows)
+            tables.folded.begin(f"batch {batch_id}")
             if not tables.counts:
-                accepted.write.mode("overwrite").parquet(f"{tables.accepted_dir}/batch_id={batch_id}")
-                if verdicts.where("accepted AND n_rows > 0").limit(1).count():
-                    rebuild_companies(warehouse, tables)
+                tables.folded.merge(rows.drop("file_name"), fold_step)
                 return
-            # The counts follow each accepted file on its own, in order of arrival.
-            files = verdicts.where("accepted AND n_rows > 0").orderBy("landed_at", "file_name").select("file_name", "landed_at").collect()
-            for number, file in enumerate(files):
-                rows = norm.where((F.col("file_name") == file["file_name"]) & (F.col("landed_at") == F.lit(file["landed_at"])))
-                rows = rows.select("id", "address", "city", "zip", "drop_date", "landed_at")
-                rows.write.mode("overwrite").parquet(f"{tables.accepted_dir}/batch_id={batch_id}-{number}")
-                rebuild_companies(warehouse, tables)
+            tables.counts.begin(f"batch {batch_id}")
+            for file in good.orderBy("landed_at", "file_name").collect():  # counts follow each file on its own
+                one = (F.col("file_name") == file["file_name"]) & (F.col("landed_at") == F.lit(file["landed_at"]))
+                fold_with_counts(tables, rows.where(one).drop("file_name"))
         finally:
-            verdicts.unpersist()
-            arrivals.unpersist()
+            for frame in held:
+                frame.unpersist()
 
     return handle
 
 
-def rebuild_companies(warehouse: Warehouse, tables: DropStreamTables) -> None:
-    """The companies table from the start snapshot and every accepted row so far.
+def fold_with_counts(tables: DropStreamTables, rows: DataFrame) -> None:
+    """Fold accepted rows into the companies table and move the counts of the cities that they change."""
+    ids, buckets = rows.select("id"), tables.folded.buckets_of(rows)
+    before = tables.folded.read(buckets)
+    tables.folded.merge(rows, fold_step)
+    after = tables.folded.read(buckets)
 
-    A file that landed twice contributes once per (id, date): the latest landing
-    of that date wins.
-    """
-    spark = warehouse.spark
-    log = read_log(spark, tables.accepted_dir)
-    latest = log.groupBy("id", "drop_date").agg(
-        F.max_by(F.struct("address", "city", "zip"), "landed_at").alias("_v")
-    ).select("id", "_v.address", "_v.city", "_v.zip", "drop_date")
-    warehouse.replace_table(tables.companies, fold_drops(spark.table(tables.base), latest))
-    if tables.counts:
-        counts = distinct_per_city(spark.table(tables.companies), "nb_customers")
-        warehouse.replace_table(tables.counts, counts)
-
-
-def run_drop_stream(
-    warehouse: Warehouse, arrivals: DataFrame, tables: DropStreamTables, checkpoint: str, available_now: bool = True
-):
+    def counted(table: DataFrame, sign: int) -> DataFrame:
+        return table.join(ids, "id", "left_semi").select(city_key(F.col("city")).alias("city"), F.lit(sign).cast("bigint").alias("nb_customers"))
+
+    moves = counted(after, 1).unionByName(counted(before, -1)).groupBy("city").agg(F.sum("nb_customers").alias("nb_customers"))
+    tables.counts.merge(moves.where("nb_customers <> 0"), move_counts)
+
+
+def run_drop_stream(arrivals: DataFrame, tables: DropStreamTables, checkpoint: str, available_now: bool = True):
     """Start the stream; with ``available_now`` it processes what has landed and stops."""
-    writer = arrivals.writeStream.foreachBatch(_handle_batch(warehouse, tables)).option("checkpointLocation", checkpoint)
+    writer = arrivals.writeStream.foreachBatch(_handle_batch(tables)).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     query = writer.start()

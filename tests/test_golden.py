@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dailymart.operators import checks
 from dailymart.operators.merge import fold_drops, upsert
-from dailymart.plans.companies import merge_daily_drop
+from dailymart.plans.companies import companies_table, merge_daily_drop
 from dailymart.plans.monitoring import ensure_mart, run_day
 from dailymart.plans.runs import run_warehouse
 from dailymart.schemas import COMPANIES, LISTING
@@ -60,7 +60,7 @@ def test_three_day_run(spark, drops_dir):
     wh = run_warehouse(spark, "golden")
     tables = {
         "listings": wh.ensure_table(wh.raw, "listings", LISTING),
-        "companies": wh.ensure_table(wh.raw, "companies", COMPANIES),
+        "companies": companies_table(wh),
         "mart": ensure_mart(wh),
     }
     norm = normalise_drop(read_drops(spark, drops_dir))
@@ -71,13 +71,11 @@ def test_three_day_run(spark, drops_dir):
         marts[day] = {tuple(r) for r in rows.select("city", "nb_listings", "nb_customers").collect()}
     assert marts[D1] == MART_D1 and marts[D2] == MART_D1 and marts[D3] == MART_D3
     assert sorted(spark_rows(wh.read(tables["companies"]))) == FINAL
-    # Re-running the third day keeps its mart; the daily merge marks the
-    # drop's ids as updated that day, including the two it first inserted.
+    # Running the third day again changes neither its mart nor the companies.
     assert run_day(wh, tables, _export_lines(spark), norm, D3) is None
     rows = wh.read(tables["mart"]).where(F.col("snapshot_date") == F.lit(D3))
     assert {tuple(r) for r in rows.select("city", "nb_listings", "nb_customers").collect()} == MART_D3
-    replayed = sorted(spark_rows(wh.read(tables["companies"])))
-    assert [r[5] for r in replayed] == [None, D3, None, D3, D3]
+    assert sorted(spark_rows(wh.read(tables["companies"]))) == FINAL
 
 
 def test_replaying_a_drop_through_the_merge_sets_updated_at(spark, drops_dir):
@@ -110,8 +108,8 @@ def test_reader_keeps_padding_quotes_and_text_zip(spark, drops_dir):
 
 def test_rejected_drop_leaves_the_table_unchanged(spark, scratch):
     wh = run_warehouse(spark, "golden-reject")
-    table = wh.ensure_table(wh.raw, "companies", COMPANIES)
-    wh.replace_table(table, spark.createDataFrame(FINAL, COMPANIES))
+    table = companies_table(wh)
+    table.replace(spark.createDataFrame(FINAL, COMPANIES))
     # Invented bad drops: an id twice, a short date, an empty id, a non-integer id.
     for body in (
         "id,address,city,zip,created_at\n1,a,b,c,2024-03-05\n1,a,b,c,2024-03-05\n",

@@ -3,10 +3,11 @@ import datetime as dt
 import io
 import os
 import time
+from collections import Counter
 
 from dailymart.plans import drop_files
 from dailymart.plans.runs import lasting_warehouse, run_warehouse
-from dailymart.sinks.warehouse import KEPT_VERSIONS, Warehouse
+from dailymart.sinks.warehouse import Warehouse
 from dailymart.sources.tables import read_table
 from dailymart.streaming.drops import prepare_drop_stream, read_arrivals, read_log, run_drop_stream
 from dailymart.functions.text import NULL_MARKERS
@@ -104,8 +105,8 @@ def test_restart_neither_skips_nor_reapplies(spark, scratch):
     wh = run_warehouse(spark, "restart-test")
     checkpoint = os.path.join(scratch, "checkpoint")
     tables = prepare_drop_stream(wh, start, with_counts=True, quarantine=True)
-    run_drop_stream(wh, read_arrivals(spark, landing), tables, checkpoint)
-    first = sorted(spark_rows(wh.read(tables.companies)))
+    run_drop_stream(read_arrivals(spark, landing), tables, checkpoint)
+    first = sorted(spark_rows(tables.companies()))
     assert first == [
         (1, "9 Rue B", "Lyon", "69001", dt.date(2023, 5, 1), dt.date(2024, 4, 5)),
         (2, "2 Rue C", None, "06000", dt.date(2024, 4, 5), None),
@@ -113,15 +114,14 @@ def test_restart_neither_skips_nor_reapplies(spark, scratch):
     _land(landing, "2024-04-03.csv", d3, dt.datetime(2024, 4, 7, 9))
     _land(landing, "2024-04-05.csv", d5, dt.datetime(2024, 4, 8, 9))
     tables = prepare_drop_stream(wh, start, with_counts=True, quarantine=True)
-    run_drop_stream(wh, read_arrivals(spark, landing), tables, checkpoint)
-    final = sorted(spark_rows(wh.read(tables.companies)))
+    run_drop_stream(read_arrivals(spark, landing), tables, checkpoint)
+    final = sorted(spark_rows(tables.companies()))
     expected = _replay(spark_rows(start), [("2024-04-05.csv", d5), ("2024-04-06.csv", bad), ("2024-04-03.csv", d3), ("2024-04-05.csv", d5)])
     assert final == expected
     log = read_log(spark, tables.arrivals_dir)
     assert log.count() == 4
     assert [r["reason"] for r in log.where("NOT accepted").collect()] == ["wrong_date"]
-    versions = [d for d in os.listdir(os.path.join(wh.root, wh.raw, "companies")) if d.startswith("v-")]
-    assert 1 <= len(versions) <= KEPT_VERSIONS
+    assert sorted(spark_rows(tables.counts.read()), key=str) == sorted(Counter(r[2] and r[2].upper() for r in expected).items(), key=str)
     copies = [os.path.join(d, f) for d, _, fs in os.walk(tables.quarantine_dir) for f in fs if f.endswith(".csv")]
     assert len(copies) == 1 and open(copies[0], encoding="utf-8").read() == bad
 
@@ -187,10 +187,10 @@ def test_rejections_are_set_aside_on_any_path_and_later_files_go_on(spark, scrat
     start = spark.createDataFrame([], "id bigint, address string, city string, zip string, created_at date, updated_at date")
     tables = prepare_drop_stream(wh, start, with_counts=True, quarantine=True)
     stream = spark.readStream.schema(spark.read.parquet(landing).schema).parquet(landing)
-    run_drop_stream(wh, stream, tables, f"file:{scratch}/checkpoint")
+    run_drop_stream(stream, tables, f"file:{scratch}/checkpoint")
     log = {r["file_name"][8:10]: r["reason"] for r in read_log(spark, tables.arrivals_dir).collect()}
     assert log == {"01": "wrong_date", "02": "header", "03": "required", "04": "not_integer", "05": "duplicate", "06": "wrong_date", "07": None}
-    assert spark_rows(wh.read(tables.counts)) == [("LYON", 1)]
+    assert spark_rows(tables.counts.read()) == [("LYON", 1)]
     folder = os.path.join(scratch, "warehouse", "stream", "quarantine")
     copies = {f[8:10]: open(os.path.join(d, f), encoding="utf-8", newline="").read() for d, _, fs in os.walk(folder) for f in fs if f.endswith(".csv")}
     assert copies == {f"{n:02}": bodies[n] for n in range(1, 7)}
