@@ -8,7 +8,7 @@ arrival: file name, whole body, landing time) and, for the streams, the
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,11 +18,12 @@ from dailymart.functions import file_date
 from dailymart.operators import checks
 from dailymart.operators.merge import fold_drops
 from dailymart.operators.monitoring import customers_per_city_over_time
+from dailymart.plans.companies import companies_table
 from dailymart.plans.runs import run_warehouse
-from dailymart.schemas import COMPANIES, DROP_HEADER
+from dailymart.schemas import COMPANY_COLUMNS, DROP_HEADER
 from dailymart.session import cut_lineage
 from dailymart.sinks.warehouse import Warehouse
-from dailymart.sources.drops import normalise_drop, parse_drop_bodies, read_daily_drop, records_of
+from dailymart.sources.drops import drop_headers, lacks_columns, normalise_drop, parse_drop_bodies, read_drops, records_of
 from dailymart.sources.paths import write_file
 from dailymart.sources.tables import read_table, stream_table
 from dailymart.streaming.drops import prepare_drop_stream, read_log, run_drop_stream
@@ -136,6 +137,37 @@ def fill_drop_folder(arrivals: DataFrame, folder: str) -> None:
         write_file(arrivals.sparkSession, f"{folder}/{row['file_name']}", row["body"].encode())
 
 
+@dataclass
+class FolderDrops:
+    """Rows of the stored daily drops and of those in a folder, with the verdict on each file."""
+
+    norm: DataFrame
+    status: DataFrame
+
+    def accepted(self, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+        """Rows of accepted files, dated ``first`` to ``last``."""
+        rows = checks.accepted_rows(self.norm, self.status)
+        rows = rows if first is None else rows.where(F.col("drop_date") >= F.lit(first))
+        return rows if last is None else rows.where(F.col("drop_date") <= F.lit(last))
+
+
+def load_folder(wh: Warehouse, earlier: DataFrame, folder: str, first: dt.date, last: dt.date, since: dt.date) -> FolderDrops:
+    """Read the drops in ``folder`` dated ``first`` to ``last`` after the ``earlier`` ones.
+
+    Files from ``since`` on that lack a column or break a load rule are listed in ``drop_rejections``.
+    """
+    spark = wh.spark
+    headers = drop_headers(spark, folder, first, last)
+    unreadable = [(name, None) for name, header in headers.items() if lacks_columns(header) and name >= f"{since:%Y-%m-%d}"]
+    drops = read_drops(spark, folder, headers={n: h for n, h in headers.items() if not lacks_columns(h)})
+    norm = cut_lineage(normalise_drop(earlier.select("file_name", *DROP_HEADER).unionByName(drops)))
+    status = cut_lineage(checks.drop_batch_status(norm))
+    broken = status.where(~F.col("accepted") & (F.col("drop_date") >= F.lit(since))).select("file_name", "violating_rows")
+    rejections = wh.ensure_table(wh.raw, "drop_rejections", REJECTIONS)
+    wh.replace_table(rejections, broken.unionByName(spark.createDataFrame(unreadable, REJECTIONS)))
+    return FolderDrops(norm, status)
+
+
 def drop_folder_merge(spark: SparkSession, base: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Read a month of daily CSV drops from a shared folder and merge the accepted
     ones into companies; returns the table.
@@ -147,24 +179,39 @@ def drop_folder_merge(spark: SparkSession, base: str, warehouse: Warehouse | Non
     folder = f"{wh.root}/drops"
     fill_drop_folder(read_table(spark, base, "drop_files"), folder)
     first, last = _month(spark, base)
-    drops, unreadable = [], []
-    for n in range((last - first).days + 1):
-        day = first + dt.timedelta(days=n)
-        try:
-            drop = read_daily_drop(spark, folder, day)
-        except ValueError:
-            unreadable.append((f"{day:%Y-%m-%d}.csv", None))
-            continue
-        drops += [drop] if drop is not None else []
-    earlier = read_table(spark, base, "company_drops").select("file_name", *DROP_HEADER)
-    norm = cut_lineage(normalise_drop(reduce(DataFrame.unionByName, drops, earlier)))
-    status = checks.drop_batch_status(norm)
-    broken = status.where(~F.col("accepted") & (F.col("drop_date") >= F.lit(first))).select("file_name", "violating_rows")
-    rejections = wh.ensure_table(wh.raw, "drop_rejections", REJECTIONS)
-    wh.replace_table(rejections, broken.unionByName(spark.createDataFrame(unreadable, REJECTIONS)))
-    table = wh.ensure_table(wh.raw, "companies", COMPANIES)
-    wh.replace_table(table, fold_drops(read_table(spark, base, "companies"), checks.accepted_rows(norm, status)))
-    return wh.read(table)
+    drops = load_folder(wh, read_table(spark, base, "company_drops"), folder, first, last, since=first)
+    table = companies_table(wh)
+    table.replace(fold_drops(read_table(spark, base, "companies"), drops.accepted()))
+    return table.read()
+
+
+def company_change_feed(
+    spark: SparkSession,
+    base: str,
+    start: dt.date = dt.date(2024, 4, 8),
+    end: dt.date = dt.date(2024, 4, 21),
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """What the drops dated ``start`` to ``end`` changed in companies, for a system that keeps a copy.
+
+    One row for each company that is new (``insert``) or differs (``update``), as it stands after the
+    last of these drops; writing the rows over the copy by id brings it up to date. Only companies
+    in these drops are looked at. Rejected files of the range are listed in ``drop_rejections``.
+    """
+    wh = warehouse or run_warehouse(spark, "company_change_feed")
+    folder = f"{wh.root}/drops"
+    fill_drop_folder(read_table(spark, base, "drop_files"), folder)
+    first, _ = _month(spark, base)
+    drops = load_folder(wh, read_table(spark, base, "company_drops"), folder, min(first, start), end, since=start)
+    changes = drops.accepted(first=start)
+    ids = changes.select("id").distinct()
+    known, earlier = (df.join(ids, "id", "left_semi") for df in (read_table(spark, base, "companies"), drops.accepted(last=start - dt.timedelta(days=1))))
+    before = cut_lineage(fold_drops(known, earlier))
+    after = fold_drops(before, changes)
+    old = before.select("id", F.struct(*COMPANY_COLUMNS[1:]).alias("_old"))
+    both = after.join(old, "id", "left").where(~F.col("_old").eqNullSafe(F.struct(*COMPANY_COLUMNS[1:])))
+    change = F.when(F.col("_old").isNull(), "insert").otherwise("update").alias("change")
+    return both.select("id", change, *COMPANY_COLUMNS[1:])
 
 
 def late_drop_corrections(spark: SparkSession, base: str) -> DataFrame:

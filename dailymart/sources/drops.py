@@ -2,7 +2,8 @@
 
 Three ways in, all ending in the same text columns:
 
-* ``read_daily_drop`` / ``read_drops`` read the files with Spark's CSV reader.
+* ``read_daily_drop`` / ``read_drops`` read the files of a day or a range of days with
+  Spark's CSV reader. Headers are read first; files with the same header share one scan.
 * ``parse_drop_bodies`` parses whole file bodies held in a column (a landing
   table, or a stream of arrivals) with Python's RFC 4180 reader, one body per
   row, inside ``mapInPandas``.
@@ -18,7 +19,6 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,7 +31,7 @@ from dailymart.functions import (
     iso_date_text,
     null_markers_to_null,
 )
-from dailymart.schemas import DROP_HEADER
+from dailymart.schemas import DROP_HEADER, RAW_DROP
 
 # Code here runs inside Python workers; ship it by value so executors need
 # not have this package installed.
@@ -53,52 +53,56 @@ def _csv_reader(spark: SparkSession):
     )
 
 
-def _by_name(df: DataFrame) -> DataFrame:
-    missing = [c for c in DROP_HEADER if c not in df.columns]
-    if missing:
-        raise ValueError(f"drop lacks columns {missing}")
-    return df.select(
-        F.col("_metadata.file_name").alias("file_name"), *[F.col(c).cast("string") for c in DROP_HEADER]
-    )
+def drop_headers(spark: SparkSession, root: str, start=None, end=None) -> dict[str, list[str]]:
+    """The header fields of every drop under ``root`` dated ``start`` to ``end``, by file name.
 
+    There is one file a day, so the names and headers are few. Days without a file are no
+    error; a missing ``root`` is.
+    """
+    files = spark.read.text(root, wholetext=True, pathGlobFilter="*.csv")
+    day = file_date(F.col("file_name"))
+    first_line = F.split(F.regexp_replace("value", "^\ufeff", ""), "\r?\n", 2)[0]
+    found = files.select(F.col("_metadata.file_name").alias("file_name"), first_line.alias("header")).where(day.isNotNull())
+    if start is not None:
+        found = found.where(day >= F.lit(start))
+    if end is not None:
+        found = found.where(day <= F.lit(end))
+    return {row["file_name"]: next(csv.reader([row["header"]]), []) for row in found.collect()}
 
-def read_daily_drop(spark: SparkSession, root: str, day) -> DataFrame | None:
-    """The drop for ``day`` under ``root``, by header name; None if there is no file.
 
-    A missing file for the day is not an error. A missing ``root`` is.
+def lacks_columns(header: list[str]) -> bool:
+    return not set(DROP_HEADER) <= set(header)
+
+
+def read_drops(spark: SparkSession, root: str, start=None, end=None, headers: dict[str, list[str]] | None = None) -> DataFrame:
+    """Every drop under ``root`` dated ``start`` to ``end`` (or those in ``headers``), as text.
+
+    Columns are bound by their place in each file's own header, so their order, extra columns and
+    names that differ in case only don't matter. Files that lack a column make the read fail.
     """
-    name = f"{day:%Y-%m-%d}.csv"
-    reader = _csv_reader(spark).option("pathGlobFilter", name)
-    try:
-        df = reader.csv(root)
-    except AnalysisException as exc:
-        if exc.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return None
-        raise
-    return _by_name(df)
+    if headers is None:
+        headers = drop_headers(spark, root, start, end)
+    if lacking := sorted(name for name, header in headers.items() if lacks_columns(header)):
+        raise ValueError(f"columns are missing in {lacking}")
+    alike: dict[tuple[str, ...], list[str]] = {}
+    for name, header in sorted(headers.items()):
+        alike.setdefault(tuple(header), []).append(f"{root.rstrip('/')}/{name}")
+    drops = spark.createDataFrame([], RAW_DROP)
+    for header, files in alike.items():
+        places = T.StructType([T.StructField(f"_{n}", T.StringType()) for n in range(len(header))])
+        rows = _csv_reader(spark).schema(places).csv(files)
+        columns = [F.col(f"_{header.index(c)}").alias(c) for c in DROP_HEADER]
+        drops = drops.unionByName(rows.select(F.col("_metadata.file_name").alias("file_name"), *columns))
+    return drops
 
 
-def read_drops(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
-    """Every drop under ``root`` (optionally dated ``start``..``end``), as text.
+def read_daily_drop(spark: SparkSession, root: str, day) -> DataFrame | None:
+    """The drop for ``day`` under ``root``; None if there is no file.
 
-    A fixed five-column header is required; a file whose header differs makes
-    the read fail rather than bind columns by position.
+    A missing file for the day is not an error. A missing ``root`` is.
     """
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in DROP_HEADER])
-    df = (
-        _csv_reader(spark)
-        .schema(schema)
-        .option("enforceSchema", False)
-        .option("pathGlobFilter", "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9].csv")
-        .csv(root)
-    )
-    df = df.select(F.col("_metadata.file_name").alias("file_name"), *DROP_HEADER)
-    day = file_date(F.col("file_name"))
-    if start is not None:
-        df = df.where(day >= F.lit(start))
-    if end is not None:
-        df = df.where(day <= F.lit(end))
-    return df
+    headers = drop_headers(spark, root, day, day)
+    return read_drops(spark, root, headers=headers) if headers else None
 
 
 def normalise_drop(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -8,8 +8,8 @@ grows. Each micro-batch is handled by ``foreachBatch`` with the batch operators:
 2. record each arrival's verdict under the micro-batch id;
 3. fold the rows of accepted files into the companies table, which remembers for each
    row the drop it is from; only buckets that hold ids of the file are rewritten;
-4. optionally move the per-city customer counts by what the file changed, file by
-   file, and copy rejected files, byte for byte, to a quarantine folder.
+4. optionally move the per-city customer counts by what the batch changed (``read_arrivals``
+   gives one file to a batch), and copy rejected files, byte for byte, to a quarantine folder.
 
 The work for a file grows with the file, not with the table or with what came before it. The
 stream's checkpoint remembers which arrivals were processed. A batch that broke off runs again
@@ -164,17 +164,15 @@ def _handle_batch(tables: DropStreamTables):
             if not tables.folded:
                 return
             good = verdicts.where("accepted AND n_rows > 0").select("file_name", "landed_at")
-            rows = norm.join(good, ["file_name", "landed_at"], "left_semi")
-            rows = rows.select("file_name", "id", "address", "city", "zip", "drop_date", "landed_at").persist()
+            rows = norm.join(F.broadcast(good), ["file_name", "landed_at"], "left_semi")  # one row for each file
+            rows = rows.select("id", "address", "city", "zip", "drop_date", "landed_at").persist()
             held.append(rows)
             tables.folded.begin(f"batch {batch_id}")
             if not tables.counts:
-                tables.folded.merge(rows.drop("file_name"), fold_step)
+                tables.folded.merge(rows, fold_step)
                 return
             tables.counts.begin(f"batch {batch_id}")
-            for file in good.orderBy("landed_at", "file_name").collect():  # counts follow each file on its own
-                one = (F.col("file_name") == file["file_name"]) & (F.col("landed_at") == F.lit(file["landed_at"]))
-                fold_with_counts(tables, rows.where(one).drop("file_name"))
+            fold_with_counts(tables, rows)
         finally:
             for frame in held:
                 frame.unpersist()

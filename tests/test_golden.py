@@ -136,16 +136,24 @@ def test_partition_write_replaces_only_its_day(spark):
     assert got == [(D2, "D")]
 
 
-def test_range_read_refuses_reordered_headers_and_day_read_takes_names(spark, scratch):
+def test_drops_are_read_by_each_files_own_header(spark, scratch):
     folder = os.path.join(scratch, "reordered")
     os.makedirs(folder)
-    # Invented drop with its columns in another order and an extra one.
-    with open(os.path.join(folder, "2024-03-05.csv"), "w", encoding="utf-8") as f:
-        f.write("created_at,id,city,zip,address,source\n2024-03-05,7,Lyon,69001,1 Rue A,portal\n")
+    # Invented drops: columns in another order and an extra one, two columns that differ in case, a missing column.
+    bodies = {
+        "2024-03-05": "created_at,id,city,zip,address,source\n2024-03-05,7,Lyon,69001,1 Rue A,portal\n",
+        "2024-03-06": "\ufeffid,City,city,address,zip,created_at\r\n8,old,Nice,\"2, Rue B\",,2024-03-06\r\n",
+        "2024-03-07": "id,city\n9,Brest\n",
+    }
+    for day, body in bodies.items():
+        with open(os.path.join(folder, f"{day}.csv"), "w", encoding="utf-8", newline="") as f:
+            f.write(body)
     row = read_daily_drop(spark, folder, dt.date(2024, 3, 5)).first()
-    assert (row["id"], row["address"], row["city"], row["zip"], row["created_at"]) == ("7", "1 Rue A", "Lyon", "69001", "2024-03-05")
-    with pytest.raises(Exception):
-        read_drops(spark, folder).collect()
+    assert tuple(row) == ("2024-03-05.csv", "7", "1 Rue A", "Lyon", "69001", "2024-03-05")
+    rows = sorted(map(tuple, read_drops(spark, folder, end=dt.date(2024, 3, 6)).collect()))
+    assert rows == [tuple(row), ("2024-03-06.csv", "8", "2, Rue B", "Nice", None, "2024-03-06")]
+    with pytest.raises(ValueError, match="2024-03-07"):
+        read_drops(spark, folder)
 
 
 def test_missing_drop_folder_is_an_error(spark, scratch):

@@ -56,6 +56,16 @@ def test_folder_merge_equals_a_replay(spark, base):
     assert sorted(spark_rows(drop_files.drop_folder_merge(spark, base))) == expected
 
 
+def test_change_feed_brings_a_copy_up_to_date(spark, base):
+    start = spark_rows(drop_files._companies_before_stream(spark, base))
+    files = newest(read_table(spark, base, "drop_files").collect())
+    before, after = (merged(start, files, dt.date(2024, 4, day)) for day in (7, 21))
+    feed = spark_rows(drop_files.company_change_feed(spark, base))
+    expected = [(k, "update" if k in before else "insert", *v[1:]) for k, v in after.items() if before.get(k) != v]
+    assert sorted(feed) == sorted(expected) and feed
+    assert before | {k: [k, *row] for k, _, *row in feed} == after
+
+
 def test_late_corrections_equal_two_replays(spark, base):
     start = spark_rows(drop_files._companies_before_stream(spark, base))
     rows = read_table(spark, base, "drop_files").collect()
