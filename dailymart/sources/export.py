@@ -3,8 +3,8 @@
 Each line is parsed once with ``from_json`` into string leaves, so a quoted
 ``"12"`` and a JSON number ``12`` both arrive as text and convert the same way;
 a nested ``coordinates`` object arrives as its JSON text and is parsed again.
-The parser reads a line as the inside of an array, which must then have one
-element: text after the object, or a second object, makes the line invalid.
+The parser reads a line as the first element of an array, whose second one is an end mark with
+the line's own hash. Both must be found: text after the object, or a second object, makes the line invalid.
 Conversions that fail give NULL and are flagged. All of it is JVM-side.
 
 Flags per line:
@@ -18,6 +18,7 @@ Flags per line:
 from __future__ import annotations
 
 import json
+import re
 import sys
 from collections import Counter
 
@@ -37,7 +38,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _CORRUPT = "_corrupt_line"
 
 # Every key read as text.
-_TEXT_SCHEMA = T.ArrayType(T.StructType([T.StructField(f.name, T.StringType()) for f in LISTING.fields]))
+_TEXT_SCHEMA = T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in (*[f.name for f in LISTING.fields], "_end")]))
 # Tells a nested object from a string that holds the text of one.
 _COORD_KIND = T.StructType([T.StructField("coordinates", T.StructType([T.StructField("lon", T.StringType())]))])
 _COORD_TEXT = T.StructType(
@@ -70,11 +71,14 @@ def parse_export_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str
     (``_once``): a filter on the flags is then pushed down only as far as the
     parsed value, instead of being rewritten into copies of the parse.
     """
-    strict = {"allowSingleQuotes": "false"}
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, **strict}
     names = [f.name for f in LISTING.fields]
-    parsed = lines.select(*keep, F.col(line_col).alias("line"), _once(F.from_json(F.concat(F.lit("["), F.col(line_col), F.lit("]")), _TEXT_SCHEMA, strict)).alias("_a"))
-    parsed = parsed.select(*keep, "line", F.when(F.size("_a") == 1, F.col("_a")[0]).alias("_j"))
+    end = F.xxhash64(line_col).cast("string")
+    marked = F.concat(F.lit("["), F.col(line_col), F.lit(',{"_end":"'), end, F.lit('"}]'))
+    parsed = lines.select(*keep, F.col(line_col).alias("line"), _once(F.from_json(marked, _TEXT_SCHEMA, strict)).alias("_a"))
+    whole = (F.size("_a") == 2) & (F.get("_a", F.lit(1))["_end"] == F.xxhash64("line").cast("string"))
+    parsed = parsed.select(*keep, "line", F.when(whole, F.col("_a")[0]).alias("_j"))
     quoted = F.col("line").rlike(r'"coordinates"\s*:\s*"') & F.from_json("line", _COORD_KIND, strict)["coordinates"].isNull()
     leaves = parsed.select(
         *keep,
@@ -155,6 +159,22 @@ def _refuse(constant: str):
     raise ValueError(f"{constant} is no JSON")
 
 
+def _emptied(line: str) -> str:
+    """An object's text with every nested object and array emptied."""
+    masked = re.sub(r'"(?:[^"\\]|\\.)*"', lambda text: "_" * len(text[0]), line)
+    depth, begin, kept = 0, 0, []
+    for bracket in re.finditer(r"[\[{\]}]", masked):
+        if bracket[0] in "[{":
+            depth += 1
+            if depth == 2:
+                kept.append(line[begin : bracket.end()])
+        else:
+            if depth == 2:
+                begin = bracket.start()
+            depth -= 1
+    return "".join([*kept, line[begin:]])
+
+
 _JSON_TYPES = {str: "string", int: "integer", float: "number", bool: "boolean", type(None): "null", _Pairs: "object", list: "array"}
 
 
@@ -165,7 +185,10 @@ def _key_types(batches):
         counts = Counter()
         for day, line in zip(batch["export_date"], batch["line"]):
             try:
-                pairs = decoder.decode(line)
+                try:
+                    pairs = decoder.decode(line)
+                except RecursionError:  # a value is nested too deep for Python, but its key counts
+                    pairs = decoder.decode(_emptied(line))
             except ValueError:
                 continue
             if isinstance(pairs, _Pairs):

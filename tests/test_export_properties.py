@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from dailymart.schemas import LISTING
-from dailymart.sources.export import parse_export_lines, refusal_reason
+from dailymart.sources.export import key_types, parse_export_lines, refusal_reason
 
 INTS = {f.name for f in LISTING.fields if f.dataType.simpleString() == "bigint"}
 DOUBLES = {f.name for f in LISTING.fields if f.dataType.simpleString() == "double"}
@@ -106,3 +106,22 @@ def test_refusal_reasons_match(spark, batch):
     got = {r["n"]: r["reason"] for r in parse_export_lines(df, keep=("n",)).select("n", refusal_reason().alias("reason")).collect()}
     for i, line in enumerate(batch):
         assert got[i] == expected_reason(line), line
+
+
+def test_only_one_whole_object_is_a_line(spark):
+    # Invented lines that hold an object, but not only one.
+    good = '{"id":1,"host_id":2}'
+    broken = [good + tail for tail in ("] trailing", "]]]", "]", ",{}", " x", "}", ',{"_end":"1"}')]
+    broken += ['{"id":1,"host_id":2,"x":NaN}', '{"id":1,"host_id":2,"x":-Infinity}', "{'id':1,'host_id':2}", f"[{good}]", "", "null", good[:-1]]
+    whole = [good, f"  {good} ", '{"id":1,"host_id":2,"_end":"1","x":{"y":[1]}}']
+    df = spark.createDataFrame([(line,) for line in broken + whole], "line string")
+    valid = {r["line"] for r in parse_export_lines(df, keep=()).where("valid").collect()}
+    assert valid == set(whole)
+
+
+def test_keys_of_a_deeply_nested_line_count(spark):
+    # Invented line whose value is nested deeper than Python reads.
+    line = '{"id":1,"a":' + "[" * 200_000 + '"]"' + "]" * 200_000 + ',"b":{"c":"}"},"d":"x"}'
+    df = spark.createDataFrame([(dt.date(2024, 3, 29), line)], "export_date date, line string")
+    found = {r["key"]: r["json_type"] for r in key_types(df).collect() if r["json_type"] != "missing"}
+    assert found == {"id": "integer", "a": "array", "b": "object", "d": "string"}
