@@ -40,12 +40,13 @@ ORC_OPTIONS = {
     "orc.row.index.stride": "10000",
     "orc.bloom.filter.columns": "doc_id",
     "orc.bloom.filter.fpp": "0.01",
+    "maxRecordsPerFile": "0",  # ids are counted by task, so each task has to write one file
 }
 
 
 def _ends_in_letter_or_digit(word: bytes) -> bool:
     """Whether a mark after ``word`` is a piece of its own; after another mark, both are one piece."""
-    return word[-1:].isalnum() or (word[-1:] > b"\x7f" and word.decode()[-1].isalnum())
+    return word[-1:].isalnum() or (word[-1:] > b"\x7f" and word.decode().lower()[-1].isalnum())
 
 
 class WordEncoder:

@@ -31,6 +31,13 @@ def test_files_hold_the_library_ids_in_order(spark, scratch):
     assert len(found) == len(rows)
     assert token_files.read_token_ids(spark, path).where("doc_id = 20001").count() == 1
 
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "7")
+    try:
+        token_files.write_token_ids(docs, f"{scratch}/short")
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    assert {r.doc_id: r.start for r in token_files.read_token_ids(spark, f"{scratch}/short").collect()} == {k: r.start for k, r in found.items()}
+
 
 def test_repeated_rows_null_ids_and_empty_tables(spark, scratch):
     docs = spark.createDataFrame([(3, "b a"), (3, "b a"), (None, "c")], "doc_id bigint, text string")
@@ -44,7 +51,7 @@ def test_repeated_rows_null_ids_and_empty_tables(spark, scratch):
 def test_marks_after_words_that_an_earlier_batch_held():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE), encoding="utf-8") as file:
         encoder = token_files.WordEncoder(file.read())
-    stems = ["(foo)", "etc.", "wait..", '"so"', "it's", "é", "12", "x²", "漢字", "a-", "…"]
+    stems = ["(foo)", "etc.", "wait..", '"so"', "it's", "é", "12", "x²", "漢字", "a-", "…", "BELEDİYESİ", "İ"]
     for texts in (stems, [s + "." for s in stems], [s + "," for s in stems], [s + ".," for s in stems]):
         ids, starts = encoder.encode([t.encode() for t in texts], token_files.END_ID)
         found = [ids[a:b].tolist() for a, b in zip(starts[:-1], starts[1:])]
