@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dailymart.functions import city_key, week_start
 from dailymart.operators import checks
@@ -44,6 +45,20 @@ def companies_table(warehouse: Warehouse) -> KeyedTable:
     return warehouse.keyed_table(warehouse.raw, "companies", COMPANIES, "id")
 
 
+#: Drops that were taken back after they had been merged.
+WITHDRAWN = T.StructType([T.StructField("file_name", T.StringType())])
+
+
+def withdrawn_table(warehouse: Warehouse) -> str:
+    return warehouse.ensure_table(warehouse.raw, "withdrawn_drops", WITHDRAWN)
+
+
+def standing_drops(warehouse: Warehouse, norm: DataFrame) -> DataFrame:
+    """Rows of all drops but those withdrawn."""
+    withdrawn = F.broadcast(warehouse.read(withdrawn_table(warehouse)))  # one row for each withdrawn day
+    return norm.join(withdrawn, "file_name", "left_anti")
+
+
 # -- typing and checks -----------------------------------------------------------
 
 
@@ -149,13 +164,13 @@ def _companies_after(spark: SparkSession, base: str, until=None, before=None) ->
 
 
 def backfill_companies(spark: SparkSession, base: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Fold every accepted drop into the companies table, skipping rejected ones.
+    """Fold every accepted drop into the companies table, skipping rejected and withdrawn ones.
 
     Writes the verdict of each drop (``drop_status``) and the companies table
     once, and returns the table.
     """
     wh = warehouse or run_warehouse(spark, "backfill_companies")
-    load = load_drops(_norm(spark, base), wh)
+    load = load_drops(standing_drops(wh, _norm(spark, base)), wh)
     table = companies_table(wh)
     table.replace(fold_drops(read_table(spark, base, "companies"), load.accepted))
     return table.read()

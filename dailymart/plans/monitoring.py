@@ -17,7 +17,17 @@ from pyspark.sql import types as T
 from dailymart.operators import checks, monitoring as ops
 from dailymart.operators.counts import city_mart, distinct_per_city, france, full_join_counts, latest_export_date, of_export
 from dailymart.operators.merge import fold_drops
-from dailymart.plans.companies import _FOLD_SQL, _NORM_CTE, _merge_sql, companies_table, merge_daily_drop
+from dailymart.plans.companies import (
+    _FOLD_SQL,
+    _NORM_CTE,
+    WITHDRAWN,
+    _merge_sql,
+    backfill_companies,
+    companies_table,
+    merge_daily_drop,
+    standing_drops,
+    withdrawn_table,
+)
 from dailymart.plans.exports import _PARSE_CTE, latest_export_line_date, refresh_listings
 from dailymart.plans.mart import CITY_MONITORING_SQL
 from dailymart.plans.runs import run_warehouse
@@ -311,23 +321,26 @@ FROM l FULL JOIN k ON l.city = k.city WHERE (SELECT ok FROM ok)
 """
 
 
-def backfill_monitoring(spark: SparkSession, base: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Rebuild one mart snapshot per weekly export, each counting companies as
-    they stood on that date, and overwrite those partitions of the mart.
+def backfill_monitoring(
+    spark: SparkSession, base: str, warehouse: Warehouse | None = None, since: dt.date | None = None
+) -> DataFrame:
+    """Rebuild one mart snapshot per weekly export (from ``since`` on), each counting
+    companies as they stood on that date, and overwrite those partitions of the mart.
 
-    Returns the rebuilt rows. Partitions of other dates are left untouched; one whose
+    Withdrawn drops don't count. Returns the rebuilt rows. Partitions of other dates are left untouched; one whose
     rebuilt result is empty is cleared.
     """
+    wh = warehouse or run_warehouse(spark, "backfill_monitoring")
     listings = read_table(spark, base, "listings")
-    norm = normalise_drop(read_table(spark, base, "company_drops"))
-    accepted = checks.accepted_rows(norm)
+    if since is not None:
+        listings = listings.where(F.col("export_date") >= F.lit(since))
+    accepted = checks.accepted_rows(standing_drops(wh, normalise_drop(read_table(spark, base, "company_drops"))))
     dates = listings.select(F.col("export_date").alias("snapshot_date")).distinct()
     customers = ops.customers_per_city_over_time(read_table(spark, base, "companies"), accepted, dates)
     listed = distinct_per_city(france(listings), "nb_listings", by=("export_date",)).withColumnRenamed(
         "export_date", "snapshot_date"
     )
     rebuilt = full_join_counts(listed, customers, by=("snapshot_date",))
-    wh = warehouse or run_warehouse(spark, "backfill_monitoring")
     table = ensure_mart(wh)
     rebuilt = cut_lineage(rebuilt)
     wh.overwrite_partitions(table, rebuilt, "snapshot_date", cluster_by="city")
@@ -349,3 +362,39 @@ l AS (SELECT export_date AS e, upper(city) AS city, count(DISTINCT id) AS nb_lis
 SELECT coalesce(l.e, k.e) AS snapshot_date, coalesce(l.city, k.city) AS city, nb_listings, nb_customers
 FROM l FULL JOIN k ON l.e = k.e AND l.city = k.city
 """
+
+
+def drop_withdrawal(spark: SparkSession, base: str, day: dt.date | None = None, warehouse: Warehouse | None = None) -> DataFrame:
+    """Take an accepted drop that proved wrong back out of companies and of the marts built since.
+
+    ``day`` is the drop's date; by default, that of the accepted drop with the most rows. Returns the
+    companies table as if the drop had never arrived: only companies in it are worked out
+    again, from the starting table and the other drops. Partitions of the mart from that day on are
+    rebuilt, and the drop stays out of later rebuilds. Withdrawing it again changes nothing.
+    """
+    wh = warehouse or run_warehouse(spark, "drop_withdrawal")
+    norm = normalise_drop(read_table(spark, base, "company_drops"))
+    status = checks.drop_batch_status(norm).where("accepted")
+    if day is None:
+        day = status.agg(F.max_by("drop_date", F.struct("n_rows", "drop_date"))).first()[0]
+    companies, mart = companies_table(wh), ensure_mart(wh)
+    if not companies.exists():
+        backfill_companies(spark, base, wh)
+    if wh.read(mart).isEmpty():
+        backfill_monitoring(spark, base, wh)
+
+    name = f"{day:%Y-%m-%d}.csv"
+    withdrawn = withdrawn_table(wh)
+    wh.replace_table(withdrawn, wh.read(withdrawn).unionByName(spark.createDataFrame([(name,)], WITHDRAWN)).distinct())
+    brought = checks.accepted_rows(norm.where(F.col("file_name") == name)).select("id")
+    rest = checks.accepted_rows(standing_drops(wh, norm)).join(brought, "id", "left_semi")
+    start = read_table(spark, base, "companies").join(brought, "id", "left_semi")
+    companies.merge(brought, lambda present, ids: present.join(ids, "id", "left_anti").unionByName(fold_drops(start, rest)))
+    backfill_monitoring(spark, base, wh, since=day)
+    return companies.read()
+
+
+DROP_WITHDRAWAL_SQL = f"""
+WITH {_NORM_CTE} {_FOLD_SQL.format(where="""
+  WHERE drop_date <> (SELECT drop_date FROM status WHERE violating_rows = 0 ORDER BY n_rows DESC, drop_date DESC LIMIT 1)""")}
+"""

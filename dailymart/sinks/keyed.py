@@ -38,17 +38,19 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str, buckets: int = BUCKETS):
         self.spark, self.root, self.schema, self.key = spark, root.rstrip("/"), schema, key
-        self._state = {"buckets": buckets, "used": {}, "last": {}, "before": {}, "run": None}
-        if self.exists():
-            self._state = json.loads(paths.read_file(spark, f"{self.root}/{_STATE}"))
+        self._new = {"buckets": buckets, "used": {}, "last": {}, "before": {}, "run": None}
 
     def exists(self) -> bool:
         """Whether the table has ever been written."""
         return paths.exists(self.spark, f"{self.root}/{_STATE}")
 
+    @property
+    def _state(self) -> dict:
+        """Which folder of each bucket counts, which was written last, and where the run began."""
+        return json.loads(paths.read_file(self.spark, f"{self.root}/{_STATE}")) if self.exists() else self._new
+
     def _save(self, **changes) -> None:
-        self._state = self._state | changes
-        paths.replace_file(self.spark, f"{self.root}/{_STATE}", json.dumps(self._state).encode())
+        paths.replace_file(self.spark, f"{self.root}/{_STATE}", json.dumps(self._state | changes).encode())
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(self.key), F.lit(self._state["buckets"])).cast("int")
@@ -64,14 +66,16 @@ class KeyedTable:
 
     def begin(self, run: str) -> None:
         """Start a run: changes from here on are its own, and beginning it again undoes them."""
-        if self._state["run"] == run:
-            self._save(used=self._state["before"])
+        state = self._state
+        if state["run"] == run:
+            self._save(used=state["before"])
         else:
-            self._save(run=run, before=self._state["used"])
+            self._save(run=run, before=state["used"])
 
-    def _free_folder(self, bucket: str) -> int:
-        taken = {self._state[kind].get(bucket) for kind in ("used", "before")}
-        last = self._state["last"].get(bucket, FOLDERS - 1)
+    @staticmethod
+    def _free_folder(state: dict, bucket: str) -> int:
+        taken = {state[kind].get(bucket) for kind in ("used", "before")}
+        last = state["last"].get(bucket, FOLDERS - 1)
         return next(f for f in ((last + n) % FOLDERS for n in range(1, FOLDERS + 1)) if f not in taken)
 
     def _files(self, folders: dict[str, int]) -> dict[str, set[str]]:
@@ -81,15 +85,16 @@ class KeyedTable:
         """Make ``rows`` the content of ``buckets``."""
         if not buckets:
             return
-        folders = {str(b): self._free_folder(str(b)) for b in buckets}
-        by_bucket = F.lit([folders.get(str(b), 0) for b in range(self._state["buckets"])])
+        state = self._state
+        folders = {str(b): self._free_folder(state, str(b)) for b in buckets}
+        by_bucket = F.lit([folders.get(str(b), 0) for b in range(state["buckets"])])
         before = self._files(folders)
         folder = F.concat_ws("-", self._bucket(), F.get(by_bucket, self._bucket())).alias(_FOLDER)
         spread = rows.select(*self.schema.names, folder).repartition(_FOLDER).sortWithinPartitions(_FOLDER, self.key)
         spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_FOLDER).parquet(self.root)
         filled = {b for b, files in self._files(folders).items() if files - before[b]}  # a bucket can end up without rows
-        used = {b: f for b, f in self._state["used"].items() if b not in folders}
-        self._save(used=used | {b: f for b, f in folders.items() if b in filled}, last=self._state["last"] | folders)
+        used = {b: f for b, f in state["used"].items() if b not in folders}
+        self._save(used=used | {b: f for b, f in folders.items() if b in filled}, last=state["last"] | folders)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""

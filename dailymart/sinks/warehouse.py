@@ -119,12 +119,22 @@ class Warehouse:
         self.spark.catalog.refreshTable(table)
 
     def overwrite_partitions(self, table: str, df: DataFrame, column: str, cluster_by: str | None = None) -> None:
-        """Replace every partition ``df`` has rows for; other partitions stay."""
+        """Replace every partition ``df`` has rows for; other partitions stay.
+
+        With ``cluster_by``, a large partition is written by several tasks, each with its own
+        range of that column.
+        """
         columns = self.spark.table(table).columns
         rows = df.select(*columns)
         if cluster_by:
-            rows = rows.repartition(column).sortWithinPartitions(cluster_by)
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
+            rows = rows.repartitionByRange(column, cluster_by).sortWithinPartitions(column, cluster_by)
+        setting = "spark.sql.sources.partitionOverwriteMode"  # an option of the write doesn't reach a catalog table
+        usual = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, "dynamic")
+        try:
+            rows.write.mode("overwrite").insertInto(table)
+        finally:
+            self.spark.conf.set(setting, usual)
         self.spark.catalog.refreshTable(table)
 
     def clear_partition(self, table: str, column: str, value: _dt.date) -> None:

@@ -1,11 +1,13 @@
 import datetime as dt
+import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from dailymart.operators import monitoring as ops
-from dailymart.plans import monitoring
+from dailymart.plans import companies, monitoring
 from dailymart.plans.runs import lasting_warehouse
-from dailymart.sinks.warehouse import Warehouse
+from dailymart.sinks.warehouse import KEPT_VERSIONS, Warehouse
 from dailymart.sources.tables import read_table
 from tests.compare import assert_same, spark_rows
 
@@ -18,6 +20,8 @@ ORACLES = [
     (monitoring.monitoring_partition_write, monitoring.MONITORING_PARTITION_WRITE_SQL),
     (monitoring.daily_run, monitoring.DAILY_RUN_SQL),
     (monitoring.daily_run_catchup, monitoring.DAILY_RUN_CATCHUP_SQL),
+    (monitoring.daily_run_retries, monitoring.DAILY_RUN_RETRIES_SQL),
+    (monitoring.drop_withdrawal, monitoring.DROP_WITHDRAWAL_SQL),
     (monitoring.backfill_monitoring, monitoring.BACKFILL_MONITORING_SQL),
 ]
 
@@ -83,3 +87,43 @@ def test_a_rebuilt_date_without_rows_is_cleared(spark, scratch):
     wh.overwrite_partition(table, rows, "snapshot_date", day)
     wh.clear_partition(table, "snapshot_date", day)
     assert wh.read(table).count() == 0
+
+
+def test_a_withdrawn_drop_stays_out_and_earlier_partitions_stay(spark, tiny, scratch):
+    wh = lasting_warehouse(spark, f"{scratch}/lasting")
+    day = dt.date(2024, 2, 12)
+    accepted = companies.drop_batch_status(spark, tiny).where("accepted").select("drop_date").collect()
+    day = min(r[0] for r in accepted if r[0] >= day)
+    monitoring.backfill_monitoring(spark, tiny, wh)
+    folder = f"{wh.root}/{wh.mart}/monitoring"
+    dates = [d for d in os.listdir(folder) if d.startswith("snapshot_date=")]
+    before = {d: sorted(os.listdir(f"{folder}/{d}")) for d in dates}
+    first = sorted(map(str, spark_rows(monitoring.drop_withdrawal(spark, tiny, day, wh))))
+    after = {d: sorted(os.listdir(f"{folder}/{d}")) for d in dates}
+    assert {d for d in before if after[d] != before[d]} == {d for d in before if d >= f"snapshot_date={day}"}
+    assert sorted(map(str, spark_rows(monitoring.drop_withdrawal(spark, tiny, day, wh)))) == first
+    assert sorted(map(str, spark_rows(companies.backfill_companies(spark, tiny, wh)))) == first
+
+
+def test_a_large_partition_is_written_in_ranges(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh", raw="raw_ranges", mart="mart_ranges")
+    table = monitoring.ensure_mart(wh)
+    rows = spark.range(20_000).selectExpr("lpad(id, 6, '0') AS city", "id AS nb_listings", "id AS nb_customers", "DATE'2024-01-01' AS snapshot_date")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        wh.overwrite_partitions(table, rows, "snapshot_date", cluster_by="city")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = wh.read(table).groupBy(F.input_file_name()).agg(F.min("city").alias("low"), F.max("city").alias("high")).orderBy("low").collect()
+    assert len(files) > 4 and all(a["high"] < b["low"] for a, b in zip(files, files[1:]))
+
+
+def test_many_runs_leave_few_versions(spark, scratch):
+    for n in range(10):
+        wh = lasting_warehouse(spark, f"{scratch}/lasting")
+        table = wh.ensure_table(wh.raw, "numbers", monitoring.RUNS)
+        reader = wh.read(table)
+        wh.replace_table(table, spark.createDataFrame([(str(n), None)], monitoring.RUNS))
+        assert [r["outcome"] for r in reader.collect()] == ([str(n - 1)] if n else [])  # began before, still finishes
+    versions = [d for d in os.listdir(f"{wh.root}/{wh.raw}/numbers") if d.startswith("v-")]
+    assert len(versions) <= KEPT_VERSIONS
