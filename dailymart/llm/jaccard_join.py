@@ -161,7 +161,7 @@ def _hashes(width: int):
         columns = [pa.array(map(code_of, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())]
         return pa.StructArray.from_arrays(columns, ["code", "hashes"])
 
-    return F.arrow_udf(of, "code bigint, hashes binary")
+    return F.arrow_udf(of, "code bigint, hashes binary").asNondeterministic()  # else it would run before the join that picks the texts
 
 
 def _tile_pairs(percent: int):
