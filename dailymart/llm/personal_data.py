@@ -4,8 +4,9 @@ E-mail and IP addresses, card and phone numbers are found by their format. They
 then seed a search for identifiers of unknown format, by bootstrapping over a
 graph of patterns and instances:
 
-1. A lexical pattern is a label with its connector, as in ``e-mail: x`` or
-   ``card = "x"``; its instances are the values that follow it anywhere.
+1. A lexical pattern is what stands before a value: a label with its connector, as in
+   ``e-mail: x`` or ``card = "x"``, or two words before something with a digit, as in
+   ``call me at x``. Its instances are the values that follow it anywhere.
 2. A pattern is as trustworthy as its distinct instances are on average, where
    known formats count as certain. An instance is as trustworthy as the patterns
    that yield it are together. A few rounds of joins settle both.
@@ -35,7 +36,12 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-LABELLED = r"(?<!\p{L})(\p{L}[\p{L}_-]{1,30}+)[ \t]?[:=#][ \t]?[\"']?([^\s\"'<>]{4,200})"
+
+# A pattern and its value. Numbers may have blanks in them; other values end at white space or a quote.
+LABEL = r"\p{L}[\p{L}_-]{1,30}+(?=[ \t]?[:=#])"
+TWO_WORDS = r"\p{L}{1,30}+[ \t]\p{L}{1,30}+(?=[ \t][\"']?[^\s\"'<>]*[0-9])"
+VALUE = r"[+(0-9][0-9().\x20-]{2,}[0-9](?![\p{L}\p{N}_@])|[^\s\"'<>]{4,}+"
+IN_CONTEXT = rf"(?<!\p{{L}})({LABEL}|{TWO_WORDS})[ \t]?[:=#]?[ \t]?[\"']?({VALUE})"
 
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 ROUNDS = 3
@@ -131,20 +137,20 @@ def format_spans(text: Column) -> Column:
     return F.sort_array(F.concat(emails, numbers))
 
 
-def trusted_labels(labelled: DataFrame, rounds: int = ROUNDS, min_score: float = MIN_SCORE, min_seeds: int = MIN_SEEDS) -> DataFrame:
-    """Labels whose values are personal data, from ``label``, ``value`` and ``known`` (has a fixed format)."""
-    edges = labelled.groupBy("label", "value").agg(F.max(F.col("known").cast("double")).alias("seed"))
+def trusted_patterns(instances: DataFrame, rounds: int = ROUNDS, min_score: float = MIN_SCORE, min_seeds: int = MIN_SEEDS) -> DataFrame:
+    """Patterns whose values are personal data, from ``pattern``, ``value`` and ``known`` (has a fixed format)."""
+    edges = instances.groupBy("pattern", "value").agg(F.max(F.col("known").cast("double")).alias("seed"))
     scored = edges.withColumn("trust", F.col("seed"))
     for _ in range(rounds):
-        labels = (
-            scored.groupBy("label")
+        patterns = (
+            scored.groupBy("pattern")
             .agg(F.avg("trust").alias("score"), F.sum((F.col("trust") >= min_score).cast("int")).alias("seeds"))
             .where((F.col("score") >= min_score) & (F.col("seeds") >= min_seeds))
         )
         doubt = F.greatest(F.lit(1e-6), 1 - F.col("score"))
-        values = edges.join(labels, "label").groupBy("value").agg((1 - F.exp(F.sum(F.log(doubt)))).alias("found"))
+        values = edges.join(patterns, "pattern").groupBy("value").agg((1 - F.exp(F.sum(F.log(doubt)))).alias("found"))
         scored = edges.join(values, "value", "left").withColumn("trust", F.greatest("seed", F.coalesce("found", F.lit(0.0))))
-    return labels.select("label")
+    return patterns.select("pattern")
 
 
 def personal_data(docs: DataFrame, column: str = "spans") -> DataFrame:
@@ -152,30 +158,32 @@ def personal_data(docs: DataFrame, column: str = "spans") -> DataFrame:
     ``start`` and ``end`` in code points (end exclusive) and ``rank``, its place in ``KINDS``.
 
     A null or empty text has no spans. Repeated rows get equal spans, with or
-    without a ``doc_id``.
+    without a ``doc_id``. Texts and values may have any length, and all other
+    columns stay, whatever their names.
     """
+    id_, hash_, added_ = (spare_name(docs, name) for name in ("id", "hash", "added"))
     text = F.coalesce(F.col("text"), F.lit(""))
-    key = [F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash")]
+    key = [F.col("doc_id").alias(id_), F.xxhash64("text").alias(hash_)]
     known = F.size(format_spans(F.col("value"))) > 0
-    labelled = cut_lineage(
-        docs.where(text.rlike(LABELLED))
-        .select(*key, F.explode(matches(text, LABELLED)).alias("m"))
+    instances = cut_lineage(
+        docs.where(text.rlike(IN_CONTEXT))
+        .select(*key, F.explode(matches(text, IN_CONTEXT)).alias("m"))
         .select(
-            "_id",
-            "_hash",
-            F.lower(F.regexp_extract("m.value", LABELLED, 1)).alias("label"),
-            F.regexp_extract("m.value", LABELLED, 2).alias("value"),
+            id_,
+            hash_,
+            F.lower(F.regexp_extract("m.value", IN_CONTEXT, 1)).alias("pattern"),
+            F.regexp_extract("m.value", IN_CONTEXT, 2).alias("value"),
             F.col("m.end").alias("end"),
         )
         .withColumn("known", known)
     )
     span = F.struct((F.col("end") - F.length("value")).alias("start"), F.lit(4).alias("rank"), "end")
     added = (
-        labelled.where(~F.col("known")).join(trusted_labels(labelled), "label").groupBy("_id", "_hash").agg(F.collect_set(span).alias("_added"))
+        instances.where(~F.col("known")).join(trusted_patterns(instances), "pattern").groupBy(id_, hash_).agg(F.collect_set(span).alias(added_))
     )
-    same = docs["doc_id"].eqNullSafe(added["_id"]) & (F.xxhash64(docs["text"]) == added["_hash"])
-    every = F.sort_array(F.concat(format_spans(text), F.coalesce("_added", F.array().cast(SPAN))))
-    return docs.join(added, same, "left").withColumn(column, every).drop("_id", "_hash", "_added")
+    same = docs["doc_id"].eqNullSafe(added[id_]) & (F.xxhash64(docs["text"]) == added[hash_])
+    every = F.sort_array(F.concat(format_spans(text), F.coalesce(added_, F.array().cast(SPAN))))
+    return docs.join(added, same, "left").withColumn(column, every).drop(id_, hash_, added_)
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:

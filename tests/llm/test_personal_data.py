@@ -81,3 +81,19 @@ def test_running_totals_cross_blocks(spark):
     docs = spark.createDataFrame([(n,) for n in numbers], "n array<int>")
     for n, totals in docs.select("n", pd.running_totals(F.col("n"), 16)).collect():
         assert totals == [sum(n[: i + 1]) for i in range(len(n))]
+
+
+def test_words_before_known_data_lead_to_unknown_data(spark):
+    """All numbers are made up for the test."""
+    rows = [(i, f"Please call me at +1 (234) 555-010{i} today.") for i in range(8)]
+    rows += [(100, "Or call me at 555 01 99 tonight."), (101, "We met in room 5550199 then."), (102, "call me at noon")]
+    rows += [(200 + i, f"It was built in room {1000 + i} then.") for i in range(20)]
+    long = "x7" * 5000
+    rows += [(300, f"call me at {long}")]
+    docs = spark.createDataFrame([(*r, "i", "h", "a") for r in rows], "doc_id bigint, text string, _id string, _hash string, _added string")
+    found = pd.personal_data(docs, "found").collect()
+    context = {r.doc_id: r.text[s.start : s.end] for r in found for s in r.found if s["rank"] == 4}
+    assert context == {100: "555 01 99", 300: long}
+    masked = {r.doc_id: r for r in pd.mask_personal_data(docs).collect()}
+    assert masked[100].text == "Or call me at <context> tonight."
+    assert tuple(masked[101]) == (101, rows[9][1], "i", "h", "a")
