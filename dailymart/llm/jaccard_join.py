@@ -11,19 +11,22 @@ Texts with the same shingles form a class, and classes are joined, not texts. No
    blocks if there are many.
 4. Each set has a bitmap in which every shingle flips one bit. Two bitmaps differ in no more bits
    than the sets do in shingles, so counting bits bounds the overlap from above.
-5. Pairs that pass are compared exactly, as sorted arrays, which only then are built.
+5. Pairs that pass are compared exactly. Only texts that are in such a pair move between machines, as text,
+   which takes less room than the hashes of its shingles.
 """
 
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dailymart.llm.stored import stored
@@ -33,8 +36,11 @@ from dailymart.sources.tables import read_table
 SHINGLE_WORDS = 4
 PERCENT = 85
 COUNTERS = 1 << 20
+SHELF = 1 << 14  # counters that travel together
+MARKS = 1 << 24
 BITS = 512
 TILE_ROWS = 4096  # sets on either side of a tile
+FEW = 256  # sets of one shingle that meet in one tile, whatever their sizes
 PAIRS_AT_ONCE = 1 << 20
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
@@ -72,13 +78,13 @@ def least_common(a, b, percent: int):
 
 
 def _row_id() -> Column:
-    """The document's id; a row without one goes by its text."""
-    return F.coalesce("doc_id", F.xxhash64("text"))
+    """A number for the document's id and text; only repeated rows share it."""
+    return F.xxhash64("doc_id", "text")
 
 
 def _describe(width: int):
     """Size, code and bitmap of each text's set, then how often shingles fell on each counter."""
-    names = ["doc_id", "row_id", "code", "n", "bits", "counter", "times"]
+    names = ["doc_id", "row_id", "code", "n", "bits", "shelf", "counts"]
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
@@ -87,22 +93,33 @@ def _describe(width: int):
             if sets:
                 counts += np.bincount(np.concatenate(sets).astype(np.int64) & (COUNTERS - 1), minlength=COUNTERS)
             made = [pa.array(map(code_of, sets), pa.int64()), pa.array(map(len, sets), pa.int64()), pa.array(map(bitmap, sets), pa.binary())]
-            none = [pa.nulls(len(sets), kind) for kind in (pa.int32(), pa.int64())]
+            none = [pa.nulls(len(sets), kind) for kind in (pa.int32(), pa.binary())]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *made, *none], names)
-        used = np.flatnonzero(counts)
+        shelves = counts.reshape(-1, SHELF)
+        used = np.flatnonzero(shelves.any(1))
         none = [pa.nulls(len(used), kind) for kind in (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())]
-        yield pa.RecordBatch.from_arrays([*none, pa.array(used, pa.int32()), pa.array(counts[used])], names)
+        packed = pa.array([zlib.compress(shelves[k].tobytes(), 1) for k in used], pa.binary())
+        yield pa.RecordBatch.from_arrays([*none, pa.array(used, pa.int32()), packed], names)
 
     return of
 
 
+def _levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The tasks' counts of each shelf added up, as logarithms."""
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for shelf, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+            total[shelf] = total.get(shelf, 0) + np.frombuffer(zlib.decompress(counts.as_py()), np.int64)
+    levels = [np.floor(2 * np.log2(1 + counts)).astype(np.int8).tobytes() for counts in total.values()]
+    yield pa.RecordBatch.from_arrays([pa.array(total, pa.int32()), pa.array(levels, pa.binary())], ["shelf", "levels"])
+
+
 def _scale(counts: DataFrame) -> np.ndarray:
     """How often shingles occur, by counter, as a logarithm. Always ``COUNTERS`` bytes."""
-    level = F.floor(2 * F.log2(1 + F.sum("times"))).cast("tinyint").alias("level")
-    used = counts.groupBy("counter").agg(level).toArrow()
-    scale = np.zeros(COUNTERS, np.int8)
-    scale[used["counter"].to_numpy()] = used["level"].to_numpy()
-    return scale
+    scale = np.zeros((COUNTERS // SHELF, SHELF), np.int8)
+    for row in counts.select("shelf", "counts").repartition("shelf").mapInArrow(_levels, "shelf int, levels binary").collect():
+        scale[row["shelf"]] = np.frombuffer(row["levels"], np.int8)
+    return scale.ravel()
 
 
 def _rarest(width: int, percent: int, scale: np.ndarray):
@@ -143,11 +160,11 @@ def may_link(n, m, bits: np.ndarray, other: np.ndarray, percent: int) -> np.ndar
     return (np.minimum(n, m) * (100 + percent) >= percent * (n + m)) & (apart <= n + m - 2 * least_common(n, m, percent))
 
 
-def _linked(percent: int):
+def _linked(width: int, percent: int):
     def of(all_a: pa.Array, all_b: pa.Array) -> pa.Array:
-        found = []
+        hashes, found = lru_cache(2)(lambda text: shingle_set(text, width)), []  # one text often has many pairs in a row
         for a, b in zip(all_a, all_b):
-            a, b = (np.frombuffer(hashes.as_py(), np.uint64) for hashes in (a, b))
+            b, a = hashes(b.as_py()), shingle_set(a.as_py(), width)
             common = len(np.intersect1d(a, b, assume_unique=True))
             found.append(100 * common >= percent * (len(a) + len(b) - common))
         return pa.array(found, pa.bool_())
@@ -155,17 +172,20 @@ def _linked(percent: int):
     return F.arrow_udf(of, "boolean")
 
 
-def _hashes(width: int):
-    def of(texts: pa.Array) -> pa.Array:
-        sets = [shingle_set(text.as_py(), width) for text in texts]
-        columns = [pa.array(map(code_of, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())]
-        return pa.StructArray.from_arrays(columns, ["code", "hashes"])
+def _marked(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``row_id`` is not in ``wanted``, so that few have to be moved to be joined.
 
-    return F.arrow_udf(of, "code bigint, hashes binary").asNondeterministic()  # else it would run before the join that picks the texts
+    Wanted ids leave a mark at the place that their hash gives, one of ``MARKS``, in words of 64.
+    """
+    place = F.pmod(F.xxhash64("row_id"), F.lit(MARKS))
+    word, bit = F.shiftright(place, 6), place.bitwiseAND(F.lit(63)).cast("int")
+    marks = wanted.groupBy(word.alias("_word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("_marks"))
+    return rows.join(F.broadcast(marks), word == F.col("_word")).where(F.getbit("_marks", bit) == 1).select(*rows.columns)
 
 
 def _tile_pairs(percent: int):
-    """Pairs of each tile that are still apart and may be linked. Rows arrive sorted by tile, left side first."""
+    """Pairs of each tile that are still apart and may be linked. Rows arrive sorted by tile; a row is on the left (0),
+    on the right (1) or on both sides (2)."""
     order = ["shingle", "band", "i", "j"]
 
     def pairs(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
@@ -173,7 +193,7 @@ def _tile_pairs(percent: int):
         tile = np.cumsum(np.r_[False, (keys[1:] != keys[:-1]).any(1)])
         side, bits = rows["side"].to_numpy(), _bitmaps(rows["bits"])
         code, n, group = (rows[c].to_numpy() for c in ("code", "n", "component"))
-        left, right = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
+        left, right = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
         begin, end = (np.searchsorted(tile[right], tile[left], which) for which in ("left", "right"))
         upto = np.cumsum(end - begin)
         at = 0
@@ -183,7 +203,7 @@ def _tile_pairs(percent: int):
             count = (end - begin)[at:stop]
             a = np.repeat(left[at:stop], count)
             b = right[np.repeat(begin[at:stop] - (upto[at:stop] - count - done), count) + np.arange(len(a))]
-            near = (group[a] != group[b]) & (n[a] <= n[b])
+            near = (group[a] != group[b]) & ((n[a] < n[b]) | (n[a] == n[b]) & (code[a] < code[b])) & (100 * n[a] >= percent * n[b])
             a, b = a[near], b[near]
             near = may_link(n[a], n[b], bits[a], bits[b], percent)
             yield pd.DataFrame({"a": code[a[near]], "b": code[b[near]]})
@@ -206,16 +226,22 @@ def _tile_pairs(percent: int):
 
 
 def _tiles(meetings: DataFrame, percent: int, tile_rows: int) -> DataFrame:
-    """Rows of ``meetings`` dealt to tiles: to the left side by band of size, to the right also in the band below."""
+    """Rows of ``meetings`` dealt to tiles. The sets of most shingles are few and meet in one. Others go to the left
+    side by band of size, to the right also in the band below."""
     band = F.floor(F.log(F.col("n").cast("double")) / (1.001 * math.log(100 / percent)))  # linked sets are one band apart at most
-    sizes = meetings.groupBy("shingle").agg(F.ceil(F.count(F.lit(1)) / tile_rows).alias("blocks"))
-    dealt = meetings.join(sizes, "shingle").withColumns({"band": band, "block": F.pmod(F.xxhash64("code"), "blocks")})
+    sizes = meetings.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets"))
+    dealt = meetings.join(sizes, "shingle").withColumns({"band": band, "blocks": F.ceil(F.col("sets") / tile_rows)})
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("code"), "blocks"))
+    few = F.col("sets") <= min(FEW, tile_rows)
     all_blocks = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
     row = ["n", "code", "component", "bits"]
-    left = dealt.select("shingle", "band", F.col("block").alias("i"), all_blocks.alias("j"), F.lit(0).alias("side"), *row)
-    bands = dealt.withColumn("band", F.explode(F.array(F.col("band"), F.col("band") - 1)))
+    zero = F.lit(0).cast("bigint")
+    whole = dealt.where(few).select("shingle", zero.alias("band"), zero.alias("i"), zero.alias("j"), F.lit(2).alias("side"), *row)
+    many = dealt.where(~few)
+    left = many.select("shingle", "band", F.col("block").alias("i"), all_blocks.alias("j"), F.lit(0).alias("side"), *row)
+    bands = many.withColumn("band", F.explode(F.array(F.col("band"), F.col("band") - 1)))
     right = bands.select("shingle", "band", all_blocks.alias("i"), F.col("block").alias("j"), F.lit(1).alias("side"), *row)
-    return left.unionByName(right.select(*left.columns))
+    return whole.unionByName(left).unionByName(right.select(*left.columns))
 
 
 def similar_documents(
@@ -230,29 +256,31 @@ def similar_documents(
     other. Other columns of ``docs`` are ignored; an empty table gives no rows.
     """
     text = F.col("text").cast("binary").alias("text")
-    schema = "doc_id bigint, row_id bigint, code bigint, n bigint, bits binary, counter int, times bigint"
+    schema = "doc_id bigint, row_id bigint, code bigint, n bigint, bits binary, shelf int, counts binary"
     described = stored(docs.select("doc_id", _row_id().alias("row_id"), text).mapInArrow(_describe(shingle_words), schema), "jaccard-sets")
-    rows = described.where("counter is null")
+    rows = described.where("shelf is null")
     one = F.min_by(F.struct("n", "bits"), "row_id").alias("_s")
     classes = rows.where("n > 0").groupBy("code").agg(F.min("doc_id").alias("first_id"), F.min("row_id").alias("row_id"), one)
     classes = stored(classes.select("code", "first_id", "row_id", "_s.*"), "jaccard-classes")
 
-    rarest = _rarest(shingle_words, percent, _scale(described.where("counter is not null")))
+    rarest = _rarest(shingle_words, percent, _scale(described.where("shelf is not null")))
     met = docs.select(text).mapInArrow(rarest, "code bigint, typical bigint, shingle bigint")
-    met = stored(met, "jaccard-shingles")
-    shared = met.groupBy("shingle").agg(F.min("code").alias("low"), F.max("code").alias("high")).where("low <> high")
-    meetings = stored(met.join(shared.select("shingle"), "shingle").distinct(), "jaccard-meetings")
+    same = Window.partitionBy("shingle")
+    shared = met.withColumns({"low": F.min("code").over(same), "high": F.max("code").over(same)}).where("low <> high")
+    meetings = stored(shared.select(*met.columns).distinct(), "jaccard-meetings")
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs that share enough. Only texts that are in a pair are read in full."""
         sides = pairs.select(F.explode(F.array("a", "b")).alias("code")).distinct()
-        wanted = classes.join(sides, "code").select("row_id", F.col("code").alias("_code"))
-        texts = docs.select(_row_id().alias("row_id"), text).join(wanted, "row_id")
-        sets = texts.select("_code", _hashes(shingle_words)(F.col("text")).alias("s")).where("s.code = _code").select("s.*")
-        sets = stored(sets.dropDuplicates(["code"]), "jaccard-arrays")
+        wanted = stored(classes.join(sides, "code").select("row_id", "code"), "jaccard-wanted")
+        texts = _marked(docs.select(_row_id().alias("row_id"), text), wanted).join(wanted, "row_id")
+        texts = stored(texts.select("code", "text", F.monotonically_increasing_id().alias("at")), "jaccard-texts")
+        one = stored(texts.groupBy("code").agg(F.min("at").alias("at")), "jaccard-places")  # rows may repeat
+        for side in ("a", "b"):
+            pairs = pairs.join(one.select(F.col("code").alias(side), F.col("at").alias(f"{side}_at")), side)
         for side in ("a", "b"):
-            pairs = pairs.join(sets.select(F.col("code").alias(side), F.col("hashes").alias(f"{side}_hashes")), side)
-        return stored(pairs.where(_linked(percent)("a_hashes", "b_hashes")).select("a", "b"), "jaccard-links")
+            pairs = pairs.join(texts.select(F.col("at").alias(f"{side}_at"), F.col("text").alias(f"{side}_text")), f"{side}_at")
+        return stored(pairs.where(_linked(shingle_words, percent)("a_text", "b_text")).select("a", "b"), "jaccard-links")
 
     @F.arrow_udf("boolean")
     def possible(n: pa.Array, bits: pa.Array, m: pa.Array, other: pa.Array) -> pa.Array:

@@ -1,8 +1,10 @@
 """The similarity join against a comparison of all pairs."""
 
+import os
 import random
 
 from dailymart.llm import jaccard_join
+from dailymart.session import shared_dir
 
 
 def plain_set(text):
@@ -78,3 +80,16 @@ def test_empty_table(spark):
     assert jaccard_join.similar_documents(as_table(spark, [])).collect() == []
     [row] = jaccard_join.similar_documents(as_table(spark, [(3, None)])).collect()
     assert tuple(row) == (3, 0, 3)
+
+
+def stored_bytes(spark):
+    root = shared_dir(spark).removeprefix("file:")
+    return sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(root) for f in files if "jaccard" in at)
+
+
+def test_intermediate_tables_are_smaller_than_the_texts(spark):
+    rng = random.Random(8)
+    texts = [" ".join("".join(rng.choices("abcdef", k=4)) for _ in range(300)) for _ in range(2000)]
+    before = stored_bytes(spark)
+    assert jaccard_join.similar_documents(as_table(spark, list(enumerate(texts)))).count() == 2000
+    assert stored_bytes(spark) - before < sum(map(len, texts))
