@@ -151,11 +151,18 @@ def attribute_profile(listings: DataFrame) -> DataFrame:
 
 
 def host_portfolios(listings: DataFrame) -> DataFrame:
-    """Per (export, host): listings, city keys, room types and largest reported size."""
-    return listings.groupBy("export_date", "host_id").agg(
+    """Per (export, host): listings, city keys, room types and largest reported size.
+
+    Rows are dealt out by host first, so that a task holds its share of the hosts and not all of a large
+    file. Cities and room types are few for each host and counted as sets; with three distinct counts
+    each row would be in memory and in the shuffle three times.
+    """
+    parts = int(listings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = listings.select("export_date", "host_id", "id", city_key(F.col("city")).alias("_city"), "room_type", "calculated_host_listings_count")
+    return rows.repartition(parts, "export_date", "host_id").groupBy("export_date", "host_id").agg(
         F.count_distinct("id").alias("n_listings"),
-        F.count_distinct(city_key(F.col("city"))).alias("n_cities"),
-        F.count_distinct("room_type").alias("n_room_types"),
+        F.size(F.collect_set("_city")).cast("bigint").alias("n_cities"),
+        F.size(F.collect_set("room_type")).cast("bigint").alias("n_room_types"),
         F.max("calculated_host_listings_count").alias("reported_max"),
     )
 

@@ -7,6 +7,7 @@ import io
 
 from pyspark.sql import functions as F
 
+from dailymart.operators.listings import host_portfolios
 from dailymart.operators.merge import upsert
 from dailymart.plans import listings, mart
 from dailymart.plans.monitoring import ensure_mart
@@ -36,6 +37,16 @@ def test_listing_reports_stay_in_the_jvm(spark, sf001):
         assert "Python" not in plan(query(spark, sf001)), query.__name__
 
 
+def test_host_portfolios_shuffle_each_row_once(spark):
+    day = dt.date(2024, 1, 1)
+    rows = [(day, 7, 1, "Nice", "room", 2), (day, 7, 1, "NICE", None, None), (day, 7, 2, "Lyon", "flat", 3), (day, None, None, None, None, None)]
+    schema = "export_date date, host_id bigint, id bigint, city string, room_type string, calculated_host_listings_count bigint"
+    found = host_portfolios(spark.createDataFrame(rows, schema))
+    tree = plan(found).split("\n\n")[0]
+    assert "Expand" not in tree and tree.count("Exchange") == 1
+    assert set(map(tuple, found.collect())) == {(day, 7, 2, 2, 2, 3), (day, None, 0, 0, 0, None)}
+
+
 def test_merges_are_one_full_join(spark):
     target = spark.createDataFrame([(1, "a", "Paris", "75001", dt.date(2024, 1, 1), None)], COMPANIES)
     staged = spark.createDataFrame([(1, "b", None, "75002")], "id bigint, address string, city string, zip string")
