@@ -4,11 +4,11 @@ where the string stands first.
 Sorting the suffixes of a whole corpus would move every byte many times over, so only
 places that can matter are sorted:
 
-1. Each text is sampled at anchors: positions whose ``GRAM`` bytes hash lowest in
-   some window. Equal strings of ``LENGTH`` bytes hold the same anchor, so a
-   string can only repeat where an anchor's bytes do. All others are dropped.
-2. An anchor stands for its context, all strings that hold it. Contexts that are
-   equal as a whole need no sorting: all but the first are repeats from end to end.
+1. Each string of ``LENGTH`` bytes has one anchor: those ``GRAM`` bytes in it that hash
+   lowest. Equal strings have the same anchor, so a string can only repeat where an
+   anchor's bytes do. All others are dropped.
+2. An anchor stands for its context, the strings in a row whose anchor it is. Contexts that
+   are equal as a whole need no sorting: all but the first are repeats from end to end.
 3. What is left are first contexts that share an anchor but not everything, mostly at
    the edges of repeated passages. They are gathered by anchor and go through a suffix
    array: only suffixes smaller than their successors are sorted directly, the rest
@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailymart.llm.columns import spare_name
-from dailymart.llm.minimizers import lowest_places
+from dailymart.llm.minimizers import sliding
 from dailymart.llm.stored import stored
 from dailymart.sources.tables import read_table
 
@@ -38,8 +38,8 @@ GRAM = 32
 WINDOW = LENGTH - GRAM + 1  # grams in a string
 #: Contexts of one anchor that are sorted together; beyond, they are spread out by string.
 CROWD = 4096
-#: Bytes that are sorted at once, unless one anchor has more.
-SORTED_BYTES = 4 << 20
+#: Bytes that are sorted at once, unless one anchor has more. Sorting takes about a hundred times as much memory.
+SORTED_BYTES = 1 << 20
 
 _RANGES = "doc_id bigint, start bigint, end bigint"
 
@@ -52,17 +52,19 @@ def words_at(text: np.ndarray) -> np.ndarray:
     return fours[:-4] << np.uint64(32) | fours[4:]
 
 
-def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the anchors of a text and the hashes of their bytes."""
+def contexts(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the contexts of a text, and the hashes of their anchors' bytes."""
     if len(text) < LENGTH:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     words = words_at(np.frombuffer(text, np.uint8))
     grams = np.zeros(len(text) - GRAM + 1, np.uint64)
     for k in range(0, GRAM, 8):
         grams = (grams ^ words[k : k + len(grams)]) * np.uint64(0x9E3779B97F4A7C15)
         grams ^= grams >> np.uint64(29)
-    at = lowest_places(grams, WINDOW)
-    return at, grams[at]
+    lowest = sliding(np.minimum, grams, WINDOW)
+    # The next string has another anchor if its lowest hash differs, or if this string begins with its anchor.
+    first = np.flatnonzero(np.r_[True, (lowest[1:] != lowest[:-1]) | (lowest[:-1] == grams[: len(lowest) - 1])])
+    return first, np.r_[first[1:], len(lowest)] - 1 + LENGTH, lowest[first]
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,11 +73,10 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = batch.slice(first, 500)
             rows = []
             for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                at, grams = anchors(text or b"")
-                start, end = np.maximum(at - WINDOW + 1, 0), np.minimum(at + LENGTH, len(text or b""))
-                contexts = [xxhash.xxh64_intdigest(text[a:b]) for a, b in zip(start.tolist(), end.tolist())]
+                start, end, grams = contexts(text or b"")
+                hashes = [xxhash.xxh64_intdigest(text[a:b]) for a, b in zip(start.tolist(), end.tolist())]
                 place = (start << 8 | end - start).view(np.uint64)
-                rows.append((grams, np.array(contexts, np.uint64), np.full(len(at), doc_id, np.int64).view(np.uint64), place))
+                rows.append((grams, np.array(hashes, np.uint64), np.full(len(start), doc_id, np.int64).view(np.uint64), place))
             columns = [np.concatenate(c).view(np.int64) for c in zip(*rows)]
             yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["gram", "context", "doc_id", "place"])
 
@@ -210,7 +211,7 @@ def _sorted_repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _spread_repeats(slices: DataFrame) -> DataFrame:
     """The same for anchors with a crowd of contexts: each string is a row, and the first of equals wins."""
     offsets = F.sequence(F.lit(0), F.length("bytes") - LENGTH)
-    strings = slices.where(F.length("bytes") >= LENGTH).select("doc_id", "start", "bytes", F.explode(offsets).alias("offset"))
+    strings = slices.select("doc_id", "start", "bytes", F.explode(offsets).alias("offset"))
     strings = strings.select(
         F.unhex(F.sha2(F.substring("bytes", F.col("offset") + 1, F.lit(LENGTH)), 256)).alias("string"),
         F.struct("doc_id", (F.col("start") + F.col("offset")).alias("start")).alias("at"),
@@ -236,7 +237,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     at = F.struct("doc_id", "place")
     firsts = stored(shared.groupBy("gram", "context").agg(F.min(at).alias("first")), "firsts")
     size, start = F.col("place").bitwiseAND(255), F.shiftright("place", 8)
-    whole = shared.join(firsts, ["gram", "context"]).where((at > F.col("first")) & (size >= LENGTH))
+    whole = shared.join(firsts, ["gram", "context"]).where(at > F.col("first"))
     copies = whole.select("doc_id", start.alias("start"), (start + size).alias("end"))
 
     groups = firsts.groupBy("gram").agg(F.count(F.lit(1)).alias("contexts")).where("contexts > 1")

@@ -1,8 +1,10 @@
 """Repeated strings against a dictionary of all strings, and the suffix order against a plain sort."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from dailymart.llm import suffix_dedup
@@ -44,6 +46,26 @@ def test_suffixes_are_in_order():
             assert order == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_each_string_is_in_one_context():
+    for text in filter(None, made_up_texts(random.Random(13), 30)):
+        text, anchor_of = text.encode(), {}
+        start, end, grams = suffix_dedup.contexts(text)
+        inside = [(a + k, gram) for a, b, gram in zip(start.tolist(), end.tolist(), grams.tolist()) for k in range(b - a - 99)]
+        assert [at for at, _ in inside] == list(range(len(text) - 99))
+        assert all(anchor_of.setdefault(text[at : at + 100], gram) == gram for at, gram in inside)
+        assert not len(start) or (end - start).max() < 2 * suffix_dedup.LENGTH
+
+
+def test_sorting_many_contexts_takes_little_memory():
+    rng = np.random.default_rng(14)
+    batches = [pd.DataFrame({"gram": 250 * k + np.arange(2000) // 8, "doc_id": np.arange(2000), "start": 0, "bytes": [rng.bytes(130) for _ in range(2000)]}) for k in range(16)]
+    tracemalloc.start()
+    assert sum(map(len, suffix_dedup._sorted_repeats(iter(batches)))) == 0
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150 << 20
+
+
 @pytest.mark.parametrize("crowd", [4096, 3])
 def test_cuts_match_brute_force(spark, monkeypatch, crowd):
     monkeypatch.setattr(suffix_dedup, "CROWD", crowd)
