@@ -10,7 +10,8 @@ Texts with the same shingles form a class, and classes are joined, not texts. No
 3. What is still apart there meets in tiles: sets of one shingle and one band of sizes, cut into
    blocks if there are many.
 4. Each set has a bitmap in which every shingle flips one bit. Two bitmaps differ in no more bits
-   than the sets do in shingles, so counting bits bounds the overlap from above.
+   than the sets do in shingles, so counting bits bounds the overlap from above. Large sets fill that
+   bitmap and have a finer one too, by which their pairs are looked through once more.
 5. Pairs that pass are compared exactly. Only texts that are in such a pair move between machines, as text,
    which takes less room than the hashes of its shingles.
 """
@@ -62,11 +63,23 @@ def shingle_set(text: bytes | None, width: int = SHINGLE_WORDS) -> np.ndarray:
     return np.unique((total ^ (total >> np.uint64(32))) * _MIX[0])
 
 
-def bitmap(hashes: np.ndarray) -> bytes:
-    bits = np.bincount((hashes >> np.uint64(20)).astype(np.int64) & (BITS - 1), minlength=BITS) & 1
+def bitmap(hashes: np.ndarray, size: int = BITS) -> bytes:
+    bits = np.bincount((hashes >> np.uint64(20)).astype(np.int64) & (size - 1), minlength=size) & 1
     return np.packbits(bits.astype(np.uint8)).tobytes()
 
 
+def fine_bitmap(hashes: np.ndarray) -> bytes | None:
+    """A bitmap with a bit or more for each shingle, for sets that fill the usual one."""
+    return bitmap(hashes, 1 << len(hashes).bit_length()) if len(hashes) > 2 * BITS else None
+
+
+def bits_apart(a: bytes, b: bytes) -> int:
+    """In how many bits two bitmaps differ, the longer one folded to the size of the other."""
+    size = min(len(a), len(b)) // 8
+    a, b = (np.bitwise_xor.reduce(np.frombuffer(x, np.uint64).reshape(-1, size)) for x in (a, b))
+    return int(np.bitwise_count(a ^ b).sum(dtype=np.int64))
+
+
 def code_of(hashes: np.ndarray) -> int:
     """A number for the whole set."""
     return xxhash.xxh3_64_intdigest(hashes.tobytes()) - (1 << 63)
@@ -84,20 +97,20 @@ def _row_id() -> Column:
 
 def _describe(width: int):
     """Size, code and bitmap of each text's set, then how often shingles fell on each counter."""
-    names = ["doc_id", "row_id", "code", "n", "bits", "shelf", "counts"]
+    names = ["doc_id", "row_id", "code", "n", "bits", "fine", "shelf", "counts"]
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.int64)
+        counts, kinds = np.zeros(COUNTERS, np.int64), (pa.int64(), pa.int64(), pa.binary(), pa.binary())
         for batch in batches:
             sets = [shingle_set(text.as_py(), width) for text in batch.column(2)]
             if sets:
                 counts += np.bincount(np.concatenate(sets).astype(np.int64) & (COUNTERS - 1), minlength=COUNTERS)
-            made = [pa.array(map(code_of, sets), pa.int64()), pa.array(map(len, sets), pa.int64()), pa.array(map(bitmap, sets), pa.binary())]
+            made = [pa.array(map(of_set, sets), kind) for of_set, kind in zip((code_of, len, bitmap, fine_bitmap), kinds)]
             none = [pa.nulls(len(sets), kind) for kind in (pa.int32(), pa.binary())]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *made, *none], names)
         shelves = counts.reshape(-1, SHELF)
         used = np.flatnonzero(shelves.any(1))
-        none = [pa.nulls(len(used), kind) for kind in (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())]
+        none = [pa.nulls(len(used), kind) for kind in (pa.int64(), pa.int64(), *kinds)]
         packed = pa.array([zlib.compress(shelves[k].tobytes(), 1) for k in used], pa.binary())
         yield pa.RecordBatch.from_arrays([*none, pa.array(used, pa.int32()), packed], names)
 
@@ -256,10 +269,10 @@ def similar_documents(
     other. Other columns of ``docs`` are ignored; an empty table gives no rows.
     """
     text = F.col("text").cast("binary").alias("text")
-    schema = "doc_id bigint, row_id bigint, code bigint, n bigint, bits binary, shelf int, counts binary"
+    schema = "doc_id bigint, row_id bigint, code bigint, n bigint, bits binary, fine binary, shelf int, counts binary"
     described = stored(docs.select("doc_id", _row_id().alias("row_id"), text).mapInArrow(_describe(shingle_words), schema), "jaccard-sets")
     rows = described.where("shelf is null")
-    one = F.min_by(F.struct("n", "bits"), "row_id").alias("_s")
+    one = F.min_by(F.struct("n", "bits", "fine"), "row_id").alias("_s")
     classes = rows.where("n > 0").groupBy("code").agg(F.min("doc_id").alias("first_id"), F.min("row_id").alias("row_id"), one)
     classes = stored(classes.select("code", "first_id", "row_id", "_s.*"), "jaccard-classes")
 
@@ -269,8 +282,17 @@ def similar_documents(
     shared = met.withColumns({"low": F.min("code").over(same), "high": F.max("code").over(same)}).where("low <> high")
     meetings = stored(shared.select(*met.columns).distinct(), "jaccard-meetings")
 
+    @F.arrow_udf("boolean")
+    def still_possible(n: pa.Array, fine: pa.Array, m: pa.Array, other: pa.Array) -> pa.Array:
+        rows = zip(*(x.to_pylist() for x in (n, fine, m, other)))
+        return pa.array([not (a and b) or bits_apart(a, b) <= n + m - 2 * least_common(n, m, percent) for n, a, m, b in rows], pa.bool_())
+
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs that share enough. Only texts that are in a pair are read in full."""
+        for side in ("a", "b"):
+            large = classes.where("fine is not null").select(F.col("code").alias(side), F.col("n").alias(f"{side}_n"), F.col("fine").alias(f"{side}_fine"))
+            pairs = pairs.join(large, side, "left")
+        pairs = stored(pairs.where(still_possible("a_n", "a_fine", "b_n", "b_fine")).select("a", "b"), "jaccard-likely")
         sides = pairs.select(F.explode(F.array("a", "b")).alias("code")).distinct()
         wanted = stored(classes.join(sides, "code").select("row_id", "code"), "jaccard-wanted")
         texts = _marked(docs.select(_row_id().alias("row_id"), text), wanted).join(wanted, "row_id")

@@ -3,6 +3,8 @@
 import os
 import random
 
+import numpy as np
+
 from dailymart.llm import jaccard_join
 from dailymart.session import shared_dir
 
@@ -93,3 +95,32 @@ def test_intermediate_tables_are_smaller_than_the_texts(spark):
     before = stored_bytes(spark)
     assert jaccard_join.similar_documents(as_table(spark, list(enumerate(texts)))).count() == 2000
     assert stored_bytes(spark) - before < sum(map(len, texts))
+
+
+def test_long_texts_with_common_passages_are_not_compared_in_full(spark, monkeypatch):
+    rng = random.Random(9)
+    passages = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(100)) for _ in range(60)]
+    texts = [" ".join(rng.sample(passages, 30)) for _ in range(40)]
+    texts.append(texts[0] + " and an end")
+    read, stored = [], jaccard_join.stored
+
+    def counted(df, label):
+        table = stored(df, label)
+        if label == "jaccard-texts":
+            read.append(table.count())
+        return table
+
+    monkeypatch.setattr(jaccard_join, "stored", counted)
+    rows = list(enumerate(texts))
+    got = jaccard_join.similar_documents(as_table(spark, rows)).collect()
+    assert sorted(map(tuple, got)) == sorted(plain_components(rows))
+    assert sum(read) == 2
+
+
+def test_bitmaps_never_differ_in_more_than_the_sets_do():
+    rng = np.random.default_rng(10)
+    for n, m in ((1100, 1000), (1500, 2100), (5000, 5000)):
+        common, a, b = (rng.integers(0, 1 << 63, k).astype(np.uint64) for k in (900, n - 900, m - 900))
+        a, b = np.r_[common, a], np.r_[common, b]
+        bits = [jaccard_join.fine_bitmap(x) or jaccard_join.bitmap(x) for x in (a, b)]
+        assert (n + m - 1800) / 3 < jaccard_join.bits_apart(*bits) <= n + m - 1800
