@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dailymart.llm.stored import stored
+from dailymart.llm.stored import marked, stored
 from dailymart.operators.graph import components
 from dailymart.sources.tables import read_table
 
@@ -38,7 +38,6 @@ SHINGLE_WORDS = 4
 PERCENT = 85
 COUNTERS = 1 << 20
 SHELF = 1 << 14  # counters that travel together
-MARKS = 1 << 24
 BITS = 512
 TILE_ROWS = 4096  # sets on either side of a tile
 FEW = 256  # sets of one shingle that meet in one tile, whatever their sizes
@@ -185,17 +184,6 @@ def _linked(width: int, percent: int):
     return F.arrow_udf(of, "boolean")
 
 
-def _marked(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``rows`` without most of those whose ``row_id`` is not in ``wanted``, so that few have to be moved to be joined.
-
-    Wanted ids leave a mark at the place that their hash gives, one of ``MARKS``, in words of 64.
-    """
-    place = F.pmod(F.xxhash64("row_id"), F.lit(MARKS))
-    word, bit = F.shiftright(place, 6), place.bitwiseAND(F.lit(63)).cast("int")
-    marks = wanted.groupBy(word.alias("_word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("_marks"))
-    return rows.join(F.broadcast(marks), word == F.col("_word")).where(F.getbit("_marks", bit) == 1).select(*rows.columns)
-
-
 def _tile_pairs(percent: int):
     """Pairs of each tile that are still apart and may be linked. Rows arrive sorted by tile; a row is on the left (0),
     on the right (1) or on both sides (2)."""
@@ -295,7 +283,7 @@ def similar_documents(
         pairs = stored(pairs.where(still_possible("a_n", "a_fine", "b_n", "b_fine")).select("a", "b"), "jaccard-likely")
         sides = pairs.select(F.explode(F.array("a", "b")).alias("code")).distinct()
         wanted = stored(classes.join(sides, "code").select("row_id", "code"), "jaccard-wanted")
-        texts = _marked(docs.select(_row_id().alias("row_id"), text), wanted).join(wanted, "row_id")
+        texts = marked(docs.select(_row_id().alias("row_id"), text), wanted, "row_id").join(wanted, "row_id")
         texts = stored(texts.select("code", "text", F.monotonically_increasing_id().alias("at")), "jaccard-texts")
         one = stored(texts.groupBy("code").agg(F.min("at").alias("at")), "jaccard-places")  # rows may repeat
         for side in ("a", "b"):
